@@ -44,12 +44,21 @@ def _stack(col: pd.Series) -> np.ndarray:
     return np.vstack([np.asarray(v, dtype=np.float64) for v in col.to_numpy()])
 
 
+_EMPTY_BLOCK = pd.DataFrame(
+    {
+        "seed_tconst": pd.Series(["x"], dtype=object),
+        "tconst": pd.Series(["x"], dtype=object),
+        "title": pd.Series(["x"], dtype=object),
+        "score": pd.Series([0.0], dtype="float64"),
+        "rscore": pd.Series([0.0], dtype="float64"),
+    }
+).iloc[:0]
+
+
 def _score_pair_factory(k: int | None, exclude_self: bool):
     def score_pair(seeds: pd.DataFrame, cands: pd.DataFrame) -> pd.DataFrame:
         if seeds.empty or cands.empty:
-            return pd.DataFrame(
-                {"seed_tconst": [], "tconst": [], "title": [], "score": [], "rscore": []}
-            ).astype({"score": "float64", "rscore": "float64"})
+            return _EMPTY_BLOCK.copy()
         cands = cands.sort_values("tconst", kind="stable").reset_index(drop=True)
         s_mat = _stack(seeds["features"])
         c_mat = _stack(cands["features"])
@@ -130,7 +139,7 @@ def block_scores(
         F.col("seed_tconst").alias("seed_tconst"),
         F.col("features").alias("features"),
         F.col("norm").alias("norm"),
-        F.pmod(F.xxhash64("seed_tconst"), F.lit(s_blocks)).alias("sb"),
+        F.pmod(F.xxhash64("seed_tconst"), F.lit(s_blocks)).cast("int").alias("sb"),
         F.explode(F.sequence(F.lit(0), F.lit(c_blocks - 1))).alias("cb"),
     )
     right = index.select(
@@ -139,7 +148,7 @@ def block_scores(
         F.col("features").alias("features"),
         F.col("norm").alias("norm"),
         F.explode(F.sequence(F.lit(0), F.lit(s_blocks - 1))).alias("sb"),
-        F.pmod(F.xxhash64("tconst"), F.lit(c_blocks)).alias("cb"),
+        F.pmod(F.xxhash64("tconst"), F.lit(c_blocks)).cast("int").alias("cb"),
     )
     fn = _score_pair_factory(k, exclude_self)
     return (

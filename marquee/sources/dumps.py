@@ -135,3 +135,15 @@ def scan_principals_tsv(spark: SparkSession, path: str) -> DataFrame:
     """All-text principals from a tab-separated dump."""
     raw = read_tsv(spark, path, schemas.PRINCIPALS_TEXT, multiline=True)
     return coerce_principals(raw.select(*[F.coalesce(F.col(c), F.lit("\\N")).alias(c) for c in raw.columns]))
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read a table of the folder as a stream of its files, with the declared schema.
+
+    New files dropped into the folder under the table's name are picked up as
+    they arrive; progress lives in the query's checkpoint.
+    """
+    reader = spark.readStream.schema(schemas.TABLE_SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(data_dir.rstrip("/"))
