@@ -190,3 +190,106 @@ def seed_vectors(seed_ids: DataFrame, index: DataFrame) -> DataFrame:
     distinct = seed_ids.select("seed_tconst").where(F.col("seed_tconst").isNotNull()).distinct()
     vec = index.select(F.col("tconst").alias("seed_tconst"), "features", "norm")
     return distinct.join(vec, on="seed_tconst", how="inner")
+
+
+def grouped_block_scores(
+    seeds: DataFrame,
+    index: DataFrame,
+    k: int,
+    group_col: str,
+    block_rows: int = DEFAULT_BLOCK_ROWS,
+) -> DataFrame:
+    """``block_scores`` inside each group (e.g. a hash bucket) of both sides.
+
+    Block counts are sized per group from a grouped count (one row per group),
+    so a crowded group is split into bounded blocks like a whole index would be.
+    """
+    s_counts = seeds.groupBy(group_col).agg(F.count(F.lit(1)).alias("_sn"))
+    c_counts = index.groupBy(group_col).agg(F.count(F.lit(1)).alias("_cn"))
+    sizes = s_counts.join(c_counts, on=group_col, how="inner").select(
+        group_col,
+        F.greatest(F.ceil(F.col("_sn") / F.lit(block_rows)), F.lit(1)).cast("int").alias("_sbk"),
+        F.greatest(F.ceil(F.col("_cn") / F.lit(block_rows)), F.lit(1)).cast("int").alias("_cbk"),
+    )
+    left = seeds.join(sizes, on=group_col, how="inner").select(
+        F.col(group_col).alias("g"),
+        F.col("seed_tconst").alias("seed_tconst"),
+        F.col("features").alias("features"),
+        F.col("norm").alias("norm"),
+        F.pmod(F.xxhash64("seed_tconst"), F.col("_sbk")).cast("int").alias("sb"),
+        F.explode(F.sequence(F.lit(0), F.col("_cbk") - 1)).alias("cb"),
+    )
+    right = index.join(sizes, on=group_col, how="inner").select(
+        F.col(group_col).alias("g"),
+        F.col("tconst").alias("tconst"),
+        F.col("title").alias("title"),
+        F.col("features").alias("features"),
+        F.col("norm").alias("norm"),
+        F.explode(F.sequence(F.lit(0), F.col("_sbk") - 1)).alias("sb"),
+        F.pmod(F.xxhash64("tconst"), F.col("_cbk")).cast("int").alias("cb"),
+    )
+    fn = _score_pair_factory(k, True)
+    keys = ["g", "sb", "cb"]
+    return (
+        left.groupBy(*keys)
+        .cogroup(right.groupBy(*keys))
+        .applyInPandas(lambda a, b: fn(a.drop(columns=keys), b.drop(columns=keys)), _BLOCK_SCHEMA)
+    )
+
+
+def hyperplane_buckets(index: DataFrame, width: int, tables: int, bits: int, seed: int = 42) -> DataFrame:
+    """Index rows repeated once per hash table with their bucket in that table.
+
+    Each table has ``bits`` random hyperplanes; a row's bucket is the sign
+    pattern of its vector against them, so vectors at a small angle tend to
+    share a bucket (random-hyperplane locality-sensitive hashing for cosine).
+    """
+    rng = np.random.default_rng(seed)
+    planes = rng.standard_normal((tables, bits, width))
+    f = F.col("features")
+    buckets = []
+    for t in range(tables):
+        code = F.lit(0)
+        for b in range(bits):
+            r = F.array(*[F.lit(float(x)) for x in planes[t, b]])
+            dot = F.aggregate(F.zip_with(f, r, lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
+            code = code + F.when(dot > 0, F.lit(1 << b)).otherwise(F.lit(0))
+        buckets.append((F.lit(t * (1 << bits)) + code).cast("long"))
+    return index.select("*", F.explode(F.array(*buckets)).alias("bucket"))
+
+
+def approx_top_k_neighbours(
+    index: DataFrame,
+    k: int,
+    tables: int = 16,
+    bucket_rows: int = DEFAULT_BLOCK_ROWS,
+    exact_below: int = 50_000,
+) -> DataFrame:
+    """Approximate k nearest neighbours of every index title.
+
+    Candidates are titles sharing a bucket in any of ``tables`` hash tables;
+    every candidate's score is its true cosine, and each seed keeps its best k.
+    Buckets hold about ``bucket_rows`` titles, so the work grows with
+    n * bucket_rows * tables instead of n^2.  Catalogues below ``exact_below``
+    titles are cheaper to score exactly, so they use the exact engine.
+    """
+    n = index.count()
+    if n <= exact_below:
+        seeds = index.select(F.col("tconst").alias("seed_tconst"), "features", "norm")
+        return top_k_neighbours(seeds, index, k, n_seeds=n, n_index=n)
+    width = index.select(F.max(F.size("features"))).first()[0]
+    bits = max(1, min(20, int(round(math.log2(n / bucket_rows)))))
+    hashed = hyperplane_buckets(index, width, tables, bits)
+    seeds = hashed.select(F.col("tconst").alias("seed_tconst"), "features", "norm", "bucket")
+    cands = grouped_block_scores(seeds, hashed, k, "bucket", bucket_rows)
+    unique = cands.dropDuplicates(["seed_tconst", "tconst"])
+    w = Window.partitionBy("seed_tconst").orderBy(F.col("rscore").desc(), F.col("tconst").asc())
+    ranked = unique.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.lit(k))
+    return ranked.select(
+        "seed_tconst",
+        F.col("rank").cast("int").alias("rank"),
+        "tconst",
+        "title",
+        report_score(F.col("score")).alias("similarity_score"),
+        "score",
+    )

@@ -78,3 +78,62 @@ def ingest_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ingest job into a fresh folder of the work root and return the table."""
     written, _ = ingest(spark, data_dir, fresh_location(spark, "merged-catalogue"))
     return written
+
+
+# SQL statements of the same results, for checking the jobs against DuckDB
+# with the input tables registered as views under their own names.
+
+
+def _sql_text(col: str) -> str:
+    return f"NULLIF(NULLIF({col}, '\\N'), '')"
+
+
+def _sql_number(col: str) -> str:
+    v = f"TRY_CAST(trim({_sql_text(col)}) AS DOUBLE)"
+    return f"(CASE WHEN isnan({v}) THEN NULL ELSE {v} END)"
+
+
+TYPED_BASICS_CTE = f"""typed_basics AS (
+  SELECT {_sql_text('tconst')} AS tconst, {_sql_text('titleType')} AS titleType,
+         {_sql_text('primaryTitle')} AS primaryTitle, {_sql_text('originalTitle')} AS originalTitle,
+         COALESCE(TRY_CAST(trunc({_sql_number('isAdult')}) AS INTEGER), 0) AS isAdult,
+         {_sql_number('startYear')} AS startYear, {_sql_number('endYear')} AS endYear,
+         {_sql_number('runtimeMinutes')} AS runtimeMinutes, {_sql_text('genres')} AS genres
+  FROM title_basics)"""
+
+TYPED_RATINGS_CTE = """typed_ratings AS (
+  SELECT tconst, CASE WHEN isnan(averageRating) THEN NULL ELSE averageRating END AS averageRating, numVotes
+  FROM title_ratings)"""
+
+MERGED_CTE = """merged AS (
+  SELECT b.tconst, titleType, primaryTitle, originalTitle, isAdult, startYear, endYear, runtimeMinutes,
+         genres, averageRating, numVotes
+  FROM typed_basics b JOIN typed_ratings r ON b.tconst = r.tconst)"""
+
+PROCESSED_CTE = """kept AS (
+  SELECT DISTINCT * FROM merged
+  WHERE titleType IN ('movie', 'tvSeries', 'tvMiniSeries', 'tvMovie') AND numVotes >= 500
+    AND startYear >= 1970 AND genres IS NOT NULL AND runtimeMinutes > 0 AND isAdult = 0),
+processed AS (
+  SELECT * FROM kept WHERE tconst IN (SELECT tconst FROM kept GROUP BY tconst HAVING count(*) = 1))"""
+
+CATALOGUE_CTES = ",\n".join([TYPED_BASICS_CTE, TYPED_RATINGS_CTE, MERGED_CTE, PROCESSED_CTE])
+
+SCAN_BASICS_SQL = f"WITH {TYPED_BASICS_CTE}\nSELECT * FROM typed_basics"
+
+SCAN_RATINGS_SQL = f"WITH {TYPED_RATINGS_CTE}\nSELECT * FROM typed_ratings"
+
+SCAN_PRINCIPALS_SQL = "SELECT " + ", ".join(
+    f"{_sql_text(c)} AS {c}" for c in ("tconst", "ordering", "nconst", "category", "job", "characters")
+) + " FROM title_principals"
+
+MERGED_CATALOGUE_SQL = f"WITH {CATALOGUE_CTES}\nSELECT * FROM merged"
+
+PROCESSED_CATALOGUE_SQL = f"WITH {CATALOGUE_CTES}\nSELECT * FROM processed"
+
+TOP_CAST_SQL = f"""WITH p AS (
+  SELECT {_sql_text('tconst')} AS tconst, TRY_CAST({_sql_text('ordering')} AS INTEGER) AS ord,
+         {_sql_text('nconst')} AS nconst
+  FROM title_principals),
+r AS (SELECT *, row_number() OVER (PARTITION BY tconst ORDER BY ord NULLS LAST, nconst NULLS LAST) AS rn FROM p)
+SELECT tconst, string_agg(nconst, ',' ORDER BY rn) AS topCast FROM r WHERE rn <= 5 GROUP BY tconst"""

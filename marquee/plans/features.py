@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import features as feat
 from marquee.operators.lookup import title_keys as keys_of
+from marquee.plans.catalogue import CATALOGUE_CTES
 from marquee.plans.context import Catalogue
 from marquee.session import fresh_location
 from marquee.sources import store
@@ -78,3 +79,21 @@ def featurize_new_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     saved = store.load_index(spark, location)
     outside = c.merged.join(c.processed.select("tconst"), on="tconst", how="left_anti").distinct()
     return feat.featurize(outside, saved.fitted)
+
+
+# SQL statements of the same results, for checking the jobs against DuckDB.
+
+GENRE_VOCABULARY_SQL = f"""WITH {CATALOGUE_CTES},
+labels AS (SELECT DISTINCT unnest(string_split(genres, ',')) AS genre FROM processed)
+SELECT CAST(row_number() OVER (ORDER BY genre) - 1 AS INTEGER) AS pos, genre FROM labels"""
+
+SCALER_RANGES_SQL = f"WITH {CATALOGUE_CTES}\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", median(CAST({c} AS DOUBLE)) AS median, min(CAST({c} AS DOUBLE)) AS min, "
+    f"max(CAST({c} AS DOUBLE)) AS max FROM processed"
+    for c in ("averageRating", "numVotes", "runtimeMinutes", "startYear")
+)
+
+IMPUTED_RATINGS_SQL = f"""WITH {CATALOGUE_CTES}
+SELECT tconst, averageRating AS value,
+       COALESCE(averageRating, (SELECT median(averageRating) FROM merged)) AS filled
+FROM merged"""

@@ -64,3 +64,55 @@ def similarity_live_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     hist = mon.cumulative_buckets(obs, {"similarity": mon.SIMILARITY_BOUNDS})
     return hist.select("window_start", "le", "count")
+
+
+# SQL statements of the same results, for checking the jobs against DuckDB.
+
+COUNTED_CTE = """counted AS (SELECT DISTINCT ON (request_id) * FROM request_log WHERE endpoint <> '/metrics')"""
+
+
+def _window_sql(seconds: int) -> str:
+    us = seconds * 1_000_000
+    return f"make_timestamp(CAST(floor(epoch_us(ts) / {us}) * {us} AS BIGINT))"
+
+
+MINUTE_RATES_SQL = f"""WITH {COUNTED_CTE}
+SELECT {_window_sql(60)} AS window_start, endpoint, status_code, count(*) AS count, count(*) / 60.0 AS rate
+FROM counted GROUP BY ALL"""
+
+OUTCOME_RATES_SQL = f"""WITH {COUNTED_CTE},
+o AS (SELECT ts, endpoint,
+             CASE WHEN endpoint = '/recommend' AND status_code = 200 THEN 'success'
+                  WHEN endpoint = '/recommend' AND status_code = 404 THEN 'not_found'
+                  WHEN endpoint = '/recommend' AND status_code = 500 THEN 'error'
+                  WHEN endpoint = '/search' AND status_code = 200 THEN 'success'
+                  WHEN endpoint = '/search' AND status_code = 500 THEN 'error' END AS outcome
+      FROM counted)
+SELECT {_window_sql(300)} AS window_start, endpoint, outcome, count(*) AS count, count(*) / 300.0 AS rate
+FROM o WHERE outcome IS NOT NULL GROUP BY ALL"""
+
+ERROR_RATES_SQL = f"""WITH {COUNTED_CTE},
+e AS (SELECT ts, endpoint,
+             endpoint IN ('/recommend', '/search') AND status_code IN (404, 500) AS is_error
+      FROM counted)
+SELECT {_window_sql(300)} AS window_start, endpoint, count(*) AS requests,
+       count(*) FILTER (WHERE is_error) AS errors,
+       count(*) FILTER (WHERE is_error) / 300.0 AS errors_per_s,
+       count(*) FILTER (WHERE is_error) / count(*) AS error_share
+FROM e GROUP BY ALL"""
+
+INSTANCE_TOTALS_SQL = f"""WITH {COUNTED_CTE}
+SELECT instance, count(*) AS request_count, round(COALESCE(avg(latency_s) * 1000, 0), 2) AS avg_latency_ms
+FROM counted GROUP BY instance"""
+
+LATEST_GAUGES_SQL = """WITH l AS (
+  SELECT * FROM model_loads WHERE epoch_us(ts) <= epoch_us(TIMESTAMPTZ '2026-03-30 00:00:00+00') AND value IS NOT NULL),
+latest AS (
+  SELECT instance, metric, value, make_timestamp(epoch_us(ts)) AS ts
+  FROM (SELECT *, row_number() OVER (PARTITION BY instance, metric ORDER BY ts DESC, value DESC) AS rn FROM l)
+  WHERE rn = 1)
+SELECT * FROM latest
+UNION ALL
+SELECT instance, 'uptime_seconds', epoch(TIMESTAMPTZ '2026-03-30 00:00:00+00') - value,
+       make_timestamp(epoch_us(TIMESTAMPTZ '2026-03-30 00:00:00+00'))
+FROM latest WHERE metric = 'started_at'"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marquee.operators import profile as prof
 from marquee.operators.catalogue import MERGED_COLUMNS
 from marquee.operators.neighbours import block_scores
+from marquee.plans.catalogue import CATALOGUE_CTES
 from marquee.plans.context import Catalogue
 
 NUMERIC_COLUMNS = ("averageRating", "numVotes", "runtimeMinutes", "startYear")
@@ -207,3 +208,89 @@ def approx_vote_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10
     return row.select(
         F.inline(F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"), F.col("v").alias("value")))
     ).select(F.col("q").cast("double"), F.col("value").cast("bigint"))
+
+
+# SQL statements of the same results, for checking the jobs against DuckDB.
+
+QUALITY_SUMMARY_SQL = f"""WITH {CATALOGUE_CTES}
+SELECT count(*) AS n_rows, count(DISTINCT tconst) AS n_ids,
+       count(*) FILTER (WHERE genres IS NULL) AS genres_null,
+       round(100.0 * count(*) FILTER (WHERE genres IS NULL) / count(*), 2) AS genres_null_pct,
+       count(*) FILTER (WHERE runtimeMinutes IS NULL) AS runtime_null,
+       round(100.0 * count(*) FILTER (WHERE runtimeMinutes IS NULL) / count(*), 2) AS runtime_null_pct,
+       min(averageRating) AS rating_min, max(averageRating) AS rating_max,
+       min(numVotes) AS votes_min, max(numVotes) AS votes_max
+FROM merged"""
+
+NUMERIC_SUMMARY_SQL = f"WITH {CATALOGUE_CTES}\n" + "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS "column", count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+       quantile_cont(v, 0.25) AS q25, median(v) AS median, quantile_cont(v, 0.75) AS q75, max(v) AS max
+FROM (SELECT CAST({c} AS DOUBLE) AS v FROM merged)"""
+    for c in NUMERIC_COLUMNS
+)
+
+TYPE_SHARES_SQL = f"""WITH {CATALOGUE_CTES}
+SELECT titleType, count(*) AS count, round(100.0 * count(*) / sum(count(*)) OVER (), 2) AS pct
+FROM processed GROUP BY titleType"""
+
+DECADE_SHARES_SQL = f"""WITH {CATALOGUE_CTES},
+d AS (SELECT CAST(floor(startYear / 10) * 10 AS INTEGER) AS decade FROM processed)
+SELECT decade, count(*) AS count, round(100.0 * count(*) / (SELECT count(*) FROM processed), 2) AS pct
+FROM d WHERE decade IS NOT NULL GROUP BY decade"""
+
+GENRE_SHARES_SQL = f"""WITH {CATALOGUE_CTES},
+g AS (SELECT DISTINCT tconst, unnest(string_split(genres, ',')) AS genre FROM processed)
+SELECT genre, count(*) AS count, round(100.0 * count(*) / (SELECT count(*) FROM processed), 2) AS pct
+FROM g GROUP BY genre"""
+
+
+def _top_sql(col: str) -> str:
+    return f"""WITH {CATALOGUE_CTES}
+SELECT CAST(row_number() OVER (ORDER BY {col} DESC, tconst) AS INTEGER) AS rank,
+       tconst, primaryTitle, titleType, startYear, averageRating, numVotes, genres
+FROM processed WHERE {col} IS NOT NULL
+QUALIFY rank <= 50"""
+
+
+TOP_RATED_SQL = _top_sql("averageRating")
+
+TOP_VOTED_SQL = _top_sql("numVotes")
+
+TOP_LABELS_SQL = f"""WITH {CATALOGUE_CTES},
+l AS (SELECT trim(unnest(string_split(genres, ','))) AS genre FROM merged WHERE genres IS NOT NULL),
+c AS (SELECT genre, count(*) AS count FROM l GROUP BY genre)
+SELECT CAST(row_number() OVER (ORDER BY count DESC, genre) AS INTEGER) AS rank, genre, count
+FROM c QUALIFY rank <= 20"""
+
+FIRST_TITLES_SQL = f"""WITH {CATALOGUE_CTES}
+SELECT * FROM processed ORDER BY tconst LIMIT 5000"""
+
+RATING_MOMENTS_SQL = f"""WITH {CATALOGUE_CTES},
+v AS (SELECT averageRating AS v FROM processed WHERE averageRating IS NOT NULL)
+SELECT round(avg(v), 4) AS mean, round(median(v), 4) AS median, round(stddev_samp(v), 4) AS std,
+       round(min(v), 4) AS min, round(max(v), 4) AS max,
+       round(quantile_cont(v, 0.25), 4) AS q25, round(quantile_cont(v, 0.75), 4) AS q75,
+       round(skewness(v), 4) AS skew, round(kurtosis(v), 4) AS kurtosis
+FROM v"""
+
+VOTE_SUMMARY_SQL = f"""WITH {CATALOGUE_CTES},
+v AS (SELECT CAST(numVotes AS DOUBLE) AS v, numVotes AS n FROM processed)
+SELECT round(avg(v), 2) AS mean, round(median(v), 2) AS median, round(stddev_samp(v), 2) AS std,
+       round(quantile_cont(v, 0.25), 2) AS q25, round(quantile_cont(v, 0.75), 2) AS q75,
+       round(quantile_cont(v, 0.9), 2) AS q90, round(quantile_cont(v, 0.99), 2) AS q99,
+       min(n) AS min, max(n) AS max, CAST(sum(n) AS BIGINT) AS total, round(avg(ln(1 + v)), 4) AS log_mean
+FROM v"""
+
+YEAR_SUMMARY_SQL = f"""WITH {CATALOGUE_CTES},
+v AS (SELECT startYear AS v FROM processed WHERE startYear IS NOT NULL)
+SELECT CAST(floor(min(v)) AS INTEGER) AS min, CAST(floor(max(v)) AS INTEGER) AS max,
+       round(avg(v), 1) AS mean, CAST(trunc(median(v)) AS INTEGER) AS median,
+       (SELECT CAST(floor(v) AS INTEGER) FROM v GROUP BY v ORDER BY count(*) DESC, v LIMIT 1) AS mode,
+       CAST(trunc((max(v) - min(v)) / 10) AS INTEGER) + 1 AS n_decades
+FROM v"""
+
+RUNTIME_SUMMARY_SQL = f"""WITH {CATALOGUE_CTES},
+v AS (SELECT runtimeMinutes AS v FROM processed WHERE runtimeMinutes IS NOT NULL)
+SELECT round(avg(v), 1) AS mean, round(median(v), 1) AS median, round(stddev_samp(v), 1) AS std,
+       CAST(floor(min(v)) AS INTEGER) AS min, CAST(floor(max(v)) AS INTEGER) AS max
+FROM v HAVING count(*) > 0"""

@@ -126,3 +126,17 @@ def request_rules(log: DataFrame) -> DataFrame:
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return request_rules(Catalogue(spark, data_dir).table("request_log"))
+
+
+# SQL statement of the same result, for checking the job against DuckDB.
+
+REQUEST_RULES_SQL = """WITH r AS (
+  SELECT DISTINCT ON (request_id) * FROM request_log WHERE endpoint IN ('/recommend', '/search'))
+SELECT request_id, endpoint,
+       CASE WHEN endpoint = '/recommend' THEN COALESCE(top_k, 10) END AS top_k,
+       CASE WHEN endpoint = '/search' THEN COALESCE(search_limit, 20) END AS search_limit,
+       COALESCE(CASE WHEN endpoint = '/recommend'
+                     THEN title IS NOT NULL AND length(title) BETWEEN 1 AND 500 AND COALESCE(top_k, 10) BETWEEN 1 AND 50
+                     ELSE q IS NOT NULL AND length(q) BETWEEN 1 AND 200 AND COALESCE(search_limit, 20) BETWEEN 1 AND 100
+                END, false) AS valid
+FROM r"""
