@@ -62,20 +62,19 @@ def all_short_grams(col: Column | str, max_size: int = 3) -> Column:
     """Distinct substrings of 1..max_size characters (only full-length ones)."""
     c = F.col(col) if isinstance(col, str) else col
     n = F.length(c)
-    parts = []
-    for size in range(1, max_size + 1):
-        parts.append(
-            F.when(
-                n >= size,
-                F.transform(
-                    F.sequence(F.lit(1), n - F.lit(size - 1)), lambda i, s=size: F.substring(c, i, s)
-                ),
-            ).otherwise(F.array().cast("array<string>"))
+    parts = [
+        F.when(n >= size, F.transform(F.sequence(F.lit(1), n - F.lit(size - 1)), _substring_at(c, size))).otherwise(
+            F.array().cast("array<string>")
         )
+        for size in range(1, max_size + 1)
+    ]
     return F.array_distinct(F.flatten(F.array(*parts)))
 
 
-def python_float_text(col: Column | str) -> Column:
-    """A double as Python prints it for ordinary magnitudes ('7.5', '8.0')."""
-    c = F.col(col) if isinstance(col, str) else col
-    return c.cast("string")
+def _substring_at(c: Column, size: int):
+    # One-argument lambda: Spark passes (element, index) to two-argument ones.
+    def at(i: Column) -> Column:
+        return F.substring(c, i, size)
+
+    return at
+
