@@ -42,68 +42,65 @@ def same_title(requests: DataFrame, catalogue: DataFrame, request_col: str = "pr
     )
 
 
-def contained_pairs(queries: DataFrame, targets: DataFrame, q: str = "q", t: str = "t") -> DataFrame:
-    """Pairs (query row, target row) where the target text contains the query text.
+def _rarest_gram(grams_df: DataFrame, freq: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, the gram with the fewest occurrences on the other side (ties: smallest).
 
-    ``queries`` and ``targets`` may carry extra columns; both texts must be
-    non-empty.  The join key is the query's rarest gram among target grams.
+    Grams that never occur on the other side have frequency 0, which makes the
+    row impossible to match; such rows are dropped.
     """
-    tgrams = targets.select("*", F.explode(all_short_grams(t, GRAM_SIZE)).alias("_g"))
-    freq = tgrams.groupBy("_g").agg(F.count(F.lit(1)).alias("_df"))
-    qg = queries.select(q, F.explode(grams(q, GRAM_SIZE)).alias("_g")).distinct()
-    sig = (
-        qg.join(freq, on="_g", how="left")
-        .groupBy(q)
+    return (
+        grams_df.join(freq, on="_g", how="left")
+        .groupBy(*keys)
         .agg(F.min(F.struct(F.coalesce(F.col("_df"), F.lit(0)).alias("n"), F.col("_g").alias("g"))).alias("_s"))
         .where(F.col("_s.n") > 0)
-        .select(q, F.col("_s.g").alias("_g"))
+        .select(*keys, F.col("_s.g").alias("_g"))
     )
-    cand = sig.join(tgrams, on="_g", how="inner").where(F.col(t).contains(F.col(q))).drop("_g")
-    return queries.join(cand, on=q, how="inner")
+
+
+def contained_pairs(queries: DataFrame, targets: DataFrame, q: str = "q", t: str = "t") -> DataFrame:
+    """Pairs (q, target row) where the target text contains the query text.
+
+    ``queries``: distinct, non-empty texts in column ``q``.  ``targets``: rows
+    with a text column ``t`` and any payload columns, which are kept.  The
+    join key is the query's rarest gram among the target grams.
+    """
+    tgrams = targets.select("*", F.explode(all_short_grams(t, GRAM_SIZE)).alias("_g"))
+    freq = tgrams.groupBy("_g").agg(F.count(F.lit(1)).alias("_df"))
+    qgrams = queries.select(q, F.explode(grams(q, GRAM_SIZE)).alias("_g"))
+    sig = _rarest_gram(qgrams, freq, [q])
+    return sig.join(tgrams, on="_g", how="inner").where(F.col(t).contains(F.col(q))).drop("_g")
 
 
 def containing_pairs(queries: DataFrame, targets: DataFrame, q: str = "q", t: str = "t") -> DataFrame:
-    """Pairs where the query text contains the target text (the reverse direction).
+    """Pairs (q, target row) where the query text contains the target text.
 
     The join key is each target's rarest gram among the query grams.
     """
-    qgrams = queries.select(q).distinct().select(q, F.explode(all_short_grams(q, GRAM_SIZE)).alias("_g"))
+    qgrams = queries.select(q, F.explode(all_short_grams(q, GRAM_SIZE)).alias("_g"))
     freq = qgrams.groupBy("_g").agg(F.count(F.lit(1)).alias("_df"))
-    tg = targets.select(t, F.explode(grams(t, GRAM_SIZE)).alias("_g")).distinct()
-    sig = (
-        tg.join(freq, on="_g", how="left")
-        .groupBy(t)
-        .agg(F.min(F.struct(F.coalesce(F.col("_df"), F.lit(0)).alias("n"), F.col("_g").alias("g"))).alias("_s"))
-        .where(F.col("_s.n") > 0)
-        .select(t, F.col("_s.g").alias("_g"))
-    )
-    cand = sig.join(qgrams, on="_g", how="inner").where(F.col(q).contains(F.col(t))).select(q, t)
-    return queries.join(cand, on=q, how="inner").join(targets, on=t, how="inner")
+    payload = [c for c in targets.columns if c != t]
+    tgrams = targets.select(t, *payload, F.explode(grams(t, GRAM_SIZE)).alias("_g"))
+    sig = _rarest_gram(tgrams, freq, [t, *payload])
+    return sig.join(qgrams, on="_g", how="inner").where(F.col(q).contains(F.col(t))).drop("_g")
 
 
 def partial_key_matches(keys_wanted: DataFrame, keys: DataFrame) -> DataFrame:
     """For each wanted key k: the shortest index key containing k or contained in k.
 
-    Ties go to the smaller tconst.  Returns (k, seed_tconst).
+    ``keys_wanted``: distinct non-empty texts in column ``k``.  Ties go to the
+    smaller tconst.  Returns (k, seed_tconst).
     """
-    wanted = keys_wanted.select(F.col("k")).where(F.length("k") > 0).distinct()
-    targets = keys.select(F.col("title_key").alias("t"), F.col("tconst")).where(F.length("t") > 0)
-    a = contained_pairs(wanted.withColumnRenamed("k", "q"), targets).select(
-        F.col("q").alias("k"), "t", "tconst"
-    )
-    b = containing_pairs(wanted.withColumnRenamed("k", "q"), targets).select(
-        F.col("q").alias("k"), "t", "tconst"
-    )
-    both = a.unionByName(b)
-    best = both.groupBy("k").agg(
-        F.min(F.struct(F.length("t").alias("len"), F.col("tconst"))).alias("_b")
-    )
-    matched = best.select("k", F.col("_b.tconst").alias("seed_tconst"))
     # An empty key is contained in every text; being shortest, it wins outright.
     empty = keys.where(F.col("title_key") == "").agg(F.min("tconst").alias("t0")).first()["t0"]
     if empty is not None:
-        return wanted.select("k", F.lit(empty).alias("seed_tconst"))
-    return matched
+        return keys_wanted.select("k", F.lit(empty).alias("seed_tconst"))
+    wanted = keys_wanted.select(F.col("k").alias("q"))
+    targets = keys.select(F.col("title_key").alias("t"), F.col("tconst")).where(F.length("t") > 0)
+    both = contained_pairs(wanted, targets).select("q", "t", "tconst").unionByName(
+        containing_pairs(wanted, targets).select("q", "t", "tconst")
+    )
+    best = both.groupBy("q").agg(F.min(F.struct(F.length("t").alias("len"), F.col("tconst"))).alias("_b"))
+    return best.select(F.col("q").alias("k"), F.col("_b.tconst").alias("seed_tconst"))
 
 
 def resolve_seeds(requests: DataFrame, index: DataFrame, keys: DataFrame, id_col: str) -> DataFrame:
@@ -111,36 +108,46 @@ def resolve_seeds(requests: DataFrame, index: DataFrame, keys: DataFrame, id_col
 
     A non-empty tconst found in the index wins ('id').  Otherwise the stripped,
     lower-cased title must equal a key ('exact') or, failing that, contain or
-    be contained in one ('partial').  Keys are resolved once per distinct key,
-    not per request, and joined back.  Unresolved requests carry the error
-    text ``Title not found: '<title>'``.
+    be contained in one ('partial').  Resolution runs once per distinct
+    (tconst, key) pair -- a hot title asked a million times is resolved once --
+    and the answer is joined back to the requests.  Unresolved requests carry
+    the error text ``Title not found: '<title>'``.  Other request columns are
+    passed through.
     """
+    extra = [c for c in requests.columns if c not in (id_col, "title", "tconst")]
     req = requests.select(
         id_col,
+        *extra,
         F.col("title"),
-        F.col("tconst").alias("_want_id"),
+        F.coalesce(F.col("tconst"), F.lit("")).alias("_want_id"),
         lookup_key(F.coalesce(F.col("title"), F.lit(""))).alias("k"),
     )
-    ids = index.select(F.col("tconst").alias("_id_seed"))
-    by_id = req.join(ids, req["_want_id"] == ids["_id_seed"], "left")
-
-    wanted = req.select("k").where(F.length("k") > 0).distinct()
-    exact = wanted.join(
-        keys.select(F.col("title_key").alias("k"), F.col("tconst").alias("seed_tconst")), on="k", how="inner"
-    ).withColumn("matched_by", F.lit("exact"))
-    misses = wanted.join(exact.select("k"), on="k", how="left_anti")
-    partial = partial_key_matches(misses, keys).withColumn("matched_by", F.lit("partial"))
-    by_key = exact.unionByName(partial).select(
-        "k", F.col("seed_tconst").alias("_key_seed"), F.col("matched_by").alias("_key_how")
+    pairs = req.select("_want_id", "k").distinct()
+    ids = index.select(F.col("tconst").alias("_want_id")).where(F.length("_want_id") > 0)
+    by_id = pairs.join(ids.withColumn("_id_hit", F.lit(True)), on="_want_id", how="left")
+
+    wanted = pairs.select("k").where(F.length("k") > 0).distinct()
+    looked_up = wanted.join(
+        keys.select(F.col("title_key").alias("k"), F.col("tconst").alias("_exact")), on="k", how="left"
+    )
+    exact = looked_up.where(F.col("_exact").isNotNull()).select(
+        "k", F.col("_exact").alias("_key_seed"), F.lit("exact").alias("_key_how")
     )
+    misses = looked_up.where(F.col("_exact").isNull()).select("k")
+    partial = partial_key_matches(misses, keys).select(
+        "k", F.col("seed_tconst").alias("_key_seed"), F.lit("partial").alias("_key_how")
+    )
+    by_key = exact.unionByName(partial)
 
-    joined = by_id.join(by_key, on="k", how="left")
-    seed = F.coalesce(F.col("_id_seed"), F.col("_key_seed"))
-    how = F.when(F.col("_id_seed").isNotNull(), F.lit("id")).otherwise(F.col("_key_how"))
+    resolved = by_id.join(by_key, on="k", how="left").select(
+        "_want_id",
+        "k",
+        F.when(F.col("_id_hit"), F.col("_want_id")).otherwise(F.col("_key_seed")).alias("seed_tconst"),
+        F.when(F.col("_id_hit"), F.lit("id")).otherwise(F.col("_key_how")).alias("matched_by"),
+    )
+    joined = req.join(resolved, on=["_want_id", "k"], how="left")
     err = F.when(
-        seed.isNull(),
+        F.col("seed_tconst").isNull(),
         F.concat(F.lit("Title not found: '"), F.coalesce(F.col("title"), F.lit("")), F.lit("'")),
     )
-    return joined.select(
-        id_col, "title", seed.alias("seed_tconst"), how.alias("matched_by"), err.alias("error")
-    )
+    return joined.select(id_col, "title", "seed_tconst", "matched_by", err.alias("error"), *extra)

@@ -92,25 +92,26 @@ def error_rate(requests: DataFrame, seconds: int = 300) -> DataFrame:
 
 
 def observations(requests: DataFrame, seconds: int = 300) -> DataFrame:
-    """(metric, window_start, v) for every observed value of the four histograms."""
-    w = window_start("ts", seconds).alias("window_start")
+    """(metric, window_start, v) for every observed value of the four histograms.
+
+    One pass over the requests: each row emits the observations it carries.
+    """
     ep, st = F.col("endpoint"), F.col("status_code")
-    parts = [
-        requests.select(F.lit("request_latency").alias("metric"), w, F.col("latency_s").alias("v")),
-        requests.where((ep == "/recommend") & (st == 200)).select(
-            F.lit("recommend_latency").alias("metric"), w, F.col("compute_s").alias("v")
-        ),
-        requests.where((ep == "/recommend") & st.isin(200, 404, 500)).select(
-            F.lit("top_k").alias("metric"), w, F.coalesce(F.col("top_k"), F.lit(10)).cast("double").alias("v")
-        ),
-        requests.where((ep == "/search") & (st == 200)).select(
-            F.lit("search_results").alias("metric"), w, F.col("n_results").cast("double").alias("v")
-        ),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.where(F.col("v").isNotNull())
+
+    def obs(metric: str, value: Column) -> Column:
+        return F.struct(F.lit(metric).alias("metric"), value.cast("double").alias("v"))
+
+    items = F.array(
+        obs("request_latency", F.col("latency_s")),
+        F.when((ep == "/recommend") & (st == 200), obs("recommend_latency", F.col("compute_s"))),
+        F.when((ep == "/recommend") & st.isin(200, 404, 500), obs("top_k", F.coalesce(F.col("top_k"), F.lit(10)))),
+        F.when((ep == "/search") & (st == 200), obs("search_results", F.col("n_results"))),
+    )
+    return (
+        requests.select(window_start("ts", seconds).alias("window_start"), F.explode(F.array_compact(items)).alias("o"))
+        .select(F.col("o.metric").alias("metric"), "window_start", F.col("o.v").alias("v"))
+        .where(F.col("v").isNotNull())
+    )
 
 
 def _bucket_index(metric_bounds: dict[str, tuple[float, ...]]) -> Column:

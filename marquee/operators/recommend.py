@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from marquee.functions.numeric import floor_int
 from marquee.operators.lookup import resolve_seeds
 from marquee.operators.neighbours import seed_vectors, top_k_neighbours
+from marquee.session import work_root
 
 DEFAULT_TOP_K = 10
 MAX_TOP_K = 50
@@ -64,9 +65,10 @@ def answer_requests(
         F.lit(INVALID).alias("error"),
     )
     good = checked.where(F.col("valid"))
-    resolved = resolve_seeds(good.select(id_col, "title", "tconst"), index, keys, id_col).join(
-        good.select(id_col, "top_k"), on=id_col, how="inner"
-    )
+    # Resolution feeds three branches (errors, seeds, answers); materialize it
+    # once in the checkpoint folder instead of re-running it for each.
+    work_root(requests.sparkSession)
+    resolved = resolve_seeds(good.select(id_col, "title", "tconst", "top_k"), index, keys, id_col).checkpoint()
     missing = resolved.where(F.col("seed_tconst").isNull()).select(
         id_col, F.col("title").alias("query"), "seed_tconst", "error"
     )

@@ -57,7 +57,7 @@ def similarity_block(c: Catalogue) -> DataFrame:
     return stats.withColumn("sample_size", F.lit(size).cast("bigint"))
 
 
-def metrics(c: Catalogue, checks: DataFrame | None = None) -> DataFrame:
+def metrics(c: Catalogue, checks: DataFrame | None = None, similarity: DataFrame | None = None) -> DataFrame:
     """Named scalar metrics of a training run as (metric, value) rows.
 
     Each block is one small aggregation; only the resulting scalars reach the
@@ -100,7 +100,7 @@ def metrics(c: Catalogue, checks: DataFrame | None = None) -> DataFrame:
     values["year_mean"] = _round(base["year_mean"], 1)
     values["runtime_mean"] = _round(base["runtime_mean"], 1)
     values["runtime_median"] = _round(base["runtime_median"], 1)
-    sim = similarity_block(c).first().asDict()
+    sim = (similarity if similarity is not None else similarity_block(c)).first().asDict()
     for key, value in sim.items():
         values[f"similarity.{key}"] = value
     rows = [
@@ -119,7 +119,7 @@ def _trunc(v):
     return None if v is None else float(math.trunc(v))
 
 
-def report_tables(c: Catalogue) -> dict[str, DataFrame]:
+def report_tables(c: Catalogue, similarity: DataFrame) -> dict[str, DataFrame]:
     """Every report table and statistic block of a run, as DataFrames."""
     p, idx, names = c.processed, c.index, c.fitted.feature_names
     probes = c.probes().select("probe_id", "title", "tconst", F.lit(5).alias("top_k"))
@@ -147,7 +147,7 @@ def report_tables(c: Catalogue) -> dict[str, DataFrame]:
         "feature_stats": prof.feature_stats(idx, names),
         "matrix_health": prof.matrix_health(idx),
         "correlation_matrix": prof.correlations(idx, names, 8, upper_only=False),
-        "similarity_stats": similarity_block(c),
+        "similarity_stats": similarity,
         "describe_numeric": prof.describe_numeric(c.merged, NUMERIC_COLUMNS),
     }
     for name, col, bins in (("rating_histogram", "averageRating", 50), ("runtime_histogram", "runtimeMinutes", 60)):
@@ -164,8 +164,11 @@ def report_tables(c: Catalogue) -> dict[str, DataFrame]:
 
 def write_reports(c: Catalogue, location: str, checks: DataFrame, config: dict) -> dict:
     """Write report tables and the run manifest under ``location``."""
-    tables = report_tables(c)
-    tables["run_metrics"] = metrics(c, checks)
+    block = similarity_block(c)
+    # One row: keep it as a literal table so both reports reuse it.
+    similarity = c.spark.createDataFrame([block.first()], block.schema)
+    tables = report_tables(c, similarity)
+    tables["run_metrics"] = metrics(c, checks, similarity)
     tables["validation_checks"] = checks
     paths = store.write_report_tables(tables, f"{location}/reports")
     manifest = {

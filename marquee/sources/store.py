@@ -91,15 +91,20 @@ def load_metadata(spark: SparkSession, location: str) -> DataFrame | None:
     return spark.read.schema(schemas.METADATA).parquet(location)
 
 
-def write_report_tables(tables: dict[str, DataFrame], location: str) -> dict[str, str]:
+def write_report_tables(tables: dict[str, DataFrame], location: str, parallel: int = 4) -> dict[str, str]:
     """Write each report table as JSON lines under ``location``; returns the paths.
 
     Report tables are bounded summaries (at most a few thousand rows), so each
-    is written as one file.
+    is written as one file.  They are independent jobs, submitted from a few
+    threads so that their small stages share the cluster instead of queueing.
     """
-    paths = {}
-    for name, df in tables.items():
+    from concurrent.futures import ThreadPoolExecutor
+
+    def write(item):
+        name, df = item
         path = f"{location}/{name}"
         df.coalesce(1).write.mode("overwrite").json(path)
-        paths[name] = path
-    return paths
+        return name, path
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        return dict(pool.map(write, tables.items()))
