@@ -38,15 +38,27 @@ def counted_requests(log: DataFrame) -> DataFrame:
 
 
 def window_start(ts: str | Column, seconds: int) -> Column:
+    """Start of the tumbling window holding ``ts``, aligned to the UTC epoch.
+
+    Plain arithmetic on epoch microseconds keeps the projection inside
+    whole-stage code generation.
+    """
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.window(c, f"{seconds} seconds").start
+    us = seconds * 1_000_000
+    return F.timestamp_micros(F.floor(F.unix_micros(c) / F.lit(us)).cast("bigint") * F.lit(us))
+
+
+def stream_window_start(ts: str, seconds: int) -> Column:
+    """Window start for streams: ``window`` carries the watermark to the state store."""
+    return F.window(F.col(ts), f"{seconds} seconds").start
 
 
 def request_rate(requests: DataFrame, seconds: int = 60) -> DataFrame:
     """Requests per second by endpoint and status code per tumbling window."""
-    grouped = requests.groupBy(
-        window_start("ts", seconds).alias("window_start"), "endpoint", "status_code"
-    ).agg(F.count(F.lit(1)).alias("count"))
+    start = stream_window_start("ts", seconds) if requests.isStreaming else window_start("ts", seconds)
+    grouped = requests.groupBy(start.alias("window_start"), "endpoint", "status_code").agg(
+        F.count(F.lit(1)).alias("count")
+    )
     return grouped.select(
         "window_start", "endpoint", "status_code", "count", (F.col("count") / F.lit(float(seconds))).alias("rate")
     )
@@ -168,24 +180,39 @@ def interpolated_quantiles(buckets: DataFrame, quantiles: dict[str, tuple[float,
     qs = spark.createDataFrame(
         [(m, float(q)) for m, ql in quantiles.items() for q in ql], "metric STRING, q DOUBLE"
     )
+    # Each array lookup becomes its own column, computed once per row.
     per = buckets.groupBy("metric", "window_start").agg(
         F.array_sort(F.collect_list(F.struct("le", "count"))).alias("b")
     )
-    x = per.join(qs, on="metric", how="inner")
-    total = F.try_element_at("b", F.lit(-1))["count"]
-    r = F.col("q") * total
-    hit = F.try_element_at(F.filter("b", lambda e: e["count"] >= r), F.lit(1))
-    before = F.filter("b", lambda e: e["le"] < hit["le"])
-    prev = F.try_element_at(before, F.lit(-1))
-    lower = F.coalesce(prev["le"], F.lit(0.0))
-    c_prev = F.coalesce(prev["count"], F.lit(0)).cast("double")
-    finite_top = F.try_element_at(F.filter("b", lambda e: e["le"] < F.lit(INF)), F.lit(-1))["le"]
+    per = per.select(
+        "metric",
+        "window_start",
+        "b",
+        F.try_element_at("b", F.lit(-1))["count"].alias("total"),
+        F.try_element_at(F.filter("b", lambda e: e["le"] < F.lit(INF)), F.lit(-1))["le"].alias("finite_top"),
+    ).where(F.col("total") > 0)
+    x = per.join(qs, on="metric", how="inner").withColumn("r", F.col("q") * F.col("total"))
+    x = x.withColumn("hit", F.try_element_at(F.filter("b", lambda e: e["count"] >= F.col("r")), F.lit(1)))
+    x = x.withColumn("before", F.filter("b", lambda e: e["le"] < F.col("hit")["le"]))
+    x = x.select(
+        "metric",
+        "window_start",
+        "q",
+        "r",
+        "finite_top",
+        F.col("hit")["le"].alias("upper"),
+        F.col("hit")["count"].cast("double").alias("c"),
+        (F.size("before") == 0).alias("first"),
+        F.try_element_at("before", F.lit(-1)).alias("prev"),
+    )
+    lower = F.coalesce(F.col("prev")["le"], F.lit(0.0))
+    c_prev = F.coalesce(F.col("prev")["count"], F.lit(0)).cast("double")
     value = (
-        F.when(hit["le"] == F.lit(INF), finite_top)
-        .when((F.size(before) == 0) & (hit["le"] <= 0), hit["le"])
-        .otherwise(lower + (hit["le"] - lower) * (r - c_prev) / (hit["count"].cast("double") - c_prev))
+        F.when(F.col("upper") == F.lit(INF), F.col("finite_top"))
+        .when(F.col("first") & (F.col("upper") <= 0), F.col("upper"))
+        .otherwise(lower + (F.col("upper") - lower) * (F.col("r") - c_prev) / (F.col("c") - c_prev))
     )
-    return x.where(total > 0).select("metric", "window_start", "q", value.alias("value"))
+    return x.select("metric", "window_start", "q", value.alias("value"))
 
 
 def bucket_quantiles(requests: DataFrame, seconds: int = 300) -> DataFrame:

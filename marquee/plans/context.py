@@ -89,7 +89,7 @@ class Catalogue:
 
     @cached_property
     def keys(self) -> DataFrame:
-        return title_keys(self.index)
+        return title_keys(self.index).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def metadata(self) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from marquee.operators import quality as q
 from marquee.operators import recommend as rec
 from marquee.operators.features import scale_minmax
-from marquee.operators.lookup import resolve_seeds
+from marquee.operators.lookup import resolve_seeds, title_keys
+from marquee.operators.neighbours import top_k_neighbours
 from marquee.plans.context import Catalogue
 from marquee.session import fresh_location
 
@@ -74,25 +75,27 @@ def validate_raw_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def smoke_checks(c: Catalogue, index: DataFrame | None = None) -> DataFrame:
-    """Index smoke test rows (check, passed, blocking) with the overall verdict."""
+    """Index smoke test rows (check, passed, blocking) with the overall verdict.
+
+    The probe is the first probe title (by id) that resolves by title alone;
+    its seed is answered with the same neighbour engine as every request.
+    """
     index = c.index if index is None else index
-    keys = c.keys
+    keys = c.keys if index is c.index else title_keys(index)
     probes = c.probes().select("probe_id", "title", F.lit(None).cast("string").alias("tconst"))
     resolved = resolve_seeds(probes, index, keys, "probe_id").where(F.col("seed_tconst").isNotNull())
-    first = resolved.agg(F.min("probe_id").alias("p")).first()["p"]
-    n_answers = 0
-    if first is not None:
-        one = c.probes().where(F.col("probe_id") == first).select(
-            "probe_id", "title", F.lit(None).cast("string").alias("tconst"), F.lit(SMOKE_TOP_K).alias("top_k")
-        )
-        n_answers = rec.answer_requests(one, index, keys, "probe_id", max_k=SMOKE_TOP_K).where(
-            F.col("rank").isNotNull()
-        ).count()
+    first = resolved.orderBy("probe_id").select("seed_tconst").limit(1).collect()
     stats = index.agg(
         F.count(F.lit(1)).alias("n"),
         F.coalesce(F.max(F.exists("features", lambda x: F.isnan(x)).cast("int")), F.lit(0)).alias("nan"),
     ).first()
-    probe_found = first is not None
+    n_answers = 0
+    if first:
+        seed = index.where(F.col("tconst") == F.lit(first[0]["seed_tconst"])).select(
+            F.col("tconst").alias("seed_tconst"), "features", "norm"
+        )
+        n_answers = top_k_neighbours(seed, index, SMOKE_TOP_K, n_seeds=1, n_index=stats["n"]).count()
+    probe_found = bool(first)
     rows = [
         ("probe_found", probe_found, True),
         ("recommendation_test", probe_found and n_answers == SMOKE_TOP_K, False),

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -195,14 +196,27 @@ def train(
     """Run the whole training job, writing everything under ``location``."""
     c = Catalogue(spark, data_dir, min_votes=min_votes, min_year=min_year)
     config = {"min_votes": min_votes, "min_year": min_year, "title_types": list(c.title_types), "strict": strict}
-    for schema, failures in (("merged", q.validate_merged(c.merged)), ("features", features_failures(c))):
-        n_fail = failures.count()
+    # Independent jobs are submitted from a few threads so their small stages
+    # share the cluster instead of queueing one behind another.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        counts = dict(
+            pool.map(
+                lambda item: (item[0], item[1].count()),
+                [("merged", q.validate_merged(c.merged)), ("features", features_failures(c))],
+            )
+        )
+    for schema, n_fail in counts.items():
         if n_fail:
             log.warning("%s contract: %d failure(s)", schema, n_fail)
             if strict:
                 raise q.ContractError(schema, n_fail)
-    store.save_index(spark, f"{location}/model", c.index, c.fitted, extra={"config": config})
-    store.save_metadata(c.metadata, f"{location}/model/metadata")
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        wrote = [
+            pool.submit(store.save_index, spark, f"{location}/model", c.index, c.fitted, {"config": config}),
+            pool.submit(store.save_metadata, c.metadata, f"{location}/model/metadata"),
+        ]
+        for done in wrote:
+            done.result()
     saved = store.load_index(spark, f"{location}/model")
     checks = smoke_checks(c, saved.index)
     passed = bool(checks.where(F.col("check") == "overall").first()["passed"])
