@@ -58,19 +58,26 @@ def grams(col: Column | str, size: int) -> Column:
     )
 
 
-def all_short_grams(col: Column | str, max_size: int = 3) -> Column:
-    """Distinct substrings of 1..max_size characters (only full-length ones)."""
+def grams_of_sizes(col: Column | str, sizes) -> Column:
+    """Distinct substrings of each given length (only full-length ones)."""
     c = F.col(col) if isinstance(col, str) else col
     n = F.length(c)
     parts = [
         F.when(n >= size, F.transform(F.sequence(F.lit(1), n - F.lit(size - 1)), _substring_at(c, size))).otherwise(
             F.array().cast("array<string>")
         )
-        for size in range(1, max_size + 1)
+        for size in sizes
     ]
+    if not parts:
+        return F.array().cast("array<string>")
     return F.array_distinct(F.flatten(F.array(*parts)))
 
 
+def all_short_grams(col: Column | str, max_size: int = 3) -> Column:
+    """Distinct substrings of 1..max_size characters (only full-length ones)."""
+    return grams_of_sizes(col, range(1, max_size + 1))
+
+
 def _substring_at(c: Column, size: int):
     # One-argument lambda: Spark passes (element, index) to two-argument ones.
     def at(i: Column) -> Column:

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.numeric import floor_int
-from marquee.functions.text import all_short_grams, grams, lookup_key
+from marquee.functions.text import grams, grams_of_sizes, lookup_key
+from marquee.session import work_root
 
 GRAM_SIZE = 3
 
@@ -57,16 +58,33 @@ def _rarest_gram(grams_df: DataFrame, freq: DataFrame, keys: list[str]) -> DataF
     )
 
 
+def _gram_sizes(df: DataFrame, col: str) -> list[int]:
+    """The distinct min(GRAM_SIZE, length) values of a text column (at most GRAM_SIZE)."""
+    rows = df.select(F.least(F.length(col), F.lit(GRAM_SIZE)).alias("s")).where(F.col("s") > 0).distinct()
+    return sorted(r["s"] for r in rows.collect())
+
+
+def _spread(df: DataFrame) -> DataFrame:
+    """Spread a small but CPU-heavy table over every core.
+
+    Adaptive execution packs small shuffle outputs into one partition; an
+    explicit partition count is kept, so the per-row gram work runs in parallel.
+    """
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+
+
 def contained_pairs(queries: DataFrame, targets: DataFrame, q: str = "q", t: str = "t") -> DataFrame:
     """Pairs (q, target row) where the target text contains the query text.
 
     ``queries``: distinct, non-empty texts in column ``q``.  ``targets``: rows
     with a text column ``t`` and any payload columns, which are kept.  The
-    join key is the query's rarest gram among the target grams.
+    join key is the query's rarest gram among the target grams; targets only
+    need grams of the lengths that query signatures can have.
     """
-    tgrams = targets.select("*", F.explode(all_short_grams(t, GRAM_SIZE)).alias("_g"))
+    sizes = _gram_sizes(queries, q)
+    tgrams = _spread(targets).select("*", F.explode(grams_of_sizes(t, sizes)).alias("_g"))
     freq = tgrams.groupBy("_g").agg(F.count(F.lit(1)).alias("_df"))
-    qgrams = queries.select(q, F.explode(grams(q, GRAM_SIZE)).alias("_g"))
+    qgrams = _spread(queries.select(q)).select(q, F.explode(grams(q, GRAM_SIZE)).alias("_g"))
     sig = _rarest_gram(qgrams, freq, [q])
     return sig.join(tgrams, on="_g", how="inner").where(F.col(t).contains(F.col(q))).drop("_g")
 
@@ -74,12 +92,14 @@ def contained_pairs(queries: DataFrame, targets: DataFrame, q: str = "q", t: str
 def containing_pairs(queries: DataFrame, targets: DataFrame, q: str = "q", t: str = "t") -> DataFrame:
     """Pairs (q, target row) where the query text contains the target text.
 
-    The join key is each target's rarest gram among the query grams.
+    The join key is each target's rarest gram among the query grams; queries
+    only need grams of the lengths that target signatures can have.
     """
-    qgrams = queries.select(q, F.explode(all_short_grams(q, GRAM_SIZE)).alias("_g"))
+    sizes = _gram_sizes(targets, t)
+    qgrams = _spread(queries.select(q)).select(q, F.explode(grams_of_sizes(q, sizes)).alias("_g"))
     freq = qgrams.groupBy("_g").agg(F.count(F.lit(1)).alias("_df"))
     payload = [c for c in targets.columns if c != t]
-    tgrams = targets.select(t, *payload, F.explode(grams(t, GRAM_SIZE)).alias("_g"))
+    tgrams = _spread(targets).select(t, *payload, F.explode(grams(t, GRAM_SIZE)).alias("_g"))
     sig = _rarest_gram(tgrams, freq, [t, *payload])
     return sig.join(qgrams, on="_g", how="inner").where(F.col(q).contains(F.col(t))).drop("_g")
 
@@ -114,6 +134,7 @@ def resolve_seeds(requests: DataFrame, index: DataFrame, keys: DataFrame, id_col
     the error text ``Title not found: '<title>'``.  Other request columns are
     passed through.
     """
+    work_root(requests.sparkSession)
     extra = [c for c in requests.columns if c not in (id_col, "title", "tconst")]
     req = requests.select(
         id_col,
@@ -122,14 +143,16 @@ def resolve_seeds(requests: DataFrame, index: DataFrame, keys: DataFrame, id_col
         F.coalesce(F.col("tconst"), F.lit("")).alias("_want_id"),
         lookup_key(F.coalesce(F.col("title"), F.lit(""))).alias("k"),
     )
-    pairs = req.select("_want_id", "k").distinct()
+    # The distinct pairs and the exact lookup feed several branches; they are
+    # small (one row per distinct request text), so they are materialized once.
+    pairs = req.select("_want_id", "k").distinct().checkpoint()
     ids = index.select(F.col("tconst").alias("_want_id")).where(F.length("_want_id") > 0)
     by_id = pairs.join(ids.withColumn("_id_hit", F.lit(True)), on="_want_id", how="left")
 
     wanted = pairs.select("k").where(F.length("k") > 0).distinct()
     looked_up = wanted.join(
         keys.select(F.col("title_key").alias("k"), F.col("tconst").alias("_exact")), on="k", how="left"
-    )
+    ).checkpoint()
     exact = looked_up.where(F.col("_exact").isNotNull()).select(
         "k", F.col("_exact").alias("_key_seed"), F.lit("exact").alias("_key_how")
     )

@@ -151,6 +151,11 @@ def block_scores(
         F.pmod(F.xxhash64("tconst"), F.lit(c_blocks)).cast("int").alias("cb"),
     )
     fn = _score_pair_factory(k, exclude_self)
+    # An explicit partition count keeps adaptive execution from packing all
+    # block pairs into one task; both sides use the same one so they co-locate.
+    parts = max(1, min(s_blocks * c_blocks, 4 * target))
+    left = left.repartition(parts, "sb", "cb")
+    right = right.repartition(parts, "sb", "cb")
     return (
         left.groupBy("sb", "cb")
         .cogroup(right.groupBy("sb", "cb"))
