@@ -73,11 +73,6 @@ def grams_of_sizes(col: Column | str, sizes) -> Column:
     return F.array_distinct(F.flatten(F.array(*parts)))
 
 
-def all_short_grams(col: Column | str, max_size: int = 3) -> Column:
-    """Distinct substrings of 1..max_size characters (only full-length ones)."""
-    return grams_of_sizes(col, range(1, max_size + 1))
-
-
 def _substring_at(c: Column, size: int):
     # One-argument lambda: Spark passes (element, index) to two-argument ones.
     def at(i: Column) -> Column:

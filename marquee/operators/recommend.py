@@ -21,8 +21,6 @@ MAX_TOP_K = 50
 MAX_TITLE_CHARS = 500
 INVALID = "invalid request"
 
-ANSWER_COLUMNS = ("query", "rank", "tconst", "title", "similarity_score", "error")
-
 
 def request_validity(requests: DataFrame) -> DataFrame:
     """Add ``top_k`` defaulted to 10 and a ``valid`` flag under the service rules."""

@@ -120,47 +120,56 @@ def _trunc(v):
     return None if v is None else float(math.trunc(v))
 
 
-def report_tables(c: Catalogue, similarity: DataFrame) -> dict[str, DataFrame]:
-    """Every report table and statistic block of a run, as DataFrames."""
+def report_tables(c: Catalogue, similarity: DataFrame) -> dict:
+    """Builders of every report table and statistic block of a run.
+
+    Each value is a zero-argument function, so tables whose construction needs
+    a small action of its own (histogram ranges, sample answers) can be built
+    concurrently with the others.
+    """
     p, idx, names = c.processed, c.index, c.fitted.feature_names
-    probes = c.probes().select("probe_id", "title", "tconst", F.lit(5).alias("top_k"))
-    samples = rec.answer_requests(probes, idx, c.keys, "probe_id", max_k=5).where(F.col("error").isNull())
-    tables = {
-        "top_rated": prof.top_by(p, "averageRating", 50, TOP_COLUMNS),
-        "top_voted": prof.top_by(p, "numVotes", 50, TOP_COLUMNS),
-        "genre_distribution": prof.genre_distribution(p),
-        "type_distribution": prof.type_distribution(p),
-        "decade_distribution": prof.decade_distribution(p),
-        "sample_recommendations": samples.select(
+
+    def samples():
+        probes = c.probes().select("probe_id", "title", "tconst", F.lit(5).alias("top_k"))
+        ans = rec.answer_requests(probes, idx, c.keys, "probe_id", max_k=5).where(F.col("error").isNull())
+        return ans.select(
             "probe_id", "query", "rank", F.col("title").alias("recommended"),
             F.col("similarity_score").alias("similarity"), "tconst",
-        ),
-        "dataset_head": p.orderBy("tconst").limit(5000),
-        "votes_vs_rating": sample_titles(c, SCATTER_SAMPLE).select(
+        )
+
+    def votes_vs_rating():
+        return sample_titles(c, SCATTER_SAMPLE).select(
             "tconst", F.log10(F.col("numVotes").cast("double")).alias("log_votes"),
             F.col("averageRating").alias("rating"),
-        ),
-        "rating_stats": prof.rating_stats(p),
-        "vote_stats": prof.vote_stats(p),
-        "year_stats": prof.year_stats(p),
-        "runtime_stats": prof.runtime_stats(p),
-        "genre_summary": prof.genre_summary(p),
-        "feature_stats": prof.feature_stats(idx, names),
-        "matrix_health": prof.matrix_health(idx),
-        "correlation_matrix": prof.correlations(idx, names, 8, upper_only=False),
-        "similarity_stats": similarity,
-        "describe_numeric": prof.describe_numeric(c.merged, NUMERIC_COLUMNS),
+        )
+
+    def log_votes():
+        values = p.select(F.log10(F.greatest(F.col("numVotes"), F.lit(1)).cast("double")).alias("v"))
+        return prof.histogram(values, "v", 50)
+
+    return {
+        "top_rated": lambda: prof.top_by(p, "averageRating", 50, TOP_COLUMNS),
+        "top_voted": lambda: prof.top_by(p, "numVotes", 50, TOP_COLUMNS),
+        "genre_distribution": lambda: prof.genre_distribution(p),
+        "type_distribution": lambda: prof.type_distribution(p),
+        "decade_distribution": lambda: prof.decade_distribution(p),
+        "sample_recommendations": samples,
+        "dataset_head": lambda: p.orderBy("tconst").limit(5000),
+        "votes_vs_rating": votes_vs_rating,
+        "rating_stats": lambda: prof.rating_stats(p),
+        "vote_stats": lambda: prof.vote_stats(p),
+        "year_stats": lambda: prof.year_stats(p),
+        "runtime_stats": lambda: prof.runtime_stats(p),
+        "genre_summary": lambda: prof.genre_summary(p),
+        "feature_stats": lambda: prof.feature_stats(idx, names),
+        "matrix_health": lambda: prof.matrix_health(idx),
+        "correlation_matrix": lambda: prof.correlations(idx, names, 8, upper_only=False),
+        "similarity_stats": lambda: similarity,
+        "describe_numeric": lambda: prof.describe_numeric(c.merged, NUMERIC_COLUMNS),
+        "rating_histogram": lambda: prof.histogram(p, "averageRating", 50),
+        "runtime_histogram": lambda: prof.histogram(p.where(F.col("runtimeMinutes") <= 300), "runtimeMinutes", 60),
+        "vote_histogram": log_votes,
     }
-    for name, col, bins in (("rating_histogram", "averageRating", 50), ("runtime_histogram", "runtimeMinutes", 60)):
-        values = p.where(F.col("runtimeMinutes") <= 300) if name == "runtime_histogram" else p
-        h = prof.histogram(values, col, bins)
-        if h is not None:
-            tables[name] = h
-    votes = p.select(F.log10(F.greatest(F.col("numVotes"), F.lit(1)).cast("double")).alias("v"))
-    h = prof.histogram(votes, "v", 50)
-    if h is not None:
-        tables["vote_histogram"] = h
-    return tables
 
 
 def write_reports(c: Catalogue, location: str, checks: DataFrame, config: dict) -> dict:
@@ -169,7 +178,7 @@ def write_reports(c: Catalogue, location: str, checks: DataFrame, config: dict)
     # One row: keep it as a literal table so both reports reuse it.
     similarity = c.spark.createDataFrame([block.first()], block.schema)
     tables = report_tables(c, similarity)
-    tables["run_metrics"] = metrics(c, checks, similarity)
+    tables["run_metrics"] = lambda: metrics(c, checks, similarity)
     tables["validation_checks"] = checks
     paths = store.write_report_tables(tables, f"{location}/reports")
     manifest = {

@@ -12,7 +12,9 @@ from pyspark.sql import SparkSession
 # threshold is off (estimates of exploded rows are far too low), and adaptive
 # execution broadcasts a join side once its shuffle output proves smaller than
 # its own threshold; otherwise it keeps the shuffle join and splits skewed
-# partitions (a hot title or query) across several tasks.
+# partitions (a hot title or query) across several tasks.  Coalescing keeps
+# partitions of at least 256KB, so small-but-CPU-heavy stages still use every
+# core; on large inputs partitions are far above that floor anyway.
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -20,6 +22,7 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 

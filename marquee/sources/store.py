@@ -91,20 +91,25 @@ def load_metadata(spark: SparkSession, location: str) -> DataFrame | None:
     return spark.read.schema(schemas.METADATA).parquet(location)
 
 
-def write_report_tables(tables: dict[str, DataFrame], location: str, parallel: int = 4) -> dict[str, str]:
+def write_report_tables(tables: dict, location: str, parallel: int = 4) -> dict[str, str]:
     """Write each report table as JSON lines under ``location``; returns the paths.
 
-    Report tables are bounded summaries (at most a few thousand rows), so each
-    is written as one file.  They are independent jobs, submitted from a few
-    threads so that their small stages share the cluster instead of queueing.
+    Values are DataFrames or zero-argument builders returning one (or None to
+    skip).  Report tables are bounded summaries (at most a few thousand rows),
+    so each is written as one file.  They are independent jobs, built and
+    written from a few threads so that their small stages share the cluster
+    instead of queueing.
     """
     from concurrent.futures import ThreadPoolExecutor
 
     def write(item):
-        name, df = item
+        name, table = item
+        df = table() if callable(table) else table
+        if df is None:
+            return name, None
         path = f"{location}/{name}"
         df.coalesce(1).write.mode("overwrite").json(path)
         return name, path
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        return dict(pool.map(write, tables.items()))
+        return {name: path for name, path in pool.map(write, tables.items()) if path is not None}
