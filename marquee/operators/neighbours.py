@@ -30,8 +30,9 @@ from marquee.sources.shipping import ship_by_value
 
 ship_by_value(sys.modules[__name__])
 
-DEFAULT_BLOCK_ROWS = 2048
+DEFAULT_BLOCK_ROWS = 4096
 MIN_BLOCK_ROWS = 256
+SEED_CHUNK_ROWS = 1024
 
 _BLOCK_SCHEMA = "seed_tconst string, tconst string, title string, score double, rscore double"
 
@@ -55,50 +56,62 @@ _EMPTY_BLOCK = pd.DataFrame(
 ).iloc[:0]
 
 
-def _score_pair_factory(k: int | None, exclude_self: bool):
+def _top_rows(ranked: np.ndarray, valid: np.ndarray, k: int | None) -> np.ndarray:
+    """Mask of the best k entries per row: rounded score descending, column order on ties."""
+    n_cand = ranked.shape[1]
+    if k is None or k >= n_cand:
+        return valid
+    # Threshold = k-th largest rounded score per seed; ties at the threshold
+    # are taken in tconst order (= column order) until k.
+    thr = np.partition(ranked, n_cand - k, axis=1)[:, n_cand - k]
+    above = ranked > thr[:, None]
+    tied = ranked == thr[:, None]
+    room = k - above.sum(axis=1)
+    return (above | (tied & (np.cumsum(tied, axis=1) <= room[:, None]))) & valid
+
+
+def _score_pair_factory(k: int | None, exclude_self: bool, chunk_rows: int = SEED_CHUNK_ROWS):
     def score_pair(seeds: pd.DataFrame, cands: pd.DataFrame) -> pd.DataFrame:
         if seeds.empty or cands.empty:
             return _EMPTY_BLOCK.copy()
         cands = cands.sort_values("tconst", kind="stable").reset_index(drop=True)
-        s_mat = _stack(seeds["features"])
         c_mat = _stack(cands["features"])
-        s_norm = seeds["norm"].to_numpy(dtype=np.float64)
         c_norm = cands["norm"].to_numpy(dtype=np.float64)
-        dots = s_mat @ c_mat.T
-        denom = np.outer(s_norm, c_norm)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            scores = np.where(denom > 0, dots / denom, 0.0)
-        rscores = np.round(scores, 9)
-        n_seed, n_cand = scores.shape
-        valid = np.ones_like(scores, dtype=bool)
-        if exclude_self:
-            pos = pd.Series(np.arange(n_cand), index=cands["tconst"].to_numpy())
-            hit = seeds["seed_tconst"].map(pos)
-            rows = np.flatnonzero(hit.notna().to_numpy())
-            if rows.size:
-                valid[rows, hit.to_numpy()[rows].astype(np.int64)] = False
-        ranked = np.where(valid, rscores, -np.inf)
-        if k is None or k >= n_cand:
-            keep = valid
-        else:
-            # Threshold = k-th largest rounded score per seed; ties at the
-            # threshold are taken in tconst order (= column order) until k.
-            thr = np.partition(ranked, n_cand - k, axis=1)[:, n_cand - k]
-            above = ranked > thr[:, None]
-            tied = ranked == thr[:, None]
-            room = k - above.sum(axis=1)
-            keep = above | (tied & (np.cumsum(tied, axis=1) <= room[:, None]))
-            keep &= valid
-        r_idx, c_idx = np.nonzero(keep)
-        return pd.DataFrame(
-            {
-                "seed_tconst": seeds["seed_tconst"].to_numpy()[r_idx],
-                "tconst": cands["tconst"].to_numpy()[c_idx],
-                "title": cands["title"].to_numpy()[c_idx],
-                "score": scores[r_idx, c_idx],
-                "rscore": rscores[r_idx, c_idx],
-            }
-        )
+        c_ids = cands["tconst"].to_numpy()
+        c_titles = cands["title"].to_numpy()
+        pos = pd.Series(np.arange(len(cands)), index=c_ids) if exclude_self else None
+        out = []
+        # Seeds are scored a chunk at a time, so memory stays at
+        # chunk_rows x block size whatever the block size is.
+        for start in range(0, len(seeds), chunk_rows):
+            part = seeds.iloc[start : start + chunk_rows]
+            s_mat = _stack(part["features"])
+            s_norm = part["norm"].to_numpy(dtype=np.float64)
+            dots = s_mat @ c_mat.T
+            denom = np.outer(s_norm, c_norm)
+            with np.errstate(divide="ignore", invalid="ignore"):
+                scores = np.where(denom > 0, dots / denom, 0.0)
+            rscores = np.round(scores, 9)
+            valid = np.ones_like(scores, dtype=bool)
+            if exclude_self:
+                hit = part["seed_tconst"].map(pos)
+                rows = np.flatnonzero(hit.notna().to_numpy())
+                if rows.size:
+                    valid[rows, hit.to_numpy()[rows].astype(np.int64)] = False
+            keep = _top_rows(np.where(valid, rscores, -np.inf), valid, k)
+            r_idx, c_idx = np.nonzero(keep)
+            out.append(
+                pd.DataFrame(
+                    {
+                        "seed_tconst": part["seed_tconst"].to_numpy()[r_idx],
+                        "tconst": c_ids[c_idx],
+                        "title": c_titles[c_idx],
+                        "score": scores[r_idx, c_idx],
+                        "rscore": rscores[r_idx, c_idx],
+                    }
+                )
+            )
+        return pd.concat(out, ignore_index=True) if out else _EMPTY_BLOCK.copy()
 
     return score_pair
 
@@ -242,25 +255,35 @@ def grouped_block_scores(
     )
 
 
+def _bucket_codes(planes: np.ndarray):
+    """Pandas UDF: per vector, its bucket in every hash table (table-offset codes)."""
+    tables, bits, width = planes.shape
+    flat = planes.reshape(tables * bits, width).T
+    weights = (1 << np.arange(bits)).astype(np.int64)
+    offsets = (np.arange(tables) * (1 << bits)).astype(np.int64)
+
+    @F.pandas_udf("array<long>")
+    def codes(features: pd.Series) -> pd.Series:
+        if features.empty:
+            return pd.Series([], dtype=object)
+        mat = _stack(features)
+        signs = (mat @ flat > 0).reshape(len(mat), tables, bits)
+        code = (signs * weights).sum(axis=2) + offsets
+        return pd.Series(list(code))
+
+    return codes
+
+
 def hyperplane_buckets(index: DataFrame, width: int, tables: int, bits: int, seed: int = 42) -> DataFrame:
     """Index rows repeated once per hash table with their bucket in that table.
 
     Each table has ``bits`` random hyperplanes; a row's bucket is the sign
     pattern of its vector against them, so vectors at a small angle tend to
     share a bucket (random-hyperplane locality-sensitive hashing for cosine).
+    The sign patterns of a whole Arrow batch come from one matrix product.
     """
-    rng = np.random.default_rng(seed)
-    planes = rng.standard_normal((tables, bits, width))
-    f = F.col("features")
-    buckets = []
-    for t in range(tables):
-        code = F.lit(0)
-        for b in range(bits):
-            r = F.array(*[F.lit(float(x)) for x in planes[t, b]])
-            dot = F.aggregate(F.zip_with(f, r, lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
-            code = code + F.when(dot > 0, F.lit(1 << b)).otherwise(F.lit(0))
-        buckets.append((F.lit(t * (1 << bits)) + code).cast("long"))
-    return index.select("*", F.explode(F.array(*buckets)).alias("bucket"))
+    planes = np.random.default_rng(seed).standard_normal((tables, bits, width))
+    return index.select("*", F.explode(_bucket_codes(planes)(F.col("features"))).alias("bucket"))
 
 
 def approx_top_k_neighbours(
