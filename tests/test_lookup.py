@@ -9,6 +9,7 @@ from marquee.operators.lookup import contained_pairs, containing_pairs, resolve_
 
 
 def _index(spark):
+    # Made-up titles for the test, with namesakes and symbols.
     titles = [
         ("tt0000001", "The Long Harbor"),
         ("tt0000002", "the long harbor "),

@@ -10,6 +10,7 @@ T0 = dt.datetime(2026, 3, 2, 10, 0, 0, tzinfo=dt.timezone.utc)
 
 
 def _log(spark, rows):
+    # Made-up request-log rows for the test.
     return spark.createDataFrame(
         rows, "request_id BIGINT, instance STRING, ts TIMESTAMP, endpoint STRING, status_code INT, latency_s DOUBLE"
     )

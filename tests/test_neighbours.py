@@ -12,6 +12,7 @@ from marquee.operators.lookup import title_keys
 
 
 def _index(spark, n=60, width=6, seed=7):
+    # Made-up random vectors for the test, with a twin and a zero vector.
     rng = np.random.default_rng(seed)
     mat = rng.integers(0, 3, size=(n, width)).astype(float) / 2.0
     mat[5] = mat[4]  # an identical twin

@@ -7,6 +7,7 @@ from marquee.sources.dumps import coerce_basics
 
 
 def test_basics_faults(spark):
+    # Made-up dump rows for the test, each carrying one fault.
     raw = spark.createDataFrame(
         [
             ("tt0000001", "movie", "Test Movie", "Test Movie", "0", "2020", "\\N", "120", "Action,Drama"),
@@ -31,6 +32,7 @@ def test_basics_faults(spark):
 
 
 def test_merged_faults_unique_and_missing_column(spark):
+    # Made-up catalogue rows for the test.
     rows = spark.createDataFrame(
         [("tt1", "movie", "A", 0, 2020.0, 100.0, "Drama", 8.0, 10),
          ("tt1", "movie", "A", 0, 2020.0, 100.0, "Drama", 8.0, 10),
@@ -50,6 +52,7 @@ def test_merged_faults_unique_and_missing_column(spark):
 
 
 def test_feature_contract_size_rules(spark):
+    # A made-up single-row catalogue for the test.
     rows = spark.createDataFrame(
         [("tt1", "A", 8.0, 10, 0.5, 0.5, 0.5, 1.5)],
         "tconst STRING, primaryTitle STRING, averageRating DOUBLE, numVotes BIGINT, averageRating_scaled DOUBLE, "
