@@ -116,3 +116,43 @@ UNION ALL
 SELECT instance, 'uptime_seconds', epoch(TIMESTAMPTZ '2026-03-30 00:00:00+00') - value,
        make_timestamp(epoch_us(TIMESTAMPTZ '2026-03-30 00:00:00+00'))
 FROM latest WHERE metric = 'started_at'"""
+
+
+def answer_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shadow check of a rebuilt index against the live service.
+
+    For every logged successful recommend or search request that recorded its
+    result count, compare that count with the number of rows the batch jobs
+    answer for the same request.  A low share of consistent requests before a
+    release means the new index would answer differently from the served one.
+    """
+    from marquee.operators import search as srch
+
+    c = Catalogue(spark, data_dir)
+    rec_counts = (
+        rec.answer_requests(c.recommend_requests(), c.index, c.keys, "request_id")
+        .groupBy("request_id")
+        .agg(F.count("rank").alias("answered_results"))
+    )
+    search_counts = (
+        srch.search(c.search_requests(), c.index, c.metadata)
+        .groupBy("request_id")
+        .agg(F.count(F.lit(1)).alias("answered_results"))
+    )
+    logged = (
+        c.table("request_log")
+        .where(F.col("endpoint").isin("/recommend", "/search") & (F.col("status_code") == 200))
+        .where(F.col("n_results").isNotNull())
+        .dropDuplicates(["request_id"])
+        .select("request_id", "endpoint", F.col("n_results").alias("logged_results"))
+    )
+    answered = rec_counts.unionByName(search_counts)
+    joined = logged.join(answered, on="request_id", how="left")
+    got = F.coalesce(F.col("answered_results"), F.lit(0)).cast("bigint")
+    return joined.select(
+        "request_id",
+        "endpoint",
+        "logged_results",
+        got.alias("answered_results"),
+        (got == F.col("logged_results")).alias("consistent"),
+    )

@@ -87,3 +87,16 @@ def test_metric_streams_equal_batch(spark, small):
         _answers(stream_metrics.service_totals_stream(spark, small)),
         _answers(monitoring.service_totals(spark, small)),
     )
+
+
+def test_answer_consistency_counts_match_batch_answers(spark, small):
+    got = {r["request_id"]: r for r in monitoring.answer_consistency(spark, small).collect()}
+    answered = {}
+    for r in recommend.recommend_batch(spark, small).where("rank IS NOT NULL").collect():
+        answered[r["request_id"]] = answered.get(r["request_id"], 0) + 1
+    for r in search.search_titles(spark, small).collect():
+        answered[r["request_id"]] = answered.get(r["request_id"], 0) + 1
+    assert got
+    for rid, row in got.items():
+        assert row["answered_results"] == answered.get(rid, 0)
+        assert row["consistent"] == (row["answered_results"] == row["logged_results"])
