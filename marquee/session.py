@@ -67,12 +67,15 @@ def work_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints, stream progress and intermediate tables.
 
     The cluster names it in ``spark.checkpoint.dir``.  Only when that setting is
-    missing (a local run) is a fresh temporary folder created and registered.
+    missing in a local run is a fresh temporary folder created and registered;
+    on a cluster a machine-local folder would not be shared, so that is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by the cluster")
         configured = tempfile.mkdtemp(prefix="marquee-work-")
         spark.conf.set("spark.checkpoint.dir", configured)
     current = spark.sparkContext.getCheckpointDir()
