@@ -42,3 +42,21 @@ def test_answer_match_edge_rows(spark):
     assert got == {("r", 1): 1.0, ("r", 2): 0.0, ("r", 3): 0.0, ("r", 4): 0.0, ("r", 9): 0.0, ("s", 1): 0.0}
     means = {r["run_id"]: (r["n_cases"], r["mean_match"]) for r in evaluate_runs(outputs, cases).collect()}
     assert means == {"r": (5, 0.2), "s": (1, 0.0)}
+
+
+def test_predictor_runs_on_executors_and_is_scored(spark):
+    from marquee.operators.evaluation import predict_answers
+
+    # Made-up questions and expectations for the test; the predictor echoes
+    # the question, so a case matches when its expectation is in the question.
+    cases = spark.createDataFrame(
+        [(1, ("Who directed Paris Nights?",), ("paris",)), (2, ("Year?",), ("1999",)), (2, ("Year?",), ("1999",))],
+        "case_id BIGINT, inputs STRUCT<question: STRING>, expectations STRUCT<expected_response: STRING>",
+    )
+    outputs = predict_answers(cases, lambda questions: questions.str.upper(), "echo")
+    assert sorted((r["case_id"], r["outputs"]) for r in outputs.collect()) == [
+        (1, "WHO DIRECTED PARIS NIGHTS?"),
+        (2, "YEAR?"),
+    ]
+    means = evaluate_runs(outputs, cases).collect()
+    assert [(r["run_id"], r["n_cases"], r["mean_match"]) for r in means] == [("echo", 2, 0.5)]
