@@ -97,3 +97,28 @@ IMPUTED_RATINGS_SQL = f"""WITH {CATALOGUE_CTES}
 SELECT tconst, averageRating AS value,
        COALESCE(averageRating, (SELECT median(averageRating) FROM merged)) AS filled
 FROM merged"""
+
+TITLE_KEYS_SQL = f"""WITH {CATALOGUE_CTES},
+keyed AS (SELECT tconst, lower(regexp_replace(primaryTitle, '^\\s+|\\s+$', '', 'g')) AS title_key FROM processed)
+SELECT title_key, min(tconst) AS tconst, count(*) AS n_titles FROM keyed WHERE title_key IS NOT NULL GROUP BY title_key"""
+
+TEXT_FEATURE_SQL = f"""WITH {CATALOGUE_CTES}
+SELECT tconst,
+       COALESCE(primaryTitle, '') || ' | ' || COALESCE(genres, '') || ' | Year: '
+       || CAST(COALESCE(CAST(trunc(startYear) AS BIGINT), 0) AS VARCHAR)
+       || ' | Rating: ' || CAST(COALESCE(averageRating, 0.0) AS VARCHAR) AS text_feature
+FROM processed"""
+
+SCALED_COLUMNS_SQL = f"""WITH {CATALOGUE_CTES},
+r AS (SELECT
+  median(averageRating) AS m1, min(averageRating) AS lo1, max(averageRating) AS hi1,
+  median(CAST(numVotes AS DOUBLE)) AS m2, min(CAST(numVotes AS DOUBLE)) AS lo2, max(CAST(numVotes AS DOUBLE)) AS hi2,
+  median(runtimeMinutes) AS m3, min(runtimeMinutes) AS lo3, max(runtimeMinutes) AS hi3,
+  median(startYear) AS m4, min(startYear) AS lo4, max(startYear) AS hi4
+  FROM processed)
+SELECT tconst,
+  CASE WHEN hi1 = lo1 THEN 0.0 ELSE (COALESCE(averageRating, m1) - lo1) / (hi1 - lo1) END AS averageRating_scaled,
+  CASE WHEN hi2 = lo2 THEN 0.0 ELSE (COALESCE(CAST(numVotes AS DOUBLE), m2) - lo2) / (hi2 - lo2) END AS numVotes_scaled,
+  CASE WHEN hi3 = lo3 THEN 0.0 ELSE (COALESCE(runtimeMinutes, m3) - lo3) / (hi3 - lo3) END AS runtimeMinutes_scaled,
+  CASE WHEN hi4 = lo4 THEN 0.0 ELSE (COALESCE(startYear, m4) - lo4) / (hi4 - lo4) END AS startYear_scaled
+FROM processed, r"""

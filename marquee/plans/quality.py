@@ -10,6 +10,7 @@ from marquee.operators import recommend as rec
 from marquee.operators.features import scale_minmax
 from marquee.operators.lookup import resolve_seeds, title_keys
 from marquee.operators.neighbours import top_k_neighbours
+from marquee.plans.catalogue import TYPED_BASICS_CTE, TYPED_RATINGS_CTE
 from marquee.plans.context import Catalogue
 from marquee.session import fresh_location
 
@@ -143,3 +144,38 @@ SELECT request_id, endpoint,
                      ELSE q IS NOT NULL AND length(q) BETWEEN 1 AND 200 AND COALESCE(search_limit, 20) BETWEEN 1 AND 100
                 END, false) AS valid
 FROM r"""
+
+
+def _failures_sql(schema: str, source: str, checks: list[tuple[str, str, str, str]]) -> str:
+    """UNION ALL of one SELECT per (column, check, violation predicate, value text)."""
+    parts = [
+        f"SELECT '{schema}' AS schema, '{col}' AS \"column\", '{check}' AS \"check\", "
+        f"CAST(tconst AS VARCHAR) AS key, COALESCE({text}, 'null') AS failure_case FROM {source} WHERE {bad}"
+        for col, check, bad, text in checks
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+_BASICS_CHECKS = [
+    ("tconst", "not_null", "tconst IS NULL", "NULL"),
+    ("tconst", "id_prefix", "tconst IS NOT NULL AND NOT starts_with(tconst, 'tt')", "tconst"),
+    ("titleType", "not_null", "titleType IS NULL", "NULL"),
+    ("primaryTitle", "not_null", "primaryTitle IS NULL", "NULL"),
+    ("isAdult", "in_set", "isAdult NOT IN (0, 1)", "CAST(isAdult AS VARCHAR)"),
+    ("startYear", "in_range", "startYear < 1800 OR startYear > 2100", "CAST(startYear AS VARCHAR)"),
+    ("endYear", "in_range", "endYear < 1800 OR endYear > 2100", "CAST(endYear AS VARCHAR)"),
+    ("runtimeMinutes", "greater_than", "runtimeMinutes <= 0", "CAST(runtimeMinutes AS VARCHAR)"),
+]
+
+_RATINGS_CHECKS = [
+    ("tconst", "not_null", "tconst IS NULL", "NULL"),
+    ("tconst", "id_prefix", "tconst IS NOT NULL AND NOT starts_with(tconst, 'tt')", "tconst"),
+    ("averageRating", "not_null", "averageRating IS NULL", "NULL"),
+    ("averageRating", "in_range", "averageRating < 0 OR averageRating > 10", "CAST(averageRating AS VARCHAR)"),
+    ("numVotes", "not_null", "numVotes IS NULL", "NULL"),
+    ("numVotes", "greater_than", "numVotes <= 0", "CAST(numVotes AS VARCHAR)"),
+]
+
+BASICS_FAILURES_SQL = f"WITH {TYPED_BASICS_CTE}\n" + _failures_sql("basics", "typed_basics", _BASICS_CHECKS)
+
+RATINGS_FAILURES_SQL = f"WITH {TYPED_RATINGS_CTE}\n" + _failures_sql("ratings", "typed_ratings", _RATINGS_CHECKS)

@@ -28,6 +28,8 @@ SQL_DEFAULTS = {
 
 SESSION_DEFAULTS = {
     **SQL_DEFAULTS,
+    # Checkpointed intermediates are removed by Spark once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
