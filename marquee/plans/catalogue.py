@@ -55,8 +55,10 @@ def ingest(
 
     Missing basics or ratings tables are an error; missing principals leave
     ``topCast`` null.  ``validate_merged`` failures are reported (logged with a
-    count) and, unless ``strict``, do not stop the job.  The table is written
-    with overwrite, so a rerun replaces it.  Returns (written table, failures).
+    count); with ``strict`` they stop the job before anything is written,
+    otherwise the written table itself is checked, so the dumps are joined only
+    once.  The table is written with overwrite, so a rerun replaces it.
+    Returns (written table, failures).
     """
     for required in ("title_basics", "title_ratings"):
         if not dumps.table_exists(spark, data_dir, required):
@@ -64,14 +66,20 @@ def ingest(
     c = Catalogue(spark, data_dir)
     cast = cat.top_cast(c.principals) if dumps.table_exists(spark, data_dir, "title_principals") else None
     merged = cat.attach_top_cast(c.merged, cast)
-    failures = quality.validate_merged(c.merged)
-    n_fail = failures.count()
-    if n_fail:
-        log.warning("merged catalogue: %d contract failures", n_fail)
-        if strict:
+    if strict:
+        failures = quality.validate_merged(c.merged)
+        n_fail = failures.count()
+        if n_fail:
+            log.warning("merged catalogue: %d contract failures", n_fail)
             raise quality.ContractError("merged", n_fail)
     merged.write.mode("overwrite").parquet(output)
-    return spark.read.parquet(output), failures
+    written = spark.read.parquet(output)
+    failures = quality.validate_merged(written.drop("topCast"))
+    if not strict:
+        n_fail = failures.count()
+        if n_fail:
+            log.warning("merged catalogue: %d contract failures", n_fail)
+    return written, failures
 
 
 def ingest_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
