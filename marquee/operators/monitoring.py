@@ -78,6 +78,7 @@ def outcome(endpoint: Column, status: Column) -> Column:
 
 
 def outcome_rate(requests: DataFrame, seconds: int = 300) -> DataFrame:
+    """Recommend (success, not_found, error) and search (success, error) outcomes per second per window."""
     o = outcome(F.col("endpoint"), F.col("status_code"))
     grouped = (
         requests.withColumn("outcome", o)
@@ -89,6 +90,7 @@ def outcome_rate(requests: DataFrame, seconds: int = 300) -> DataFrame:
 
 
 def error_rate(requests: DataFrame, seconds: int = 300) -> DataFrame:
+    """Handler errors (404/500 on recommend and search) per second and as a share of requests, per window and endpoint."""
     is_err = F.col("endpoint").isin(*HANDLER_ENDPOINTS) & F.col("status_code").isin(404, 500)
     grouped = requests.groupBy(window_start("ts", seconds).alias("window_start"), "endpoint").agg(
         F.count(F.lit(1)).alias("requests"), F.count_if(is_err).alias("errors")
@@ -165,6 +167,7 @@ def cumulative_buckets(obs: DataFrame, metric_bounds: dict[str, tuple[float, ...
 
 
 def bucket_histogram(requests: DataFrame, seconds: int = 300) -> DataFrame:
+    """Cumulative fixed-bound histograms of latency, top_k and search result counts per window."""
     return cumulative_buckets(observations(requests, seconds), HISTOGRAM_BOUNDS)
 
 
@@ -216,6 +219,7 @@ def interpolated_quantiles(buckets: DataFrame, quantiles: dict[str, tuple[float,
 
 
 def bucket_quantiles(requests: DataFrame, seconds: int = 300) -> DataFrame:
+    """Dashboard percentiles interpolated from the cumulative bucket histograms."""
     return interpolated_quantiles(bucket_histogram(requests, seconds), DASHBOARD_QUANTILES)
 
 

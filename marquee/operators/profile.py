@@ -23,6 +23,7 @@ def _r(c: Column, places: int) -> Column:
 
 
 def rating_stats(df: DataFrame, col: str = "averageRating") -> DataFrame:
+    """Mean, exact quartiles, sample spread and bias-corrected skew and kurtosis of ratings (4 places)."""
     v = F.col(col).cast("double")
     q = F.percentile(v, [0.25, 0.5, 0.75])
     base = df.where(v.isNotNull()).agg(
@@ -51,6 +52,7 @@ def rating_stats(df: DataFrame, col: str = "averageRating") -> DataFrame:
 
 
 def vote_stats(df: DataFrame, col: str = "numVotes") -> DataFrame:
+    """Vote-count mean, exact quantiles and spread (2 places), integer range and total, mean log votes."""
     v = F.col(col)
     q = F.percentile(v.cast("double"), [0.25, 0.5, 0.75, 0.9, 0.99])
     base = df.agg(
@@ -78,6 +80,7 @@ def vote_stats(df: DataFrame, col: str = "numVotes") -> DataFrame:
 
 
 def year_stats(df: DataFrame, col: str = "startYear") -> DataFrame:
+    """Year range, mean, truncated median, smallest mode and the decade span."""
     v = F.col(col).cast("double")
     base = df.agg(
         F.min(v).alias("min"),
@@ -97,6 +100,7 @@ def year_stats(df: DataFrame, col: str = "startYear") -> DataFrame:
 
 
 def runtime_stats(df: DataFrame, col: str = "runtimeMinutes") -> DataFrame:
+    """Runtime mean, exact median and spread (1 place) and integer range; no row without values."""
     v = F.col(col).cast("double")
     base = df.where(v.isNotNull()).agg(
         F.count(v).alias("n"),
@@ -123,6 +127,7 @@ def _share_of_total(grouped: DataFrame, total: Column | None = None) -> Column:
 
 
 def decade_distribution(df: DataFrame, col: str = "startYear") -> DataFrame:
+    """Titles per decade with their share of all rows (null years count in the total)."""
     decade = (F.floor(F.col(col) / 10) * 10).cast("int")
     grouped = df.groupBy(decade.alias("decade")).agg(F.count(F.lit(1)).alias("count"))
     return (
@@ -133,6 +138,7 @@ def decade_distribution(df: DataFrame, col: str = "startYear") -> DataFrame:
 
 
 def genre_distribution(df: DataFrame) -> DataFrame:
+    """Titles per untrimmed genre label with the share of titles carrying it."""
     labels = df.select(F.explode(F.array_distinct(split_labels("genres"))).alias("genre"))
     n_titles = F.lit(df.count())
     grouped = labels.groupBy("genre").agg(F.count(F.lit(1)).alias("count"))
@@ -157,6 +163,7 @@ def genre_summary(df: DataFrame, fixed_columns: int = 16) -> DataFrame:
 
 
 def type_distribution(df: DataFrame) -> DataFrame:
+    """Titles per title type with their percentage."""
     grouped = df.groupBy("titleType").agg(F.count(F.lit(1)).alias("count"))
     return grouped.select("titleType", "count", _share_of_total(grouped).alias("pct"))
 
@@ -204,6 +211,7 @@ def histogram(values: DataFrame, col: str, n: int) -> DataFrame | None:
 
 
 def feature_stats(index: DataFrame, names: list[str]) -> DataFrame:
+    """Per vector position: mean, population spread, range and share of zeros."""
     spark = index.sparkSession
     exploded = index.select(F.posexplode("features").alias("pos", "x"))
     stats = exploded.groupBy("pos").agg(
@@ -228,6 +236,7 @@ def feature_stats(index: DataFrame, names: list[str]) -> DataFrame:
 
 
 def matrix_health(index: DataFrame) -> DataFrame:
+    """Shape, non-zero density, NaN and infinity flags and value range of all vectors."""
     f = F.col("features")
     base = index.agg(
         F.count(F.lit(1)).alias("rows"),
@@ -330,6 +339,7 @@ def hash_sample(df: DataFrame, n: int, seed: str = "42", key: str = "tconst") ->
 
 
 def distribution_stats(scores: DataFrame, col: str = "score") -> DataFrame:
+    """Mean, exact quantiles, population spread and shares above 0.5 and 0.8 of a score column."""
     v = F.col(col)
     q = F.percentile(v, [0.1, 0.25, 0.5, 0.75, 0.9, 0.99])
     base = scores.agg(

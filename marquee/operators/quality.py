@@ -185,18 +185,22 @@ def table_failure(df: DataFrame, schema: str, column: str, check: str, failed: b
 
 
 def validate_basics(basics: DataFrame) -> DataFrame:
+    """Failures of typed basics rows against the basics contract."""
     return rule_failures(basics, "basics", BASICS_RULES)
 
 
 def validate_ratings(ratings: DataFrame) -> DataFrame:
+    """Failures of ratings rows against the ratings contract."""
     return rule_failures(ratings, "ratings", RATINGS_RULES)
 
 
 def validate_merged(merged: DataFrame) -> DataFrame:
+    """Failures of the merged catalogue: basics and ratings rules plus unique ids."""
     return rule_failures(merged, "merged", MERGED_RULES).unionByName(unique_failures(merged, "merged"))
 
 
 def validate_filtered(processed: DataFrame) -> DataFrame:
+    """Failures of the processed catalogue against the filtered-data contract."""
     n = processed.limit(1).count()
     return (
         unique_failures(processed, "filtered")

@@ -9,11 +9,13 @@ from marquee.plans.context import Catalogue
 
 
 def answer_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each recorded answer 1.0 when it contains its case's expected response."""
     c = Catalogue(spark, data_dir)
     return ev.answer_match(c.table("eval_outputs"), c.table("eval_cases"))
 
 
 def evaluate_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean answer-match score and scored-row count per evaluation run."""
     c = Catalogue(spark, data_dir)
     return ev.evaluate_runs(c.table("eval_outputs"), c.table("eval_cases"))
 

@@ -20,34 +20,42 @@ def _counted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_rate(spark: SparkSession, data_dir: str, seconds: int = 60) -> DataFrame:
+    """Requests per second by endpoint and status per one-minute window of the log."""
     return mon.request_rate(_counted(spark, data_dir), seconds)
 
 
 def outcome_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommend and search outcomes per second per five-minute window."""
     return mon.outcome_rate(_counted(spark, data_dir), 300)
 
 
 def error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Handler errors per second and as a share of requests per five-minute window."""
     return mon.error_rate(_counted(spark, data_dir), 300)
 
 
 def bucket_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative service histograms per five-minute window."""
     return mon.bucket_histogram(_counted(spark, data_dir), 300)
 
 
 def bucket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard percentiles per five-minute window."""
     return mon.bucket_quantiles(_counted(spark, data_dir), 300)
 
 
 def in_flight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests in flight per instance at every minute of its span."""
     return mon.in_flight(_counted(spark, data_dir))
 
 
 def service_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Health-check totals per instance: requests served and mean latency in ms."""
     return mon.service_totals(_counted(spark, data_dir))
 
 
 def latest_gauges(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+    """Latest model-load gauge readings per instance at ``now``, with uptime."""
     return mon.latest_gauges(Catalogue(spark, data_dir).table("model_loads"), now)
 
 

@@ -19,34 +19,42 @@ HEAD_ROWS = 5000
 
 
 def rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating statistics of the processed catalogue."""
     return prof.rating_stats(Catalogue(spark, data_dir).processed)
 
 
 def vote_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vote-count statistics of the processed catalogue."""
     return prof.vote_stats(Catalogue(spark, data_dir).processed)
 
 
 def year_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start-year statistics of the processed catalogue."""
     return prof.year_stats(Catalogue(spark, data_dir).processed)
 
 
 def runtime_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runtime statistics of the processed catalogue."""
     return prof.runtime_stats(Catalogue(spark, data_dir).processed)
 
 
 def decade_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles per decade of the processed catalogue."""
     return prof.decade_distribution(Catalogue(spark, data_dir).processed)
 
 
 def genre_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles per genre label of the processed catalogue."""
     return prof.genre_distribution(Catalogue(spark, data_dir).processed)
 
 
 def genre_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vocabulary size, mean labels per title and the processed table's shape."""
     return prof.genre_summary(Catalogue(spark, data_dir).processed)
 
 
 def type_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles per title type of the processed catalogue."""
     return prof.type_distribution(Catalogue(spark, data_dir).processed)
 
 
@@ -55,6 +63,7 @@ def _empty_bins(spark: SparkSession, extra: str = "") -> DataFrame:
 
 
 def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fifty equal-width rating bins with the mean rating."""
     p = Catalogue(spark, data_dir).processed
     h = prof.histogram(p, "averageRating", 50)
     if h is None:
@@ -64,6 +73,7 @@ def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vote_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fifty equal-width bins of log10 vote counts."""
     p = Catalogue(spark, data_dir).processed
     values = p.select(F.log10(F.greatest(F.col("numVotes"), F.lit(1)).cast("double")).alias("v"))
     h = prof.histogram(values, "v", 50)
@@ -71,6 +81,7 @@ def vote_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def runtime_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sixty bins of runtimes up to 300 minutes with the median of all runtimes."""
     p = Catalogue(spark, data_dir).processed
     h = prof.histogram(p.where(F.col("runtimeMinutes") <= 300), "runtimeMinutes", 60)
     if h is None:
@@ -86,6 +97,7 @@ def sample_titles(c: Catalogue, n: int) -> DataFrame:
 
 
 def seeded_sample(spark: SparkSession, data_dir: str, n: int = SIMILARITY_SAMPLE) -> DataFrame:
+    """Repeatable hash-ordered sample of index titles with votes-versus-rating points."""
     c = Catalogue(spark, data_dir)
     return sample_titles(c, n).select(
         "tconst",
@@ -104,11 +116,13 @@ def pair_scores(c: Catalogue, n: int = SIMILARITY_SAMPLE) -> tuple[DataFrame, in
 
 
 def pairwise_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cosine of all ordered pairs of distinct titles in the 500-title sample."""
     pairs, _ = pair_scores(Catalogue(spark, data_dir))
     return pairs
 
 
 def similarity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distribution statistics of the sample's pairwise cosine similarity."""
     pairs, size = pair_scores(Catalogue(spark, data_dir))
     stats = prof.distribution_stats(pairs)
     if size < 2:
@@ -117,6 +131,7 @@ def similarity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similarity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eighty bins of the sample's pairwise similarity with its mean and median."""
     pairs, _ = pair_scores(Catalogue(spark, data_dir))
     h = prof.histogram(pairs, "score", 80)
     if h is None:
@@ -128,15 +143,18 @@ def similarity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-feature statistics over all index vectors."""
     c = Catalogue(spark, data_dir)
     return prof.feature_stats(c.index, c.fitted.feature_names)
 
 
 def matrix_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sanity figures of the whole feature matrix."""
     return prof.matrix_health(Catalogue(spark, data_dir).index)
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson r of each pair among the first four features (4 places)."""
     c = Catalogue(spark, data_dir)
     pairs = prof.correlations(c.index, c.fitted.feature_names, 4, upper_only=True)
     return pairs.select(
@@ -145,11 +163,13 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full Pearson matrix of the first eight features."""
     c = Catalogue(spark, data_dir)
     return prof.correlations(c.index, c.fitted.feature_names, 8, upper_only=False)
 
 
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, id uniqueness, missing genres and runtimes, rating and vote ranges of the merged catalogue."""
     m = Catalogue(spark, data_dir).merged
     base = m.agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -180,22 +200,27 @@ def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, spread and exact quartiles of the merged catalogue's numeric columns."""
     return prof.describe_numeric(Catalogue(spark, data_dir).merged, NUMERIC_COLUMNS)
 
 
 def top_rated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty highest-rated processed titles."""
     return prof.top_by(Catalogue(spark, data_dir).processed, "averageRating", 50, TOP_COLUMNS)
 
 
 def top_voted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty most-voted processed titles."""
     return prof.top_by(Catalogue(spark, data_dir).processed, "numVotes", 50, TOP_COLUMNS)
 
 
 def top_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty commonest trimmed genre labels of the merged catalogue."""
     return prof.top_labels(Catalogue(spark, data_dir).merged, 20)
 
 
 def dataset_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 5000 processed titles by id, as a training-data snapshot."""
     p = Catalogue(spark, data_dir).processed
     return p.orderBy("tconst").limit(HEAD_ROWS).select(*MERGED_COLUMNS)
 

@@ -20,27 +20,33 @@ SMOKE_MIN_TITLES = 1000
 
 
 def validate_basics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contract failures of the typed basics rows."""
     return q.validate_basics(Catalogue(spark, data_dir).basics)
 
 
 def validate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contract failures of the ratings rows."""
     return q.validate_ratings(Catalogue(spark, data_dir).ratings)
 
 
 def validate_merged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contract failures of the merged catalogue."""
     return q.validate_merged(Catalogue(spark, data_dir).merged)
 
 
 def validate_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contract failures of the processed catalogue."""
     return q.validate_filtered(Catalogue(spark, data_dir).processed)
 
 
 def features_failures(c: Catalogue) -> DataFrame:
+    """Contract failures of the processed catalogue with its scaled columns."""
     scaled = c.processed.join(scale_minmax(c.processed, c.fitted), on="tconst", how="inner")
     return q.validate_features(scaled, len(c.fitted.labels))
 
 
 def validate_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contract failures of the feature-engineered catalogue."""
     return features_failures(Catalogue(spark, data_dir))
 
 
@@ -109,6 +115,7 @@ def smoke_checks(c: Catalogue, index: DataFrame | None = None) -> DataFrame:
 
 
 def validate_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smoke test of the built index with its overall verdict."""
     return smoke_checks(Catalogue(spark, data_dir))
 
 
@@ -129,6 +136,7 @@ def request_rules(log: DataFrame) -> DataFrame:
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Service request rules and defaults applied to every logged recommend and search."""
     return request_rules(Catalogue(spark, data_dir).table("request_log"))
 
 

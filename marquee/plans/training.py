@@ -51,6 +51,7 @@ def _pairs(c: Catalogue) -> tuple[DataFrame, int]:
 
 
 def similarity_block(c: Catalogue) -> DataFrame:
+    """Similarity statistics of the 500-title sample as one row, with the sample size."""
     pairs, size = _pairs(c)
     stats = prof.distribution_stats(pairs)
     if size < 2:
@@ -252,4 +253,5 @@ def training_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Named scalar metrics of a training run as (metric, value) rows."""
     return metrics(Catalogue(spark, data_dir))

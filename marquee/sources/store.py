@@ -64,6 +64,7 @@ def write_manifest(spark: SparkSession, path: str, manifest: dict) -> None:
 
 
 def read_manifest(spark: SparkSession, path: str) -> dict:
+    """The manifest document written by ``write_manifest``."""
     return json.loads(spark.read.text(path).first()["value"])
 
 

@@ -37,6 +37,7 @@ def _start(stream: DataFrame, mode: str, output: str, checkpoint: str, available
 def run_request_rate(
     spark: SparkSession, data_dir: str, output: str, checkpoint: str, seconds: int = 60, available_now: bool = True
 ) -> StreamingQuery:
+    """Start the per-minute request-rate stream writing window updates to ``output``."""
     log = dumps.stream_table(spark, data_dir, "request_log")
     counted = (
         log.where(F.col("endpoint") != "/metrics")
@@ -60,6 +61,7 @@ def final_rates(spark: SparkSession, output: str) -> DataFrame:
 def run_service_totals(
     spark: SparkSession, data_dir: str, output: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
+    """Start the running health-total stream writing the full table every micro-batch."""
     log = dumps.stream_table(spark, data_dir, "request_log")
     counted = (
         log.where(F.col("endpoint") != "/metrics")
@@ -77,6 +79,7 @@ def latest_totals(spark: SparkSession, output: str) -> DataFrame:
 
 
 def request_rate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the rate stream over the whole log once and return each window's final value."""
     apply_sql_defaults(spark)
     run = fresh_location(spark, "request-rate-stream")
     run_request_rate(spark, data_dir, f"{run}/out", f"{run}/checkpoint").awaitTermination()
@@ -84,6 +87,7 @@ def request_rate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def service_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the totals stream over the whole log once and return the latest table."""
     apply_sql_defaults(spark)
     run = fresh_location(spark, "service-totals-stream")
     run_service_totals(spark, data_dir, f"{run}/out", f"{run}/checkpoint").awaitTermination()
