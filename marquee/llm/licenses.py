@@ -87,7 +87,7 @@ def align(template: list[str], words: list[str], start: int) -> tuple[int, int,
     """(matched words, first, end) of the best alignment near ``start`` in ``words``.
 
     Only places up to BAND words off the diagonal are compared.  Of equally
-    good alignments the shortest stretch of ``words`` counts.
+    good alignments the shortest stretch of ``words`` counts, then the nearest.
     """
     best = lambda cell: (cell[0], cell[1] - cell[2])
     width = 2 * BAND + 1
@@ -96,17 +96,18 @@ def align(template: list[str], words: list[str], start: int) -> tuple[int, int,
         new: list[tuple[int, int, int]] = []
         for shift in range(width):
             j = start + i + shift - BAND
-            options = [row[shift]]  # neither word is matched
+            options = []  # of equally good ones the first is taken
+            if 0 <= j < len(words) and words[j] == word:
+                count, first, _ = row[shift]
+                options.append((count + 1, first if count else j, j + 1))
+            options.append(row[shift])
             if shift + 1 < width:
                 options.append(row[shift + 1])
             if shift:
                 options.append(new[-1])
-            if 0 <= j < len(words) and words[j] == word:
-                count, first, _ = row[shift]
-                options.append((count + 1, first if count else j, j + 1))
             new.append(max(options, key=best))
         row = new
-    return max(row, key=best)
+    return max(sorted(enumerate(row), key=lambda x: abs(x[0] - BAND)), key=lambda x: best(x[1]))[1]
 
 
 @dataclass

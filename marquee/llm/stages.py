@@ -1,7 +1,9 @@
 """Stages of a corpus pipeline: each takes documents and returns those it keeps.
 
 A stage is called with (spark, docs, data_dir) and returns the columns of
-``docs``; only the last one returns token ids instead.
+``docs``; only the last one returns token ids instead.  Ids are taken to be
+unique.  A document without an id could not be followed from stage to stage, so
+the first stages leave it out; null and empty texts pass like clean ones.
 """
 
 from __future__ import annotations
@@ -16,29 +18,31 @@ from marquee.llm.jobs import held_out, table, tokenizer_file
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that are likelier toxic than not."""
     learned = toxicity.learn(docs, table(spark, data_dir, "labels"), ~held_out(F.col("doc_id")))
-    toxic = toxicity.toxicity(docs, learned).where(F.col("score") >= 0.5).select("doc_id")
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    scores = toxicity.toxicity(docs, learned)
+    clean = scores.where(F.col("score") < 0.5).select(F.col("doc_id").alias("clean_id")).distinct()
+    return docs.join(clean, docs["doc_id"] == clean["clean_id"], "left_semi")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
+    """Keep the document with the smallest id of each near-duplicate group, once."""
     groups = simhash.near_duplicates(docs, shingle_words=3, max_distance=2)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    kept = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("kept_id"))
+    return docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi").dropDuplicates(["doc_id"])
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages of 200 bytes or more that stand in the corpus more than once."""
-    texts = repeats.without_repeats(docs, whole_characters=True).select("doc_id", F.col("kept").cast("string").alias("kept_text"))
-    joined = docs.join(texts, "doc_id").withColumn("text", F.col("kept_text"))
-    return joined.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    left = repeats.without_repeats(docs, whole_characters=True)
+    left = left.select(F.col("doc_id").alias("cut_id"), F.col("kept").cast("string").alias("cut_text"))
+    own = {"text": left["cut_text"], "n_chars": F.char_length(left["cut_text"]).cast("long")}
+    return docs.join(left, docs["doc_id"] == left["cut_id"]).select(*[own.get(c, docs[c]).alias(c) for c in docs.columns])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or drop documents so that sources reach their target weights."""
-    mixed = mixing.mix(docs, mixing.rotating_weights(docs)).where("repetitions > 0").select("doc_id", "repetitions")
-    joined = docs.join(mixed, "doc_id")
-    return joined.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("repetitions")))).select(docs.columns)
+    """Repeat or leave out documents so that sources reach their target weights."""
+    mixed = mixing.mix(docs, mixing.rotating_weights(docs)).where(F.col("repetitions") > 0)
+    copies = mixed.select(F.col("doc_id").alias("mixed_id"), F.explode(F.sequence(F.lit(1), F.col("repetitions"))).alias("copy"))
+    return docs.join(copies, docs["doc_id"] == copies["mixed_id"]).select(*[docs[c] for c in docs.columns])
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
