@@ -1,19 +1,17 @@
 """Byte-level BPE as a finite-state transducer, built as far as the texts need it.
 
-A sequence of tokens is what the merges produce exactly when every two
-neighbours are what the merges produce from their joined bytes.  That makes
-encoding a walk over the bytes: the state holds each place where a token may
-still start, with the tokens up to it, and a token leaves as soon as all of
-them agree on it.  States and steps are worked out on first use and kept.
+A sequence of tokens is what the merges produce exactly when they would leave
+every two neighbours as they are.  So each place in a piece has one last token,
+found from the tokens that end there and the last token before each of them,
+and a token is sure once all places where another may still start agree on it.
 """
 
 from __future__ import annotations
 
 import base64
 import codecs
-from collections.abc import Iterable, Iterator
-from itertools import chain
-from os.path import commonprefix
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +25,7 @@ from marquee.llm.texts import map_texts
 # Splits a text into the pieces that are encoded one by one.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 START = -1  # stands for the token before the first one
-MAX_STATES = 200_000
+LOOKAHEAD = 4096  # bytes read before sure tokens leave
 MAX_PIECES = 400_000
 
 
@@ -37,68 +35,103 @@ def parse_ranks(data: bytes) -> dict[bytes, int]:
 
 
 class Transducer:
-    """Lazily determinised transducer from bytes to token ids."""
+    """Lazily determinised transducer from bytes to token ids.
+
+    A state stands for the longest end of what was read that may still grow
+    into a token; a new state or step is worked out when a text first needs it.
+    """
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.openings = {token[:n] for token in ranks for n in range(1, len(token))}
+        self.openings = {token[:n] for token in ranks for n in range(1, len(token) + 1)}
+        self.states: list[bytes] = [b""]
+        self.numbers = {b"": 0}
+        self.endings: list[tuple[tuple[int, int], ...]] = [()]  # tokens that end in a state, longest first
+        self.steps: dict[int, int] = {}
+        self.halves: dict[int, tuple[int, int] | None] = {}
         self.neighbours: dict[tuple[int, int], bool] = {}
-        self.forget()
-
-    def forget(self) -> None:
-        """Start with the first state only: no bytes read, nothing pending."""
-        first = (START, ((b"", ()),))
-        self.states, self.numbers = [first], {first: 0}
-        self.steps: dict[tuple[int, int], tuple[int, tuple[int, ...]]] = {}
-
-    def merge(self, piece: bytes) -> list[int]:
-        """Apply the merges one by one, lowest rank first; only used on token pairs."""
-        parts = [piece[i : i + 1] for i in range(len(piece))]
-        while len(parts) > 1:
-            joined = [self.ranks.get(a + b) for a, b in zip(parts, parts[1:])]
-            known = [r for r in joined if r is not None]
-            if not known:
-                break
-            i = joined.index(min(known))
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
-        return [self.ranks[p] for p in parts]
-
-    def may_follow(self, left: int, right: int) -> bool:
-        pair = (left, right)
-        if pair not in self.neighbours:
-            kept = [right] if left == START else [left, right]
-            self.neighbours[pair] = self.merge(b"".join(self.tokens[t] for t in kept)) == kept
-        return self.neighbours[pair]
-
-    def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        last, open_places = self.states[state]
-        places, ended = [], None
-        for begun, pending in open_places:
-            grown = begun + bytes((byte,))
-            rank = self.ranks.get(grown)
-            if ended is None and rank is not None and self.may_follow(pending[-1] if pending else last, rank):
-                ended = pending + (rank,)
-            if grown in self.openings:
-                places.append((grown, pending))
-        places.append((b"", ended))
-        sure = tuple(commonprefix([pending for _, pending in places]))
-        following = (sure[-1] if sure else last, tuple((begun, pending[len(sure) :]) for begun, pending in places))
-        number = self.numbers.setdefault(following, len(self.states))
+
+    def _parts(self, rank: int) -> tuple[int, int] | None:
+        """The two tokens that the last merge of a token joins; none for a byte."""
+        if rank not in self.halves:
+            parts = [bytes((b,)) for b in self.tokens[rank]]
+            while len(parts) > 2:
+                joined = [self.ranks.get(a + b, len(self.ranks)) for a, b in zip(parts, parts[1:])]
+                i = joined.index(min(joined))
+                parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            self.halves[rank] = (self.ranks[parts[0]], self.ranks[parts[1]]) if len(parts) == 2 else None
+        return self.halves[rank]
+
+    def _may_follow(self, left: int, right: int) -> bool:
+        """Whether the merges leave these two tokens next to each other.
+
+        Merges are taken back from the latest.  If the two pieces that then meet
+        could be merged before the merge just taken back, they would have been;
+        of merges with one rank the left one comes first.
+        """
+        limit = len(self.ranks)
+        while True:
+            joined = self.ranks.get(self.tokens[left] + self.tokens[right])
+            if joined is not None and joined < limit:
+                return False
+            first, second = self._parts(left), self._parts(right)
+            if second and (right >= left or not first):
+                limit, right = right + 1, second[0]
+            elif first:
+                limit, left = left, first[1]
+            else:
+                return True
+
+    def _step(self, state: int, byte: int) -> int:
+        grown = self.states[state] + bytes((byte,))
+        while grown not in self.openings:
+            grown = grown[1:]
+        number = self.numbers.setdefault(grown, len(self.states))
         if number == len(self.states):
-            self.states.append(following)
-        self.steps[state, byte] = number, sure
-        return number, sure
+            self.states.append(grown)
+            ends = (grown[i:] for i in range(len(grown)))
+            self.endings.append(tuple((self.ranks[e], len(e)) for e in ends if e in self.ranks))
+        self.steps[state << 8 | byte] = number
+        return number
+
+    def _emit(self, last: list[int], places: set[int]) -> tuple[list[int], int]:
+        """Tokens up to the last place that all tokens ending at ``places`` come through."""
+        while len(places) > 1:
+            furthest = max(places)
+            places.remove(furthest)
+            places.add(furthest - len(self.tokens[last[furthest]]))
+        (sure,) = places
+        place = sure
+        ids = []
+        while place:
+            ids.append(last[place])
+            place -= len(self.tokens[last[place]])
+        return ids[::-1], sure
 
     def encode(self, piece: bytes) -> list[int]:
         """Token ids of one piece of text."""
-        if len(self.states) > MAX_STATES:
-            self.forget()
-        state, ids, known = 0, [], self.steps.get
+        state, ids, last, known = 0, [], [START], self.neighbours
         for byte in piece:
-            state, sure = known((state, byte)) or self._step(state, byte)
-            ids += sure
-        return ids + list(self.states[state][1][-1][1])
+            state = self.steps.get(state << 8 | byte) or self._step(state, byte)
+            end = len(last)
+            for rank, size in self.endings[state]:
+                if size > end:
+                    continue
+                before = last[end - size]
+                if before == START:
+                    break
+                pair = (before, rank)
+                if pair not in known:
+                    known[pair] = self._may_follow(before, rank)
+                if known[pair]:
+                    break
+            last.append(rank)
+            if end == LOOKAHEAD:
+                sure, place = self._emit(last, set(range(end - len(self.states[state]), end + 1)))
+                ids += sure
+                last = last[place:]
+        return ids + self._emit(last, {len(last) - 1})[0]
 
 
 def decode_stream(parts: Iterable[bytes]) -> Iterator[str]:
@@ -108,6 +141,23 @@ def decode_stream(parts: Iterable[bytes]) -> Iterator[str]:
     yield machine.decode(b"", final=True)
 
 
+@lru_cache(maxsize=1)  # a worker keeps its pieces from task to task
+def piece_encoder(ranks: bytes, split: str) -> Callable[[bytes], np.ndarray]:
+    """Function from a text's bytes to its token ids."""
+    transducer, pieces, cut = Transducer(parse_ranks(ranks)), {}, regex.compile(split)
+
+    def encode(text: bytes) -> np.ndarray:
+        found = cut.findall(text.decode("utf-8", "replace"))
+        for piece in set(found).difference(pieces):
+            pieces[piece] = np.array(transducer.encode(piece.encode()), "<i4").tobytes()
+        ids = np.frombuffer(b"".join(map(pieces.__getitem__, found)), "<i4")
+        if len(pieces) > MAX_PIECES:
+            pieces.clear()
+        return ids
+
+    return encode
+
+
 def encode_texts(
     documents: DataFrame, ranks_path: str, id_column: str = "doc_id", text_column: str = "text", split: str = SPLIT
 ) -> DataFrame:
@@ -121,18 +171,8 @@ def encode_texts(
         ranks = documents.sparkSession.sparkContext.broadcast(file.read())
 
     def make():
-        transducer, pieces, cut = Transducer(parse_ranks(ranks.value)), {}, regex.compile(split)
-
-        def encode(text: bytes) -> tuple[np.ndarray]:
-            found = cut.findall(text.decode("utf-8", "replace"))
-            for piece in set(found).difference(pieces):
-                pieces[piece] = transducer.encode(piece.encode())
-            ids = np.fromiter(chain.from_iterable(map(pieces.__getitem__, found)), np.int32)
-            if len(pieces) > MAX_PIECES:
-                pieces.clear()
-            return (ids,)
-
-        return encode
+        encode = piece_encoder(ranks.value, split)
+        return lambda text: (encode(text),)
 
     return map_texts(documents, make, "ids array<int>", text_column, (id_column,))
 

@@ -64,8 +64,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as packed token files and summarise what they hold."""
     folder = fresh_location(spark, "token-files")
-    written = token_files.write_token_files(table(spark, data_dir, "documents"), folder, tokenizer_file("word_bpe_49k.json"))
-    files = spark.createDataFrame(written.collect(), written.schema)  # one row a file
+    files = token_files.write_token_files(table(spark, data_dir, "documents"), folder, tokenizer_file("word_bpe_49k.json"))
     return token_files.read_token_files(spark, folder, files).select("doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
 
 

@@ -12,7 +12,8 @@ from __future__ import annotations
 import json
 import os
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +22,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marquee.llm.texts import settle
+
 MAGIC = b"TOKS"
 HEADER = struct.Struct("<4sIQII")  # magic, ids per block, ids, documents, blocks
 BLOCK = struct.Struct("<IHBxH")  # smallest id, ids less one, width in bits, exceptions
 IDS_PER_BLOCK = 4096
 FITS = 95  # percentile of the values that the packed width must hold
 IDS_PER_FILE = 1 << 23
-MAX_WORDS = 400_000
+MAX_WORDS = 600_000
+MARKS = b".,;:!?"
+TEXTS_AT_ONCE = 256
 
 
 def pack_block(ids: np.ndarray) -> bytes:
@@ -77,27 +82,39 @@ def unpack_file(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return doc_ids, lengths, ids
 
 
-def word_encoder(tokenizer_json: str, end_id: int):
-    """Function from a text's bytes to its ids with the end id, as little-endian bytes.
+@lru_cache(maxsize=1)  # a worker keeps its words from task to task
+def word_encoder(tokenizer_json: str, end_id: int) -> Callable[[list[bytes]], list[bytes]]:
+    """Function from texts to their ids with the end id, as little-endian bytes.
 
-    For tokenizers that treat white space only as a separator: then each word
-    is encoded once and looked up after that.
+    For tokenizers that drop white space and split letters from punctuation:
+    then each word is encoded once and looked up after that.  Words of ASCII
+    letters go straight to the tokenizer's model, all others through all its steps.
     """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
     tokenizer, words = Tokenizer.from_str(tokenizer_json), {}
-    end = np.array([end_id], "<u4").tobytes()
-
-    def encode(text: bytes) -> bytes:
-        found = text.split()
-        new = list(set(found).difference(words))
+    model, end = tokenizer.model, end_id.to_bytes(4, "little")
+
+    def learn(new: set[bytes]) -> None:
+        marked = {w: w[:-1] for w in new if w[-1] in MARKS and w[:-1].isalpha()}
+        letters = list({*filter(bytes.isalpha, new), *marked.values()}.difference(words))
+        normal = tokenizer.normalizer.normalize_str(b" ".join(letters).decode()).split(" ")
+        for word, text in zip(letters, normal):
+            words[word] = b"".join(token.id.to_bytes(4, "little") for token in model.tokenize(text))
+        rest = list({*new, *(w[-1:] for w in marked)}.difference(words, marked))
+        coded = tokenizer.encode([w.decode("utf-8", "replace") for w in rest], is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(coded.ids, "<u4")
+        ends = np.searchsorted(np.array(coded.word_ids, np.int64), np.arange(len(rest) + 1))
+        words.update((w, ids[a:b].tobytes()) for w, a, b in zip(rest, ends, ends[1:]))
+        words.update((w, words[bare] + words[w[-1:]]) for w, bare in marked.items())
+
+    def encode(texts: list[bytes]) -> list[bytes]:
+        found = [text.split() for text in texts]
+        new = set().union(*found).difference(words)
         if new:
-            coded = tokenizer.encode([w.decode("utf-8", "replace") for w in new], is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(coded.ids, "<u4")
-            ends = np.searchsorted(np.array(coded.word_ids, np.int64), np.arange(len(new) + 1))
-            words.update((w, ids[a:b].tobytes()) for w, a, b in zip(new, ends, ends[1:]))
-        out = b"".join([*map(words.__getitem__, found), end])
+            learn(new)
+        out = [b"".join([*map(words.__getitem__, own), end]) for own in found]
         if len(words) > MAX_WORDS:
             words.clear()
         return out
@@ -114,8 +131,8 @@ def write_token_files(
     without an id cannot be found again and raise an error.  ``path`` is shared
     storage that every executor can write.  A task writes a file under a name of
     its own and renames it at the end, so a task that runs again leaves the same
-    files.  Returns (file, n_tokens) of every file, in order of its name; an
-    empty table has none.  Null texts count as empty, other columns are not read.
+    files.  Returns the written list (file, n_tokens) of all files; an empty
+    table has none.  Null texts count as empty, other columns are not read.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         tokenizer = documents.sparkSession.sparkContext.broadcast(file.read())
@@ -143,17 +160,19 @@ def write_token_files(
             return pa.RecordBatch.from_arrays([pa.array([name]), pa.array([size // 4])], schema=fields)
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids.append(doc_id)
-                parts.append(encode(text.as_py()))
-                size += len(parts[-1])
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                rows = batch.slice(start, TEXTS_AT_ONCE)
+                coded = encode(rows.column(1).to_pylist())
+                ids += rows.column(0).to_pylist()
+                parts += coded
+                size += sum(map(len, coded))
                 if size >= 4 * IDS_PER_FILE:
                     yield close()
                     ids, parts, size, files = [], [], 0, files + 1
         if ids:
             yield close()
 
-    return ordered.mapInArrow(run, "file string, n_tokens long")
+    return settle(ordered.mapInArrow(run, "file string, n_tokens long"), "token-file-list")
 
 
 def read_token_files(spark: SparkSession, path: str, files: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 TEXTS = [
     "", None, " ", "Hello, world! It's 2024\n\n  done  ", "ﬁne naïve café 東京 🙂 é", "a" * 3000, "\t\r\n\x1c x y z",
-    "don't DON'T ΟΔΥΣΣΕΥΣ", "<|endoftext|> x<|startoftext|>y", "0123456789" * 50, "́lone mark",
+    "don't DON'T ΟΔΥΣΣΕΥΣ", "<|endoftext|> x<|startoftext|>y", "0123456789" * 50, "́lone mark", "J̌ H̱, Word. word, WORD! x.y .,",
 ]
 
 
@@ -53,8 +53,9 @@ def test_stream_decoding_waits_for_whole_characters():
 
 def test_token_files_hold_what_the_library_gives(spark, docs, tmp_path, monkeypatch):
     monkeypatch.setattr(token_files, "IDS_PER_FILE", 500)
+    monkeypatch.setattr(token_files, "TEXTS_AT_ONCE", 2)
     path = str(tmp_path / "files")
-    written = spark.createDataFrame(token_files.write_token_files(docs.repartition(3), path, WORDS).collect())
+    written = token_files.write_token_files(docs.repartition(3), path, WORDS)
     rows = sorted(token_files.read_token_files(spark, path, written).collect())
     library, start = Tokenizer.from_file(WORDS), 0
     for i, (row, text) in enumerate(zip(rows, TEXTS, strict=True)):
