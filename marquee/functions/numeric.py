@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from marquee.functions.text import strip_ws
 
 
+DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
 def nan_to_null(col: Column | str) -> Column:
     """NaN is a missing value everywhere in the catalogue."""
     c = F.col(col) if isinstance(col, str) else col
@@ -22,7 +25,9 @@ def lenient_double(col: Column | str) -> Column:
     failing the job on bad rows.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return nan_to_null(strip_ws(c).try_cast("double"))
+    text = strip_ws(c)
+    # The cast alone would also take hexadecimal numbers and suffixes such as '10d'.
+    return F.when(text.rlike(DECIMAL), nan_to_null(text.try_cast("double")))
 
 
 def lenient_flag(col: Column | str) -> Column:

@@ -21,9 +21,6 @@ from marquee.sources import schemas
 # Numeric columns scaled into the vector, in vector order.
 SCALED_COLUMNS = ("averageRating", "numVotes", "runtimeMinutes", "startYear")
 
-# The vocabulary becomes the vector width; a runaway vocabulary means broken input.
-MAX_VOCABULARY = 10_000
-
 
 @dataclass(frozen=True)
 class FittedTransforms:
@@ -71,10 +68,8 @@ def scaler_ranges(processed: DataFrame) -> DataFrame:
 
 
 def collect_transforms(vocabulary: DataFrame, ranges: DataFrame) -> FittedTransforms:
-    """Bring the fitted state (bounded by construction) to the driver."""
-    labels = vocabulary.orderBy("pos").limit(MAX_VOCABULARY + 1).collect()
-    if len(labels) > MAX_VOCABULARY:
-        raise ValueError(f"genre vocabulary exceeds {MAX_VOCABULARY} labels")
+    """Bring the fitted state (one row per genre and column) to the driver."""
+    labels = vocabulary.orderBy("pos").collect()
     rng = {r["column"]: (r["median"], r["min"], r["max"]) for r in ranges.collect()}
     return FittedTransforms(tuple(r["genre"] for r in labels), rng)
 

@@ -30,6 +30,8 @@ from marquee.sources.shipping import ship_by_value
 
 ship_by_value(sys.modules[__name__])
 
+# Titles that bucket trees are fitted on, at most.
+TREE_SAMPLE = 100_000
 DEFAULT_BLOCK_ROWS = 4096
 MIN_BLOCK_ROWS = 256
 SEED_CHUNK_ROWS = 1024
@@ -255,35 +257,53 @@ def grouped_block_scores(
     )
 
 
-def _bucket_codes(planes: np.ndarray):
-    """Pandas UDF: per vector, its bucket in every hash table (table-offset codes)."""
-    tables, bits, width = planes.shape
-    flat = planes.reshape(tables * bits, width).T
-    weights = (1 << np.arange(bits)).astype(np.int64)
-    offsets = (np.arange(tables) * (1 << bits)).astype(np.int64)
-
-    @F.pandas_udf("array<long>")
-    def codes(features: pd.Series) -> pd.Series:
-        if features.empty:
-            return pd.Series([], dtype=object)
-        mat = _stack(features)
-        signs = (mat @ flat > 0).reshape(len(mat), tables, bits)
-        code = (signs * weights).sum(axis=2) + offsets
-        return pd.Series(list(code))
+def split_trees(sample: np.ndarray, tables: int, depth: int, seed: int = 42) -> list[tuple[np.ndarray, list[np.ndarray]]]:
+    """Per table, a direction for each level and the median that splits each node there.
 
+    Directions join two sampled vectors, so they follow the spread of the data,
+    and medians keep the two halves of every split equally large.
+    """
+    rng = np.random.default_rng(seed)
+    trees = []
+    for _ in range(tables):
+        ends = sample[rng.integers(0, len(sample), (2, depth))]
+        directions = (ends[0] - ends[1] + 1e-3 * rng.standard_normal(ends[0].shape)).T
+        node, medians = np.zeros(len(sample), np.int64), []
+        for level, values in enumerate((sample @ directions).T):
+            order = np.lexsort((values, node))
+            found, starts, sizes = np.unique(node[order], return_index=True, return_counts=True)
+            split = np.zeros(1 << level)
+            split[found] = values[order][starts + (sizes - 1) // 2]
+            medians.append(split)
+            node = 2 * node + (values > split[node])
+        trees.append((directions, medians))
+    return trees
+
+
+def tree_codes(mat: np.ndarray, trees: list[tuple[np.ndarray, list[np.ndarray]]]) -> np.ndarray:
+    """Bucket of each vector in every table, numbered apart between tables."""
+    codes = np.zeros((len(mat), len(trees)), np.int64)
+    for table, (directions, medians) in enumerate(trees):
+        node = np.zeros(len(mat), np.int64)
+        for values, split in zip((mat @ directions).T, medians):
+            node = 2 * node + (values > split[node])
+        codes[:, table] = node + (table << len(medians))
     return codes
 
 
-def hyperplane_buckets(index: DataFrame, width: int, tables: int, bits: int, seed: int = 42) -> DataFrame:
-    """Index rows repeated once per hash table with their bucket in that table.
+def tree_buckets(index: DataFrame, tables: int, depth: int) -> DataFrame:
+    """Index rows repeated once per table with their bucket in that table.
 
-    Each table has ``bits`` random hyperplanes; a row's bucket is the sign
-    pattern of its vector against them, so vectors at a small angle tend to
-    share a bucket (random-hyperplane locality-sensitive hashing for cosine).
-    The sign patterns of a whole Arrow batch come from one matrix product.
+    The trees are fitted on at most ``TREE_SAMPLE`` titles; every title is placed.
     """
-    planes = np.random.default_rng(seed).standard_normal((tables, bits, width))
-    return index.select("*", F.explode(_bucket_codes(planes)(F.col("features"))).alias("bucket"))
+    rows = index.orderBy(F.xxhash64("tconst"), "tconst").limit(TREE_SAMPLE).select("features").toPandas()
+    trees = split_trees(_stack(rows["features"]), tables, depth)
+
+    @F.pandas_udf("array<long>")
+    def codes(features: pd.Series) -> pd.Series:
+        return pd.Series(list(tree_codes(_stack(features), trees)) if len(features) else [], dtype=object)
+
+    return index.select("*", F.explode(codes(F.col("features"))).alias("bucket"))
 
 
 def approx_top_k_neighbours(
@@ -291,23 +311,18 @@ def approx_top_k_neighbours(
     k: int,
     tables: int = 16,
     bucket_rows: int = DEFAULT_BLOCK_ROWS,
-    exact_below: int = 50_000,
 ) -> DataFrame:
     """Approximate k nearest neighbours of every index title.
 
-    Candidates are titles sharing a bucket in any of ``tables`` hash tables;
-    every candidate's score is its true cosine, and each seed keeps its best k.
-    Buckets hold about ``bucket_rows`` titles, so the work grows with
-    n * bucket_rows * tables instead of n^2.  Catalogues below ``exact_below``
-    titles are cheaper to score exactly, so they use the exact engine.
+    Candidates are titles sharing a bucket in any of ``tables`` trees; every
+    candidate's score is its true cosine, and each seed keeps its best k.
+    Trees halve the catalogue until buckets hold about ``bucket_rows`` titles,
+    so the work grows with n * bucket_rows * tables instead of n^2.  An index
+    that fits one bucket needs no second table and gets exact answers.
     """
     n = index.count()
-    if n <= exact_below:
-        seeds = index.select(F.col("tconst").alias("seed_tconst"), "features", "norm")
-        return top_k_neighbours(seeds, index, k, n_seeds=n, n_index=n)
-    width = index.select(F.max(F.size("features"))).first()[0]
-    bits = max(1, min(20, int(round(math.log2(n / bucket_rows)))))
-    hashed = hyperplane_buckets(index, width, tables, bits)
+    depth = max(0, math.ceil(math.log2(max(n, 1) / bucket_rows)))
+    hashed = tree_buckets(index, tables if depth else 1, depth)
     seeds = hashed.select(F.col("tconst").alias("seed_tconst"), "features", "norm", "bucket")
     cands = grouped_block_scores(seeds, hashed, k, "bucket", bucket_rows)
     unique = cands.dropDuplicates(["seed_tconst", "tconst"])

@@ -76,6 +76,10 @@ def scan_basics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed ratings rows; a column of another type fails the read."""
+    found = dict(spark.read.parquet(table_path(data_dir, "title_ratings")).dtypes)
+    for field in schemas.RATINGS:
+        if found.get(field.name) != field.dataType.simpleString():
+            raise ValueError(f"title_ratings.{field.name} is {found.get(field.name, 'missing')}, not {field.dataType.simpleString()}")
     return coerce_ratings(read_table(spark, data_dir, "title_ratings"))
 
 
@@ -140,10 +144,11 @@ def scan_principals_tsv(spark: SparkSession, path: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a table of the folder as a stream of its files, with the declared schema.
 
-    New files dropped into the folder under the table's name are picked up as
-    they arrive; progress lives in the query's checkpoint.
+    The table is a file or a folder of files; new files in the folder are picked
+    up as they arrive, and progress lives in the query's checkpoint.
     """
-    reader = spark.readStream.schema(schemas.TABLE_SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schemas.TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir.rstrip("/"))
+    # As a pattern, the path may be one file as well as a folder.
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parque[t]")

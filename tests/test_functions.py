@@ -19,6 +19,12 @@ def test_lenient_numbers(spark):
     assert flags == [0, 1, 2, 0, 0, 1]
 
 
+def test_only_decimal_numbers_parse(spark):
+    texts = {"10d": None, "10f": None, "0x1p3": None, " 1e3 ": 1000.0, "-10": -10.0, "+.5": 0.5, "7.": 7.0, "NaN": None, "": None}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", lenient_double("t")).collect()
+    assert dict(map(tuple, rows)) == texts
+
+
 def test_keys_and_words(spark):
     df = spark.createDataFrame([("  The  Long\tHarbor \n",)], "t STRING")
     row = df.select(lookup_key("t").alias("k"), split_words(F.lower("t")).alias("w")).first()

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.operators.neighbours import approx_top_k_neighbours, block_scores, top_k_neighbours
+from marquee.operators.neighbours import approx_top_k_neighbours, block_scores, split_trees, top_k_neighbours, tree_codes
 from marquee.operators.recommend import answer_requests
 from marquee.operators.lookup import title_keys
 
@@ -88,10 +88,25 @@ def test_batch_answers_equal_neighbour_lists(spark):
 def test_approximate_neighbours_recall(spark):
     index, rows = _index(spark, n=200, width=8, seed=3)
     exact = _brute(rows, 5)
-    approx = approx_top_k_neighbours(index, 5, tables=16, bucket_rows=16, exact_below=0).collect()
+    approx = approx_top_k_neighbours(index, 5, tables=16, bucket_rows=16).collect()
     kth = {s: v[-1][1] for s, v in exact.items()}
     hits = sum(1 for r in approx if r["similarity_score"] >= kth[r["seed_tconst"]])
     assert hits >= 0.9 * sum(len(v) for v in exact.values())
     pairs = [(r["seed_tconst"], r["tconst"]) for r in approx]
     assert len(pairs) == len(set(pairs))
     assert all(a != b for a, b in pairs)
+
+
+def test_buckets_stay_small_as_the_catalogue_grows():
+    # Made-up catalogue vectors: four scaled numbers and up to three genre flags.
+    rng = np.random.default_rng(5)
+    pairs = []
+    for n, depth in ((20_000, 4), (80_000, 6)):
+        vectors = np.hstack([rng.beta(2, 5, (n, 4)), np.zeros((n, 26))])
+        for _ in range(3):
+            vectors[np.arange(n), 4 + rng.geometric(0.15, n) % 26] = 1.0
+        codes = tree_codes(vectors, split_trees(vectors[:10_000], 4, depth))
+        sizes = np.unique(codes, return_counts=True)[1]
+        assert sizes.max() < 3 * n / 2**depth
+        pairs.append((sizes.astype(float) ** 2).sum())
+    assert pairs[1] < 5 * pairs[0]  # four times the titles

@@ -6,6 +6,7 @@ import gzip
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -89,6 +90,43 @@ def test_metric_streams_equal_batch(spark, small):
     )
 
 
+def test_streams_over_a_log_that_arrives_in_parts(spark, small, tmp_path):
+    for name in os.listdir(small):
+        if name != "request_log.parquet":
+            os.symlink(f"{small}/{name}", tmp_path / name)
+    log = pq.read_table(f"{small}/request_log.parquet").sort_by("logged_at")
+    cut, folder = len(log) // 4, tmp_path / "request_log.parquet"
+    folder.mkdir()
+    c = Catalogue(spark, small)
+    location = fresh_location(spark, "test-parts")
+    store.save_index(spark, location, c.index, c.fitted)
+    places = {job: (f"{location}/{job}", f"{location}/{job}-progress") for job in ("answers", "rates", "totals")}
+    for part in range(4):
+        # The last rows of a part come again in the next one.
+        start = max(0, part * cut - 5)
+        pq.write_table(log.slice(start, cut + 5 if part < 3 else None), folder / f"part-{part}.parquet")
+        if part % 2:  # stopped after two parts and started again
+            serve.serve_recommend(spark, str(tmp_path), location, *places["answers"]).awaitTermination()
+            stream_metrics.run_request_rate(spark, str(tmp_path), *places["rates"]).awaitTermination()
+            stream_metrics.run_service_totals(spark, str(tmp_path), *places["totals"]).awaitTermination()
+    answers = serve.read_batches(spark, places["answers"][0], serve.ANSWER_COLUMNS)
+    assert_same_rows(_answers(answers), _answers(recommend.recommend_batch(spark, small)))
+    rates = stream_metrics.final_rates(spark, places["rates"][0])
+    assert_same_rows(_answers(rates), _answers(monitoring.request_rate(spark, small)))
+    totals = stream_metrics.latest_totals(spark, places["totals"][0])
+    assert_same_rows(_answers(totals), _answers(monitoring.service_totals(spark, small)))
+
+
+def test_ratings_of_another_type_are_refused(spark, tmp_path):
+    path = str(tmp_path / "title_ratings.parquet")
+    spark.createDataFrame([("tt1", 7, 10)], "tconst string, averageRating int, numVotes long").write.parquet(path)
+    with pytest.raises(ValueError, match="averageRating is int"):
+        dumps.scan_ratings(spark, str(tmp_path))
+    spark.createDataFrame([("tt1", 7.0)], "tconst string, averageRating double").write.mode("overwrite").parquet(path)
+    with pytest.raises(ValueError, match="numVotes is missing"):
+        dumps.scan_ratings(spark, str(tmp_path))
+
+
 def test_answer_consistency_counts_match_batch_answers(spark, small):
     got = {r["request_id"]: r for r in monitoring.answer_consistency(spark, small).collect()}
     answered = {}
