@@ -42,7 +42,8 @@ def pack_block(ids: np.ndarray) -> bytes:
     place = (len(rest) - 1) * FITS // 100
     width = int(np.partition(rest, place)[place]).bit_length()
     wide = np.flatnonzero(rest >> width) if width < 32 else np.empty(0, np.int64)
-    bits = np.unpackbits(rest.view(np.uint8).reshape(-1, 4), axis=1, bitorder="little")[:, :width]
+    size = 2 if width <= 16 else 4
+    bits = np.unpackbits(rest.astype(f"<u{size}").view(np.uint8).reshape(-1, size), axis=1, bitorder="little")[:, :width]
     head = BLOCK.pack(low, len(rest) - 1, width, len(wide))
     return head + np.packbits(bits, bitorder="little").tobytes() + wide.astype("<u2").tobytes() + rest[wide].tobytes()
 
@@ -51,9 +52,9 @@ def unpack_block(data: bytes, offset: int) -> np.ndarray:
     low, last, width, wide = BLOCK.unpack_from(data, offset)
     n, offset = last + 1, offset + BLOCK.size
     size = (n * width + 7) // 8
-    bits = np.zeros((n, 32), np.uint8)
+    bits = np.zeros((n, 16 if width <= 16 else 32), np.uint8)
     bits[:, :width] = np.unpackbits(np.frombuffer(data, np.uint8, size, offset), count=n * width, bitorder="little").reshape(n, width)
-    rest = np.packbits(bits, axis=1, bitorder="little").view("<u4").ravel()
+    rest = np.packbits(bits, axis=1, bitorder="little").view(f"<u{bits.shape[1] // 8}").ravel().astype("<u4")
     places = np.frombuffer(data, "<u2", wide, offset + size)
     rest[places] = np.frombuffer(data, "<u4", wide, offset + size + 2 * wide)
     return rest + np.uint32(low)
@@ -87,8 +88,8 @@ def word_encoder(tokenizer_json: str, end_id: int) -> Callable[[list[bytes]], li
     """Function from texts to their ids with the end id, as little-endian bytes.
 
     For tokenizers that drop white space and split letters from punctuation:
-    then each word is encoded once and looked up after that.  Words of ASCII
-    letters go straight to the tokenizer's model, all others through all its steps.
+    then each word is encoded once and looked up after that.  Words of letters
+    take the tokenizer's steps one by one, which is faster; others its whole way.
     """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
@@ -97,12 +98,15 @@ def word_encoder(tokenizer_json: str, end_id: int) -> Callable[[list[bytes]], li
     model, end = tokenizer.model, end_id.to_bytes(4, "little")
 
     def learn(new: set[bytes]) -> None:
-        marked = {w: w[:-1] for w in new if w[-1] in MARKS and w[:-1].isalpha()}
-        letters = list({*filter(bytes.isalpha, new), *marked.values()}.difference(words))
-        normal = tokenizer.normalizer.normalize_str(b" ".join(letters).decode()).split(" ")
-        for word, text in zip(letters, normal):
-            words[word] = b"".join(token.id.to_bytes(4, "little") for token in model.tokenize(text))
-        rest = list({*new, *(w[-1:] for w in marked)}.difference(words, marked))
+        marked = {w: w[:-1] for w in new if w[-1] in MARKS and w[:-1].decode("utf-8", "replace").isalpha()}
+        bare = {*new, *marked.values()}.difference(words, marked)
+        letters = [w for w in bare if w.decode("utf-8", "replace").isalpha()]
+        normal = tokenizer.normalizer.normalize_str(b" ".join(letters).decode())
+        pieces = tokenizer.pre_tokenizer.pre_tokenize_str(normal)
+        if len(pieces) == len(letters):  # else a letter has become something else
+            for word, (piece, _) in zip(letters, pieces):
+                words[word] = b"".join([token.id.to_bytes(4, "little") for token in model.tokenize(piece)])
+        rest = list({*bare, *(w[-1:] for w in marked)}.difference(words))
         coded = tokenizer.encode([w.decode("utf-8", "replace") for w in rest], is_pretokenized=True, add_special_tokens=False)
         ids = np.array(coded.ids, "<u4")
         ends = np.searchsorted(np.array(coded.word_ids, np.int64), np.arange(len(rest) + 1))
