@@ -25,7 +25,11 @@ TRAINING_MIN_VOTES = 500
 
 
 class Catalogue:
-    """Derived frames of the title tables in ``data_dir``."""
+    """Derived frames of the title tables in ``data_dir``.
+
+    ``dump`` is the ending of the basics and ratings tables' names, such as
+    ``"_next"`` for the following month's dump.
+    """
 
     def __init__(
         self,
@@ -34,23 +38,25 @@ class Catalogue:
         min_votes: int = TRAINING_MIN_VOTES,
         min_year: int = 1970,
         title_types=cat.DEFAULT_TITLE_TYPES,
+        dump: str = "",
     ) -> None:
         self.spark = apply_sql_defaults(spark)
         self.data_dir = data_dir
         self.min_votes = min_votes
         self.min_year = min_year
         self.title_types = tuple(title_types)
+        self.dump = dump
 
     def table(self, name: str) -> DataFrame:
         return dumps.read_table(self.spark, self.data_dir, name)
 
     @cached_property
     def basics(self) -> DataFrame:
-        return dumps.scan_basics(self.spark, self.data_dir)
+        return dumps.scan_basics(self.spark, self.data_dir, f"title_basics{self.dump}")
 
     @cached_property
     def ratings(self) -> DataFrame:
-        return dumps.scan_ratings(self.spark, self.data_dir)
+        return dumps.scan_ratings(self.spark, self.data_dir, f"title_ratings{self.dump}")
 
     @cached_property
     def principals(self) -> DataFrame:

@@ -69,18 +69,18 @@ def coerce_principals(raw: DataFrame) -> DataFrame:
     return raw.select(*[null_if_missing(c).alias(c) for c in raw.columns])
 
 
-def scan_basics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed basics rows of the folder's ``title_basics`` table."""
-    return coerce_basics(read_table(spark, data_dir, "title_basics"))
+def scan_basics(spark: SparkSession, data_dir: str, name: str = "title_basics") -> DataFrame:
+    """Typed basics rows of one of the folder's basics tables."""
+    return coerce_basics(read_table(spark, data_dir, name))
 
 
-def scan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_ratings(spark: SparkSession, data_dir: str, name: str = "title_ratings") -> DataFrame:
     """Typed ratings rows; a column of another type fails the read."""
-    found = dict(spark.read.parquet(table_path(data_dir, "title_ratings")).dtypes)
+    found = dict(spark.read.parquet(table_path(data_dir, name)).dtypes)
     for field in schemas.RATINGS:
         if found.get(field.name) != field.dataType.simpleString():
-            raise ValueError(f"title_ratings.{field.name} is {found.get(field.name, 'missing')}, not {field.dataType.simpleString()}")
-    return coerce_ratings(read_table(spark, data_dir, "title_ratings"))
+            raise ValueError(f"{name}.{field.name} is {found.get(field.name, 'missing')}, not {field.dataType.simpleString()}")
+    return coerce_ratings(read_table(spark, data_dir, name))
 
 
 def scan_principals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -145,6 +145,8 @@ METADATA = T.StructType(
 TABLE_SCHEMAS = {
     "title_basics": BASICS_TEXT,
     "title_ratings": RATINGS,
+    "title_basics_next": BASICS_TEXT,
+    "title_ratings_next": RATINGS,
     "title_principals": PRINCIPALS_TEXT,
     "request_log": REQUEST_LOG,
     "model_loads": MODEL_LOADS,
