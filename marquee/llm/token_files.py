@@ -88,24 +88,29 @@ def word_encoder(tokenizer_json: str, end_id: int) -> Callable[[list[bytes]], li
     """Function from texts to their ids with the end id, as little-endian bytes.
 
     For tokenizers that drop white space and split letters from punctuation:
-    then each word is encoded once and looked up after that.  Words of letters
-    take the tokenizer's steps one by one, which is faster; others its whole way.
+    then each word is encoded once and looked up after that.  New words of
+    letters are encoded as one text, which is faster, if the vocabulary marks
+    the tokens that end a word; all others are encoded word by word.
     """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
     tokenizer, words = Tokenizer.from_str(tokenizer_json), {}
-    model, end = tokenizer.model, end_id.to_bytes(4, "little")
+    end, suffix, vocabulary = end_id.to_bytes(4, "little"), tokenizer.model.end_of_word_suffix, tokenizer.get_vocab()
+    closing = np.zeros(max(vocabulary.values()) + 1, bool)
+    closing[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
 
     def learn(new: set[bytes]) -> None:
         marked = {w: w[:-1] for w in new if w[-1] in MARKS and w[:-1].decode("utf-8", "replace").isalpha()}
-        bare = {*new, *marked.values()}.difference(words, marked)
-        letters = [w for w in bare if w.decode("utf-8", "replace").isalpha()]
-        normal = tokenizer.normalizer.normalize_str(b" ".join(letters).decode())
-        pieces = tokenizer.pre_tokenizer.pre_tokenize_str(normal)
-        if len(pieces) == len(letters):  # else a letter has become something else
-            for word, (piece, _) in zip(letters, pieces):
-                words[word] = b"".join([token.id.to_bytes(4, "little") for token in model.tokenize(piece)])
+        bare = list({*new, *marked.values()}.difference(words, marked))
+        texts = b" ".join(bare).decode("utf-8", "replace").split(" ")
+        letters = [(word, text) for word, text in zip(bare, texts) if text.isalpha()]
+        (coded,) = tokenizer.encode_batch_fast([" ".join([text for _, text in letters])], add_special_tokens=False)
+        ids = np.array(coded.ids, "<u4")
+        ends = (4 * np.flatnonzero(closing[ids]) + 4).tolist()
+        if len(ends) == len(letters):  # else a letter has become something else
+            data = ids.tobytes()
+            words.update((word, data[a:b]) for (word, _), a, b in zip(letters, [0, *ends], ends))
         rest = list({*bare, *(w[-1:] for w in marked)}.difference(words))
         coded = tokenizer.encode([w.decode("utf-8", "replace") for w in rest], is_pretokenized=True, add_special_tokens=False)
         ids = np.array(coded.ids, "<u4")
