@@ -14,6 +14,7 @@ import os
 import struct
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ IDS_PER_BLOCK = 4096
 FITS = 95  # percentile of the values that the packed width must hold
 IDS_PER_FILE = 1 << 23
 MAX_WORDS = 600_000
-MARKS = b".,;:!?"
+MARKS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"  # ASCII punctuation, one piece where it ends a word
 TEXTS_AT_ONCE = 256
 
 
@@ -90,7 +91,10 @@ def word_encoder(tokenizer_json: str, end_id: int) -> Callable[[list[bytes]], li
     For tokenizers that drop white space and split letters from punctuation:
     then each word is encoded once and looked up after that.  New words of
     letters are encoded as one text, which is faster, if the vocabulary marks
-    the tokens that end a word; all others are encoded word by word.
+    the tokens that end a word; all others are encoded word by word.  Where the
+    tokenizer ignores case, words that differ only in ASCII capitals are one;
+    texts with special tokens or combining accents, some of which only join small
+    letters, keep their capitals.
     """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
@@ -99,27 +103,36 @@ def word_encoder(tokenizer_json: str, end_id: int) -> Callable[[list[bytes]], li
     end, suffix, vocabulary = end_id.to_bytes(4, "little"), tokenizer.model.end_of_word_suffix, tokenizer.get_vocab()
     closing = np.zeros(max(vocabulary.values()) + 1, bool)
     closing[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+    settings = json.loads(tokenizer_json)
+    normalizer = settings["normalizer"] or {"type": None}
+    ignores_case = "Lowercase" in [step["type"] for step in normalizer.get("normalizers", [normalizer])]
+    kept = [b"\xcc", *(token["content"].lower().encode() for token in settings["added_tokens"])]
+
+    def fold(text: bytes) -> bytes:
+        small = text.lower()
+        return text if any(part in small for part in kept) else small
 
     def learn(new: set[bytes]) -> None:
-        marked = {w: w[:-1] for w in new if w[-1] in MARKS and w[:-1].decode("utf-8", "replace").isalpha()}
+        ended = [w for w in new if w[-1] in MARKS]
+        stems = [w.rstrip(MARKS) for w in ended]
+        marked = dict(compress(zip(ended, stems), [stem.decode("utf-8", "replace").isalpha() for stem in stems]))
         bare = list({*new, *marked.values()}.difference(words, marked))
         texts = b" ".join(bare).decode("utf-8", "replace").split(" ")
-        letters = [(word, text) for word, text in zip(bare, texts) if text.isalpha()]
-        (coded,) = tokenizer.encode_batch_fast([" ".join([text for _, text in letters])], add_special_tokens=False)
+        of_letters = [text.isalpha() for text in texts]
+        (coded,) = tokenizer.encode_batch_fast([" ".join(compress(texts, of_letters))], add_special_tokens=False)
         ids = np.array(coded.ids, "<u4")
         ends = (4 * np.flatnonzero(closing[ids]) + 4).tolist()
-        if len(ends) == len(letters):  # else a letter has become something else
-            data = ids.tobytes()
-            words.update((word, data[a:b]) for (word, _), a, b in zip(letters, [0, *ends], ends))
-        rest = list({*bare, *(w[-1:] for w in marked)}.difference(words))
+        if len(ends) == sum(of_letters):  # else a letter has become something else
+            words.update(zip(compress(bare, of_letters), map(ids.tobytes().__getitem__, map(slice, [0, *ends], ends))))
+        rest = list({*bare, *(w[len(stem) :] for w, stem in marked.items())}.difference(words))
         coded = tokenizer.encode([w.decode("utf-8", "replace") for w in rest], is_pretokenized=True, add_special_tokens=False)
         ids = np.array(coded.ids, "<u4")
         ends = np.searchsorted(np.array(coded.word_ids, np.int64), np.arange(len(rest) + 1))
         words.update((w, ids[a:b].tobytes()) for w, a, b in zip(rest, ends, ends[1:]))
-        words.update((w, words[bare] + words[w[-1:]]) for w, bare in marked.items())
+        words.update((w, words[stem] + words[w[len(stem) :]]) for w, stem in marked.items())
 
     def encode(texts: list[bytes]) -> list[bytes]:
-        found = [text.split() for text in texts]
+        found = [text.split() for text in (map(fold, texts) if ignores_case else texts)]
         new = set().union(*found).difference(words)
         if new:
             learn(new)

@@ -17,7 +17,7 @@ RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 TEXTS = [
     "", None, " ", "Hello, world! It's 2024\n\n  done  ", "ﬁne naïve café 東京 🙂 é", "a" * 3000, "\t\r\n\x1c x y z",
-    "don't DON'T ΟΔΥΣΣΕΥΣ", "<|endoftext|> x<|startoftext|>y", "0123456789" * 50, "́lone mark", "J̌ H̱, Word. word, WORD! x.y .,", "İstanbul éÉ, straße. ªº",
+    "don't DON'T ΟΔΥΣΣΕΥΣ", "<|endoftext|> x<|startoftext|>y", "0123456789" * 50, "́lone mark", "J̌ H̱, Word. word, WORD! x.y .,", "İstanbul éÉ, straße. ªº", "<|ENDOFTEXT|> END<|endoftext|>", "Dog### \"Ly.&&& rock' 'S dog'S Dog's'! X^_^ é--",
 ]
 
 
