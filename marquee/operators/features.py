@@ -74,11 +74,6 @@ def collect_transforms(vocabulary: DataFrame, ranges: DataFrame) -> FittedTransf
     return FittedTransforms(tuple(r["genre"] for r in labels), rng)
 
 
-def fit_transforms(processed: DataFrame) -> FittedTransforms:
-    """Fit the vocabulary and scaler ranges of a processed catalogue."""
-    return collect_transforms(genre_vocabulary(processed), scaler_ranges(processed))
-
-
 def transforms_frames(spark: SparkSession, fitted: FittedTransforms) -> tuple[DataFrame, DataFrame]:
     """The fitted state as (vocabulary, scaler ranges) DataFrames for saving."""
     vocab = spark.createDataFrame(
@@ -186,10 +181,3 @@ def text_feature(processed: DataFrame) -> DataFrame:
         rating,
     )
     return processed.select("tconst", text.alias("text_feature"))
-
-
-def feature_names_frame(spark: SparkSession, fitted: FittedTransforms) -> DataFrame:
-    """(pos, feature) rows naming each vector position."""
-    return spark.createDataFrame(
-        list(enumerate(fitted.feature_names)), schema="pos INT, feature STRING"
-    )

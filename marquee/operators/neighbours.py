@@ -32,9 +32,11 @@ ship_by_value(sys.modules[__name__])
 
 # Titles that bucket trees are fitted on, at most.
 TREE_SAMPLE = 100_000
-DEFAULT_BLOCK_ROWS = 4096
+# Every row is copied once per block of the other side, so blocks are large.
+DEFAULT_BLOCK_ROWS = 65_536
 MIN_BLOCK_ROWS = 256
-SEED_CHUNK_ROWS = 1024
+BUCKET_ROWS = 4096
+SCORES_AT_ONCE = 1 << 22
 
 _BLOCK_SCHEMA = "seed_tconst string, tconst string, title string, score double, rscore double"
 
@@ -72,7 +74,7 @@ def _top_rows(ranked: np.ndarray, valid: np.ndarray, k: int | None) -> np.ndarra
     return (above | (tied & (np.cumsum(tied, axis=1) <= room[:, None]))) & valid
 
 
-def _score_pair_factory(k: int | None, exclude_self: bool, chunk_rows: int = SEED_CHUNK_ROWS):
+def _score_pair_factory(k: int | None, exclude_self: bool):
     def score_pair(seeds: pd.DataFrame, cands: pd.DataFrame) -> pd.DataFrame:
         if seeds.empty or cands.empty:
             return _EMPTY_BLOCK.copy()
@@ -83,8 +85,9 @@ def _score_pair_factory(k: int | None, exclude_self: bool, chunk_rows: int = SEE
         c_titles = cands["title"].to_numpy()
         pos = pd.Series(np.arange(len(cands)), index=c_ids) if exclude_self else None
         out = []
-        # Seeds are scored a chunk at a time, so memory stays at
-        # chunk_rows x block size whatever the block size is.
+        # Seeds are scored a chunk at a time, so memory stays the same
+        # whatever the block size is.
+        chunk_rows = max(1, SCORES_AT_ONCE // len(cands))
         for start in range(0, len(seeds), chunk_rows):
             part = seeds.iloc[start : start + chunk_rows]
             s_mat = _stack(part["features"])
@@ -145,9 +148,9 @@ def block_scores(
     # Small inputs: split further (down to MIN_BLOCK_ROWS) so every core works.
     target = spark.sparkContext.defaultParallelism
     if s_blocks * c_blocks < target:
+        # Both sides split alike: the fewest copies for that many block pairs.
+        s_blocks = max(s_blocks, min(math.ceil(math.sqrt(target)), _block_count(n_seeds, MIN_BLOCK_ROWS)))
         c_blocks = max(c_blocks, min(math.ceil(target / s_blocks), _block_count(n_index, MIN_BLOCK_ROWS)))
-    if s_blocks * c_blocks < target:
-        s_blocks = max(s_blocks, min(math.ceil(target / c_blocks), _block_count(n_seeds, MIN_BLOCK_ROWS)))
 
     # Fresh aliases keep the two sides distinct when seeds come from the index.
     left = seeds.select(
@@ -310,7 +313,7 @@ def approx_top_k_neighbours(
     index: DataFrame,
     k: int,
     tables: int = 16,
-    bucket_rows: int = DEFAULT_BLOCK_ROWS,
+    bucket_rows: int = BUCKET_ROWS,
 ) -> DataFrame:
     """Approximate k nearest neighbours of every index title.
 

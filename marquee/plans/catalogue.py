@@ -61,13 +61,21 @@ def ingest(
     Returns (written table, failures).
     """
     for required in ("title_basics", "title_ratings"):
-        if not dumps.table_exists(spark, data_dir, required):
+        if not dumps.path_exists(spark, dumps.table_path(data_dir, required)):
             raise FileNotFoundError(dumps.table_path(data_dir, required))
     c = Catalogue(spark, data_dir)
-    cast = cat.top_cast(c.principals) if dumps.table_exists(spark, data_dir, "title_principals") else None
-    merged = cat.attach_top_cast(c.merged, cast)
+    has_cast = dumps.path_exists(spark, dumps.table_path(data_dir, "title_principals"))
+    return write_merged(c.merged, c.principals if has_cast else None, output, strict)
+
+
+def write_merged(
+    catalogue: DataFrame, principals: DataFrame | None, output: str, strict: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Write a merged catalogue with top cast to ``output``, as ``ingest`` describes."""
+    spark = catalogue.sparkSession
+    merged = cat.attach_top_cast(catalogue, None if principals is None else cat.top_cast(principals))
     if strict:
-        failures = quality.validate_merged(c.merged)
+        failures = quality.validate_merged(catalogue)
         n_fail = failures.count()
         if n_fail:
             log.warning("merged catalogue: %d contract failures", n_fail)

@@ -28,7 +28,8 @@ class Catalogue:
     """Derived frames of the title tables in ``data_dir``.
 
     ``dump`` is the ending of the basics and ratings tables' names, such as
-    ``"_next"`` for the following month's dump.
+    ``"_next"`` for the following month's dump.  ``merged`` is the merged
+    catalogue, where it is written already; the dumps are not read then.
     """
 
     def __init__(
@@ -39,6 +40,7 @@ class Catalogue:
         min_year: int = 1970,
         title_types=cat.DEFAULT_TITLE_TYPES,
         dump: str = "",
+        merged: DataFrame | None = None,
     ) -> None:
         self.spark = apply_sql_defaults(spark)
         self.data_dir = data_dir
@@ -46,6 +48,8 @@ class Catalogue:
         self.min_year = min_year
         self.title_types = tuple(title_types)
         self.dump = dump
+        if merged is not None:
+            self.merged = merged.select(*cat.MERGED_COLUMNS)
 
     def table(self, name: str) -> DataFrame:
         return dumps.read_table(self.spark, self.data_dir, name)
@@ -110,11 +114,6 @@ class Catalogue:
             "numVotes",
         )
 
-    @cached_property
-    def with_features(self) -> DataFrame:
-        """Processed rows with their four scaled columns."""
-        return self.processed.join(feat.scale_minmax(self.processed, self.fitted), on="tconst", how="inner")
-
     def recommend_requests(self) -> DataFrame:
         """Logged recommend requests, one row per request id."""
         log = self.table("request_log")

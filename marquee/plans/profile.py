@@ -10,6 +10,7 @@ from marquee.operators.catalogue import MERGED_COLUMNS
 from marquee.operators.neighbours import block_scores
 from marquee.plans.catalogue import CATALOGUE_CTES
 from marquee.plans.context import Catalogue
+from marquee.session import work_root
 
 NUMERIC_COLUMNS = ("averageRating", "numVotes", "runtimeMinutes", "startYear")
 TOP_COLUMNS = ("tconst", "primaryTitle", "titleType", "startYear", "averageRating", "numVotes", "genres")
@@ -62,34 +63,46 @@ def _empty_bins(spark: SparkSession, extra: str = "") -> DataFrame:
     return spark.createDataFrame([], "bin INT, lower DOUBLE, upper DOUBLE, count BIGINT" + extra)
 
 
-def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_bins(processed: DataFrame) -> DataFrame:
     """Fifty equal-width rating bins with the mean rating."""
-    p = Catalogue(spark, data_dir).processed
-    h = prof.histogram(p, "averageRating", 50)
+    h = prof.histogram(processed, "averageRating", 50)
     if h is None:
-        return _empty_bins(spark, ", mean DOUBLE")
-    mean = p.agg(F.avg("averageRating")).first()[0]
+        return _empty_bins(processed.sparkSession, ", mean DOUBLE")
+    mean = processed.agg(F.avg("averageRating")).first()[0]
     return h.withColumn("mean", F.lit(mean).cast("double"))
 
 
-def vote_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def vote_bins(processed: DataFrame) -> DataFrame:
     """Fifty equal-width bins of log10 vote counts."""
-    p = Catalogue(spark, data_dir).processed
-    values = p.select(F.log10(F.greatest(F.col("numVotes"), F.lit(1)).cast("double")).alias("v"))
+    values = processed.select(F.log10(F.greatest(F.col("numVotes"), F.lit(1)).cast("double")).alias("v"))
     h = prof.histogram(values, "v", 50)
-    return _empty_bins(spark) if h is None else h
+    return _empty_bins(processed.sparkSession) if h is None else h
 
 
-def runtime_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def runtime_bins(processed: DataFrame) -> DataFrame:
     """Sixty bins of runtimes up to 300 minutes with the median of all runtimes."""
-    p = Catalogue(spark, data_dir).processed
-    h = prof.histogram(p.where(F.col("runtimeMinutes") <= 300), "runtimeMinutes", 60)
+    h = prof.histogram(processed.where(F.col("runtimeMinutes") <= 300), "runtimeMinutes", 60)
     if h is None:
-        return _empty_bins(spark, ", median DOUBLE")
-    median = p.agg(F.median("runtimeMinutes")).first()[0]
+        return _empty_bins(processed.sparkSession, ", median DOUBLE")
+    median = processed.agg(F.median("runtimeMinutes")).first()[0]
     return h.withColumn("median", F.lit(median).cast("double"))
 
 
+def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating bins of the processed catalogue."""
+    return rating_bins(Catalogue(spark, data_dir).processed)
+
+
+def vote_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vote-count bins of the processed catalogue."""
+    return vote_bins(Catalogue(spark, data_dir).processed)
+
+
+def runtime_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runtime bins of the processed catalogue."""
+    return runtime_bins(Catalogue(spark, data_dir).processed)
+
+
 def sample_titles(c: Catalogue, n: int) -> DataFrame:
     """Repeatable hash-ordered sample of index titles joined to their catalogue rows."""
     rows = c.index.join(c.processed.select("tconst", "numVotes", "averageRating"), on="tconst", how="inner")
@@ -121,27 +134,37 @@ def pairwise_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs
 
 
-def similarity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distribution statistics of the sample's pairwise cosine similarity."""
-    pairs, size = pair_scores(Catalogue(spark, data_dir))
+def pair_stats(pairs: DataFrame, sample_size: int) -> DataFrame:
+    """Distribution statistics of pair scores as one row, null for fewer than two titles."""
     stats = prof.distribution_stats(pairs)
-    if size < 2:
+    if sample_size < 2:
         stats = stats.select(*[F.lit(None).cast("double").alias(c) for c in stats.columns])
-    return stats.withColumn("sample_size", F.lit(size).cast("bigint"))
+    return stats.withColumn("sample_size", F.lit(sample_size).cast("bigint"))
 
 
-def similarity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Eighty bins of the sample's pairwise similarity with its mean and median."""
-    pairs, _ = pair_scores(Catalogue(spark, data_dir))
+def pair_bins(pairs: DataFrame) -> DataFrame:
+    """Eighty bins of pair scores with their mean and median."""
     h = prof.histogram(pairs, "score", 80)
     if h is None:
-        return _empty_bins(spark, ", mean DOUBLE, median DOUBLE")
+        return _empty_bins(pairs.sparkSession, ", mean DOUBLE, median DOUBLE")
     m = pairs.agg(F.avg("score").alias("mean"), F.median("score").alias("median")).first()
     return h.withColumn("mean", F.lit(m["mean"]).cast("double")).withColumn(
         "median", F.lit(m["median"]).cast("double")
     )
 
 
+def similarity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distribution statistics of the sample's pairwise cosine similarity."""
+    return pair_stats(*pair_scores(Catalogue(spark, data_dir)))
+
+
+def similarity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bins of the sample's pairwise similarity, which is scored once for all three passes."""
+    pairs, _ = pair_scores(Catalogue(spark, data_dir))
+    work_root(spark)
+    return pair_bins(pairs.checkpoint())
+
+
 def feature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-feature statistics over all index vectors."""
     c = Catalogue(spark, data_dir)
@@ -155,7 +178,11 @@ def matrix_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson r of each pair among the first four features (4 places)."""
-    c = Catalogue(spark, data_dir)
+    return named_correlations(Catalogue(spark, data_dir))
+
+
+def named_correlations(c: Catalogue) -> DataFrame:
+    """(name, r) of each pair among a catalogue's first four features."""
     pairs = prof.correlations(c.index, c.fitted.feature_names, 4, upper_only=True)
     return pairs.select(
         F.concat("feature_a", F.lit("_vs_"), "feature_b").alias("name"), F.round("r", 4).alias("r")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
@@ -21,12 +22,14 @@ from pyspark.sql import functions as F
 from marquee.operators import profile as prof
 from marquee.operators import quality as q
 from marquee.operators import recommend as rec
-from marquee.operators.neighbours import block_scores
-from marquee.plans.context import Catalogue
-from marquee.plans.profile import NUMERIC_COLUMNS, SCATTER_SAMPLE, SIMILARITY_SAMPLE, TOP_COLUMNS, sample_titles
+from marquee.operators.catalogue import DEFAULT_TITLE_TYPES, merge_ratings
+from marquee.plans import profile
+from marquee.plans.catalogue import write_merged
+from marquee.plans.context import TRAINING_MIN_VOTES, Catalogue
+from marquee.plans.profile import NUMERIC_COLUMNS, SCATTER_SAMPLE, TOP_COLUMNS, sample_titles
 from marquee.plans.quality import features_failures, smoke_checks
-from marquee.session import fresh_location
-from marquee.sources import store
+from marquee.session import fresh_location, work_root
+from marquee.sources import dumps, store
 
 log = logging.getLogger(__name__)
 
@@ -42,23 +45,6 @@ class TrainingRun:
     manifest: dict
 
 
-def _pairs(c: Catalogue) -> tuple[DataFrame, int]:
-    sample = sample_titles(c, SIMILARITY_SAMPLE).select("tconst", "title", "features", "norm")
-    size = sample.count()
-    seeds = sample.select(F.col("tconst").alias("seed_tconst"), "features", "norm")
-    pairs = block_scores(seeds, sample, k=None, exclude_self=True, n_seeds=size, n_index=size)
-    return pairs.select(F.col("seed_tconst").alias("tconst_a"), F.col("tconst").alias("tconst_b"), "score"), size
-
-
-def similarity_block(c: Catalogue) -> DataFrame:
-    """Similarity statistics of the 500-title sample as one row, with the sample size."""
-    pairs, size = _pairs(c)
-    stats = prof.distribution_stats(pairs)
-    if size < 2:
-        stats = stats.select(*[F.lit(None).cast("double").alias(x) for x in stats.columns])
-    return stats.withColumn("sample_size", F.lit(size).cast("bigint"))
-
-
 def metrics(c: Catalogue, checks: DataFrame | None = None, similarity: DataFrame | None = None) -> DataFrame:
     """Named scalar metrics of a training run as (metric, value) rows.
 
@@ -102,7 +88,7 @@ def metrics(c: Catalogue, checks: DataFrame | None = None, similarity: DataFrame
     values["year_mean"] = _round(base["year_mean"], 1)
     values["runtime_mean"] = _round(base["runtime_mean"], 1)
     values["runtime_median"] = _round(base["runtime_median"], 1)
-    sim = (similarity if similarity is not None else similarity_block(c)).first().asDict()
+    sim = (similarity if similarity is not None else profile.pair_stats(*profile.pair_scores(c))).first().asDict()
     for key, value in sim.items():
         values[f"similarity.{key}"] = value
     rows = [
@@ -121,12 +107,13 @@ def _trunc(v):
     return None if v is None else float(math.trunc(v))
 
 
-def report_tables(c: Catalogue, similarity: DataFrame) -> dict:
+def report_tables(c: Catalogue, pairs: DataFrame, similarity: DataFrame) -> dict:
     """Builders of every report table and statistic block of a run.
 
     Each value is a zero-argument function, so tables whose construction needs
     a small action of its own (histogram ranges, sample answers) can be built
-    concurrently with the others.
+    concurrently with the others.  ``pairs`` are the scores of sampled titles,
+    ``similarity`` their statistics.
     """
     p, idx, names = c.processed, c.index, c.fitted.feature_names
 
@@ -144,10 +131,6 @@ def report_tables(c: Catalogue, similarity: DataFrame) -> dict:
             F.col("averageRating").alias("rating"),
         )
 
-    def log_votes():
-        values = p.select(F.log10(F.greatest(F.col("numVotes"), F.lit(1)).cast("double")).alias("v"))
-        return prof.histogram(values, "v", 50)
-
     return {
         "top_rated": lambda: prof.top_by(p, "averageRating", 50, TOP_COLUMNS),
         "top_voted": lambda: prof.top_by(p, "numVotes", 50, TOP_COLUMNS),
@@ -165,20 +148,25 @@ def report_tables(c: Catalogue, similarity: DataFrame) -> dict:
         "feature_stats": lambda: prof.feature_stats(idx, names),
         "matrix_health": lambda: prof.matrix_health(idx),
         "correlation_matrix": lambda: prof.correlations(idx, names, 8, upper_only=False),
+        "feature_correlations": lambda: profile.named_correlations(c),
         "similarity_stats": lambda: similarity,
+        "similarity_histogram": lambda: profile.pair_bins(pairs),
         "describe_numeric": lambda: prof.describe_numeric(c.merged, NUMERIC_COLUMNS),
-        "rating_histogram": lambda: prof.histogram(p, "averageRating", 50),
-        "runtime_histogram": lambda: prof.histogram(p.where(F.col("runtimeMinutes") <= 300), "runtimeMinutes", 60),
-        "vote_histogram": log_votes,
+        "rating_histogram": lambda: profile.rating_bins(p),
+        "runtime_histogram": lambda: profile.runtime_bins(p),
+        "vote_histogram": lambda: profile.vote_bins(p),
     }
 
 
 def write_reports(c: Catalogue, location: str, checks: DataFrame, config: dict) -> dict:
     """Write report tables and the run manifest under ``location``."""
-    block = similarity_block(c)
+    pairs, size = profile.pair_scores(c)
+    work_root(c.spark)
+    pairs = pairs.checkpoint()
+    block = profile.pair_stats(pairs, size)
     # One row: keep it as a literal table so both reports reuse it.
     similarity = c.spark.createDataFrame([block.first()], block.schema)
-    tables = report_tables(c, similarity)
+    tables = report_tables(c, pairs, similarity)
     tables["run_metrics"] = lambda: metrics(c, checks, similarity)
     tables["validation_checks"] = checks
     paths = store.write_report_tables(tables, f"{location}/reports")
@@ -202,9 +190,18 @@ def train(
     min_year: int = 1970,
     strict: bool = False,
     reports: bool = True,
+    title_types: Sequence[str] = DEFAULT_TITLE_TYPES,
+    merged: DataFrame | None = None,
 ) -> TrainingRun:
-    """Run the whole training job, writing everything under ``location``."""
-    c = Catalogue(spark, data_dir, min_votes=min_votes, min_year=min_year)
+    """Run the whole training job, writing everything under ``location``.
+
+    ``merged`` is the table that ingest wrote; without it the dumps in
+    ``data_dir`` are joined and written once, and every step reads that table.
+    """
+    if merged is None:
+        Catalogue(spark, data_dir).merged.write.mode("overwrite").parquet(f"{location}/catalogue")
+        merged = spark.read.parquet(f"{location}/catalogue")
+    c = Catalogue(spark, data_dir, min_votes=min_votes, min_year=min_year, title_types=title_types, merged=merged)
     config = {"min_votes": min_votes, "min_year": min_year, "title_types": list(c.title_types), "strict": strict}
     # Independent jobs are submitted from a few threads so their small stages
     # share the cluster instead of queueing one behind another.
@@ -236,6 +233,31 @@ def train(
     return TrainingRun(saved.index, checks, passed, location, manifest)
 
 
+def train_from_dumps(
+    spark: SparkSession,
+    basics: str,
+    ratings: str,
+    principals: str | None,
+    data_dir: str,
+    location: str,
+    title_types: Sequence[str] = (*DEFAULT_TITLE_TYPES, "tvSpecial"),
+    min_votes: int = TRAINING_MIN_VOTES,
+    min_year: int = 1970,
+    strict: bool = False,
+) -> TrainingRun:
+    """Ingest tab-separated dumps, plain or ``.gz``, and train from the written catalogue.
+
+    The dumps are paths of files; a missing principals file leaves ``topCast``
+    null, a missing basics or ratings file is an error.  ``data_dir`` holds the
+    probe titles of the smoke test.
+    """
+    merged = merge_ratings(dumps.scan_basics_tsv(spark, basics), dumps.scan_ratings_tsv(spark, ratings))
+    has_cast = principals is not None and dumps.path_exists(spark, principals)
+    cast = dumps.scan_principals_tsv(spark, principals) if has_cast else None
+    written, _ = write_merged(merged, cast, f"{location}/catalogue", strict)
+    return train(spark, data_dir, location, min_votes, min_year, strict, title_types=title_types, merged=written)
+
+
 def train_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train into a fresh folder of the work root; returns the written index."""
     run = train(spark, data_dir, fresh_location(spark, "training"))

@@ -27,9 +27,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
-def table_exists(spark: SparkSession, data_dir: str, name: str) -> bool:
-    """Whether the folder holds the table; used for optional inputs."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``; used for optional inputs."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     return bool(fs.exists(jvm_path))
 
