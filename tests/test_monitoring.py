@@ -58,3 +58,17 @@ def test_cumulative_buckets(spark):
     )
     got = sorted((r["le"], r["count"]) for r in mon.cumulative_buckets(obs, {"m": (1.0, 2.0, 5.0)}).collect())
     assert got == [(1.0, 2), (2.0, 2), (5.0, 3), (float("inf"), 4)]
+
+
+def test_which_requests_each_histogram_counts(spark):
+    # Made-up request-log rows for the test.
+    log = spark.createDataFrame(
+        [(T0, "/recommend", 200, 0.1, 0.05, None, None), (T0, "/recommend", 404, 0.2, 0.07, 5, None),
+         (T0, "/recommend", 422, 0.3, 0.01, 99, None), (T0, "/search", 200, 0.4, None, None, 7),
+         (T0, "/search", 500, 0.5, None, None, 3), (T0, "/health", 200, None, None, None, None)],
+        "ts TIMESTAMP, endpoint STRING, status_code INT, latency_s DOUBLE, compute_s DOUBLE, top_k INT, n_results INT",
+    )
+    assert sorted((r["metric"], r["v"]) for r in mon.observations(log).collect()) == [
+        ("recommend_latency", 0.05), *(("request_latency", v) for v in (0.1, 0.2, 0.3, 0.4, 0.5)),
+        ("search_results", 7.0), ("top_k", 5.0), ("top_k", 10.0),
+    ]

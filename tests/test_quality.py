@@ -64,3 +64,21 @@ def test_feature_contract_size_rules(spark):
         ("genre_*", "has_genres", "0"),
         ("*", "min_rows", "1"),
     }
+
+
+def test_filtered_faults(spark):
+    schema = "tconst STRING, titleType STRING, primaryTitle STRING, isAdult INT, startYear DOUBLE, "
+    schema += "runtimeMinutes DOUBLE, genres STRING, averageRating DOUBLE, numVotes INT"
+    # Made-up catalogue rows for the test.
+    rows = [
+        ("tt1", "movie", "A", 0, 2020.0, 100.0, "Drama", 8.0, 10),
+        ("tt2", "short", "B", 1, 1960.0, 100.0, None, 8.0, 10),
+        ("tt3", "movie", "C", 0, 2020.0, 0.0, "Drama", None, 0),
+    ]
+    got = {(r["column"], r["check"], r["key"]) for r in q.validate_filtered(spark.createDataFrame(rows, schema)).collect()}
+    assert got == {
+        ("titleType", "in_set", "tt2"), ("isAdult", "in_set", "tt2"), ("startYear", "in_range", "tt2"), ("genres", "not_null", "tt2"),
+        ("runtimeMinutes", "greater_than", "tt3"), ("averageRating", "not_null", "tt3"), ("numVotes", "in_range", "tt3"),
+    }
+    empty = q.validate_filtered(spark.createDataFrame([], schema)).collect()
+    assert [(r["column"], r["check"]) for r in empty] == [("*", "min_rows")]
