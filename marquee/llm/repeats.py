@@ -9,6 +9,10 @@ of all texts by what has been read backwards (their positional Burrows-Wheeler
 order) and the length that neighbours have in common.  A text repeats the last
 LENGTH symbols of another exactly when it does so for a neighbour.
 
+The edge of a common passage stands beside other text in every document, so its
+anchors have too many surroundings for one task.  A sample of the texts shows
+these anchors; their strings are hashed one by one and dealt by hash instead.
+
 Rows between tasks are packed arrays, dealt by anchor or by document.
 """
 
@@ -29,11 +33,16 @@ ANCHOR = 80
 REACH = LENGTH - ANCHOR  # furthest that a string can start before its anchor
 PAD = 255  # never a byte of UTF-8
 TEXTS_AT_ONCE = 30_000
+SAMPLE = 64  # one of so many pieces of text is searched for crowded anchors
+PIECE = 1 << 16  # bytes
+CROWDED = 32  # different surroundings in the sample, so about 2,000 in all
+STRINGS_AT_ONCE = 1_000_000
 
 # An anchor's place, how far before it the first and last string start that it belongs to,
 # and hashes of the anchor and of all those strings together.
 SITE = np.dtype([("anchor", "<u8"), ("whole", "<u8"), ("key", "<i8"), ("at", "<i8"), ("first", "u1"), ("last", "u1")])
 SPAN = np.dtype([("key", "<i8"), ("begin", "<i8"), ("end", "<i8")])
+STRING = np.dtype([("left", "<u8"), ("right", "<u8"), ("key", "<i8"), ("begin", "<i8")])  # hashes of its first and last 128 bytes
 PACKED = "bucket int, kind string, data binary"
 
 _random = np.random.default_rng(42)
@@ -57,11 +66,14 @@ def _slide_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (width - done)], values[width - done :]) if done < width else values
 
 
-def sites(text: bytes, key: int) -> np.ndarray:
-    """Anchors of a text with the strings that each is the first smallest piece of."""
+def sites(text: bytes, key: int, crowded: np.ndarray = np.empty(0, np.uint64)) -> tuple[np.ndarray, np.ndarray]:
+    """Anchors of a text with the strings that each is the first smallest piece of.
+
+    Of anchors among the sorted ``crowded`` ones the strings themselves are returned.
+    """
     n = len(text)
     if n < LENGTH:
-        return np.empty(0, SITE)
+        return np.empty(0, SITE), np.empty(0, STRING)
     codes, size = BYTE_CODES[np.frombuffer(text, np.uint8)], 1
     while size < 128:
         if size == 64:
@@ -83,7 +95,28 @@ def sites(text: bytes, key: int) -> np.ndarray:
     found["anchor"], found["key"], found["at"], found["first"], found["last"] = grams[at], key, at, at - first, at - last
     ends = _mix(codes[first + LENGTH - 128], codes[last + LENGTH - 128], 9)
     found["whole"] = _mix(_mix(codes[first], ends, 10), (last - first).astype(np.uint64), 11)
-    return found
+    if not len(crowded):
+        return found, np.empty(0, STRING)
+    apart = crowded[np.minimum(np.searchsorted(crowded, found["anchor"]), len(crowded) - 1)] == found["anchor"]
+    begin = np.flatnonzero(np.repeat(apart, last - first + 1))  # the sites share out all starts in order
+    strings = np.empty(len(begin), STRING)
+    strings["left"], strings["right"], strings["key"], strings["begin"] = codes[begin], codes[begin + LENGTH - 128], key, begin
+    return found[~apart], strings
+
+
+def sort_strings(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One of each different string; spans of all that are there more than once."""
+    strings = strings[np.lexsort((strings["right"], strings["left"]))]
+    again = np.zeros(len(strings), bool)
+    again[1:] = (strings["left"][1:] == strings["left"][:-1]) & (strings["right"][1:] == strings["right"][:-1])
+    known = strings[_same_as_neighbour(again)]
+    known = known[np.lexsort((known["begin"], known["key"]))]
+    joined = np.zeros(len(known) + 1, bool)  # to the one before, as it starts at most one byte later
+    joined[1:-1] = (known["key"][1:] == known["key"][:-1]) & (known["begin"][1:] - known["begin"][:-1] <= 1)
+    spans = np.empty(np.count_nonzero(~joined[:-1]), SPAN)
+    spans["key"], spans["begin"] = known["key"][~joined[:-1]], known["begin"][~joined[:-1]]
+    spans["end"] = known["begin"][~joined[1:]] + LENGTH
+    return strings[~again], spans
 
 
 def _same_as_neighbour(same: np.ndarray) -> np.ndarray:
@@ -183,9 +216,9 @@ def cut(text: bytes, spans: np.ndarray, whole_characters: bool) -> tuple[list[li
     return runs, b"".join([*kept, text[last:]])
 
 
-def _deal(rows: np.ndarray, by: str, buckets: int, kind: str) -> Iterator[tuple[int, str, np.ndarray]]:
-    """Rows by bucket of the field ``by``."""
-    bucket = (rows[by] % buckets).astype(np.int64)
+def _deal(rows: np.ndarray, by: str, buckets: int, kind: str, also: str | None = None) -> Iterator[tuple[int, str, np.ndarray]]:
+    """Rows by bucket of the field ``by``, or of it and ``also`` together."""
+    bucket = ((rows[by] ^ rows[also] if also else rows[by]) % buckets).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
     numbers, starts = np.unique(bucket[order], return_index=True)
     for number, part in zip(numbers.tolist(), np.split(order, starts[1:])):
@@ -198,8 +231,33 @@ def _batch(packed: Iterable[tuple[int, str, np.ndarray | bytes]]) -> pa.RecordBa
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.string(), pa.binary()))], ["bucket", "kind", "data"])
 
 
+def crowded_anchors(texts: DataFrame, sample: int, crowd: int) -> np.ndarray:
+    """Sorted anchors with ``crowd`` or more different surroundings in one of ``sample`` pieces of ``texts``.
+
+    Which anchors are found decides only how their strings are compared.
+    """
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                text = text.as_py()
+                pieces = [text[i : i + PIECE] for i in range(0, len(text), PIECE) if (key + i // PIECE) % sample == 0]
+                found = np.concatenate([np.empty(0, SITE), *(sites(p, key)[0] for p in pieces)])
+                yield pa.RecordBatch.from_arrays([pa.array(found[name].view(np.int64)) for name in ("anchor", "whole")], ["anchor", "whole"])
+
+    some = texts.where((F.pmod("key", F.lit(sample)) == 0) | (F.length("text") > PIECE)).select("key", "text")
+    counts = some.mapInArrow(look, "anchor long, whole long").distinct().groupBy("anchor").count()
+    found = [r["anchor"] for r in counts.where(F.col("count") >= crowd).select("anchor").collect()]
+    return np.sort(np.array(found, np.int64).view(np.uint64))
+
+
 def without_repeats(
-    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", whole_characters: bool = False
+    documents: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    whole_characters: bool = False,
+    sample: int = SAMPLE,
+    crowd: int = CROWDED,
 ) -> DataFrame:
     """(id, n_bytes, removed, kept) of every row of ``documents``.
 
@@ -209,6 +267,7 @@ def without_repeats(
     ``kept`` holds the other bytes.  With ``whole_characters`` runs shrink to
     whole characters, so ``kept`` stays readable.  Null texts are empty, a
     repeated row counts as another text, and other columns are not read.
+    ``sample`` and ``crowd`` (see ``crowded_anchors``) do not change the result.
     """
     spark = documents.sparkSession
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -216,22 +275,44 @@ def without_repeats(
     texts = documents.select(F.col(id_column).alias("id"), text.alias("text"))
     texts = texts.select("id", F.xxhash64(F.col("id"), F.col("text")).alias("key"), "text")
 
+    crowded = crowded_anchors(texts, sample, crowd)
+
     def find_sites(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        strings, size = [np.empty(0, STRING)], 0
+
+        def close() -> pa.RecordBatch:
+            distinct, spans = sort_strings(np.concatenate(strings))
+            return _batch([*_deal(distinct, "left", buckets, "string", "right"), *_deal(spans, "key", buckets, "repeated")])
+
         for batch in batches:
             for start in range(0, batch.num_rows, 8192):
-                rows = batch.slice(start, 8192)
-                found = [sites(t.as_py(), k) for k, t in zip(rows.column(0).to_pylist(), rows.column(1))]
+                rows, found = batch.slice(start, 8192), []
+                for key, text in zip(rows.column(0).to_pylist(), rows.column(1)):
+                    own, apart = sites(text.as_py(), key, crowded)
+                    found.append(own)
+                    if len(apart):
+                        strings.append(apart)
+                        size += len(apart)
+                    if size > STRINGS_AT_ONCE:
+                        yield close()
+                        strings, size = [np.empty(0, STRING)], 0
                 found, again = sort_sites(np.concatenate(found))
                 known = found[_same_as_neighbour(again)]
                 # Of surroundings that repeat here already, one stands for all in the next step.
-                yield _batch([*_deal(found[~again], "anchor", buckets, "site"), *_deal(known, "anchor", buckets, "known")])
+                yield _batch([*_deal(found[~again], "anchor", buckets, "site"), *_deal(known, "key", buckets, "known")])
+        if size:
+            yield close()
 
     def judge_sites(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, known = [np.empty(0, SITE)], [np.empty(0, SITE)]
+        kinds = {"site": SITE, "known": SITE, "string": STRING, "repeated": SPAN}
+        read = {kind: [np.empty(0, dtype)] for kind, dtype in kinds.items()}
         for batch in batches:
             for kind, data in zip(batch.column(1).to_pylist(), batch.column(2)):
-                (known if kind == "known" else found).append(np.frombuffer(data.as_py(), SITE))
-        found, again = sort_sites(np.concatenate(found))
+                read[kind].append(np.frombuffer(data.as_py(), kinds[kind]))
+        _, spans = sort_strings(np.concatenate(read.pop("string")))
+        yield _batch(_deal(np.concatenate([spans, *read.pop("repeated")]), "key", buckets, "span"))
+        known = read["known"]
+        found, again = sort_sites(np.concatenate(read["site"]))
         yield _batch(_deal(np.concatenate([found[_same_as_neighbour(again)], *known]), "key", buckets, "whole"))
         yield _batch(_deal(open_sites(found[~again]), "key", buckets, "open"))
 
@@ -327,5 +408,5 @@ def without_repeats(
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
     fields = [id_field, StructField("n_bytes", LongType()), StructField("removed", ArrayType(ArrayType(LongType()))), StructField("kept", BinaryType())]
-    cleaned = with_texts(judged.where("kind = 'whole'").union(spans)).mapInArrow(remove, StructType(fields))
+    cleaned = with_texts(judged.where("kind in ('whole', 'span')").union(spans)).mapInArrow(remove, StructType(fields))
     return cleaned.withColumnRenamed("id", id_column)

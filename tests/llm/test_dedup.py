@@ -76,7 +76,8 @@ def plain_removed(texts: list[bytes]) -> list[np.ndarray]:
     return masks
 
 
-def test_repeated_passages_equal_brute_force(spark):
+@pytest.mark.parametrize("crowding", [{}, {"sample": 1, "crowd": 2}])
+def test_repeated_passages_equal_brute_force(spark, crowding):
     # Made-up texts: passages around the limit of 200 bytes, overlaps, runs of one letter.
     random.seed(1)
     word = lambda: "".join(random.choices("abcdeé", k=random.randrange(1, 9)))
@@ -87,7 +88,7 @@ def test_repeated_passages_equal_brute_force(spark):
         texts.append(random.choice(["", " "]).join(parts))
     texts += texts[10:13]
     docs = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "doc_id long, text string, key int")
-    found = {r["doc_id"]: r for r in repeats.without_repeats(docs).collect()}
+    found = {r["doc_id"]: r for r in repeats.without_repeats(docs, **crowding).collect()}
     raw = [(t or "").encode() for t in texts]
     for i, (text, mask) in enumerate(zip(raw, plain_removed(raw))):
         assert bytes(found[i]["kept"]) == bytes(b for b, gone in zip(text, mask) if not gone)
@@ -102,3 +103,20 @@ def test_a_repeated_row_repeats_itself(spark):
     text = " ".join(f"word{i}" for i in range(60))
     docs = spark.createDataFrame([(1, text), (1, text), (2, "other " + text[:150])], "doc_id long, text string")
     assert sorted((r["doc_id"], len(r["kept"])) for r in repeats.without_repeats(docs).collect()) == [(1, 0), (1, 0), (2, 156)]
+
+
+def test_edges_of_a_common_passage_do_not_meet_in_one_task(spark, monkeypatch):
+    # Made-up texts: one passage with other words around it in each of them.
+    random.seed(3)
+    words = lambda n: " ".join(f"{random.getrandbits(32):x}" for _ in range(n))
+    passage = words(60)
+    docs = spark.createDataFrame([(i, f"{words(30)} {passage} {words(30)}") for i in range(6000)], "doc_id long, text string")
+    written, settle = {}, repeats.settle
+    monkeypatch.setattr(repeats, "settle", lambda frame, label: written.setdefault(label, settle(frame, label)))
+    kept = repeats.without_repeats(docs).collect()
+    assert len(kept) == 6000 and all(passage.encode() not in bytes(r["kept"]) and len(r["removed"]) == 1 for r in kept)
+    assert all(r["n_bytes"] - len(r["kept"]) >= len(passage) for r in kept)
+    together = Counter()
+    for row in written["anchors"].where("kind = 'open'").collect():
+        together.update(np.frombuffer(row["data"], repeats.SITE)["anchor"].tolist())
+    assert max(together.values(), default=0) < 5000
