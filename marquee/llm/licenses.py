@@ -1,25 +1,28 @@
 """Find license notices in texts, also slightly altered ones.
 
-Winnowing picks a few word shingles of every template for an inverted index.
-Shingles that a text shares with it point to candidate places, where a banded
-alignment measures how much of the template is there and from where to where.
+An inverted index holds so many words of every template that no notice with
+enough of the template lacks them all.  Where a text has one of them and enough
+other words of the template, a banded alignment measures how much of it is there
+and from where to where.  A notice must also name the same license and version.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
-from zlib import crc32
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.texts import map_texts
 
-SHINGLE = 3  # words
-WINDOW = 3  # one of so many neighbouring shingles of a template is indexed
 BAND = 8  # words that a notice may have more or less than its template up to any place
 WORD = re.compile(r"[^\W_]+(?:\.\d+)*")
+VERSIONS = {f"{v}{n}{zero}": str(n) for n in range(1, 5) for v in ("", "v") for zero in ("", ".0")}
+NAMES = {"apache", "mit", "gnu", "mozilla", "cc", "commons"}
+# Words that make another license of the same name.
+VARIANTS = {"affero", "lesser", "sa", "nc", "nd", "sharealike", "noncommercial", "noderivatives"}
 
 # Common notices and license texts by SPDX identifier.
 TEMPLATES = (
@@ -70,17 +73,28 @@ TEMPLATES = (
 )
 
 
-def shingles(words: list[str]) -> list[tuple[str, ...]]:
-    return list(zip(*(words[i:] for i in range(SHINGLE))))
+def split(text: str) -> list[str]:
+    """Words of a lower-case text, with one form for each version number."""
+    return [VERSIONS.get(word, word) for word in WORD.findall(text)]
 
 
-def winnow(words: list[str]) -> dict[int, tuple[str, ...]]:
-    """Places and shingles of the smallest hash in each window."""
-    own = shingles(words)
-    hashes = [crc32(" ".join(s).encode()) for s in own]
-    windows = range(max(1, len(own) - WINDOW + 1)) if own else ()
-    places = {min(range(i, min(i + WINDOW, len(own))), key=lambda j: (hashes[j], j)) for i in windows}
-    return {i: own[i] for i in places}
+def naming(words: list[str]) -> set[str]:
+    """The words of a notice that say which license and version it is."""
+    return {w for w in words if w in NAMES or w in VARIANTS or w[0].isdigit()}
+
+
+def telling(words: list[str], min_coverage: float) -> set[str]:
+    """Words of which every notice with ``min_coverage`` of ``words`` has at least one."""
+    names = naming(words) & NAMES
+    if names:
+        return {min(names)}
+    may_lack, chosen = len(words) - min_coverage * len(words) + 1e-9, set()
+    for word, count in sorted(Counter(words).items(), key=lambda x: (-len(x[0]), x[0])):  # long words are rare
+        if may_lack < 0:
+            break
+        chosen.add(word)
+        may_lack -= count
+    return chosen
 
 
 def align(template: list[str], words: list[str], start: int) -> tuple[int, int, int]:
@@ -118,11 +132,24 @@ class Scanner:
     min_coverage: float
 
     def __post_init__(self):
-        self.words = [WORD.findall(text.lower()) for _, text in self.templates]
-        self.index: dict[tuple[str, ...], list[tuple[int, int]]] = {}
+        self.words = [split(text.lower()) for _, text in self.templates]
+        self.counts = [Counter(words) for words in self.words]
+        self.names = [naming(words) for words in self.words]
+        self.index: dict[str, list[tuple[int, int]]] = {}
         for number, words in enumerate(self.words):
-            for place, shingle in winnow(words).items():
-                self.index.setdefault(shingle, []).append((number, place))
+            chosen = telling(words, self.min_coverage)
+            for place, word in enumerate(words):
+                if word in chosen:
+                    self.index.setdefault(word, []).append((number, place))
+
+    def may_hold(self, number: int, words: list[str]) -> bool:
+        """Whether ``words`` in any order are enough for a template."""
+        there = Counter(words)
+        return sum(min(n, there[w]) for w, n in self.counts[number].items()) >= self.min_coverage * len(self.words[number])
+
+    def same_license(self, number: int, words: list[str]) -> bool:
+        names = self.names[number]
+        return names <= set(words) and names & VARIANTS == VARIANTS & set(words)
 
     def scan(self, text: str) -> list[dict]:
         """Notices in order, as license, coverage, begin and end in characters.
@@ -130,30 +157,23 @@ class Scanner:
         Of notices that overlap, the one with most matched words is kept.
         """
         lowered = text.lower() if len(text.lower()) == len(text) else "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
-        words = WORD.findall(lowered)
-        own = shingles(words)
-        shared = self.index.keys() & set(own)
+        words = split(lowered)
+        shared = self.index.keys() & set(words)
         if not shared:
             return []
-        starts: dict[int, list[int]] = {}
-        for i, shingle in enumerate(own):
-            if shingle in shared:
-                for number, place in self.index[shingle]:
-                    near = starts.setdefault(number, [])
-                    if not near or i - place > near[-1] + BAND // 2:
-                        near.append(i - place)
-        found = []
-        for number, places in starts.items():
-            for start in places:
+        starts = {(number, i - place) for i, word in enumerate(words) if word in shared for number, place in self.index[word]}
+        found = set()
+        for number, start in starts:
+            size = len(self.words[number])
+            if self.may_hold(number, words[max(0, start - BAND) : max(0, start + size + BAND)]):
                 matched, first, end = align(self.words[number], words, start)
-                coverage = matched / len(self.words[number])
-                if coverage >= self.min_coverage:
-                    found.append((-matched, -coverage, first, end, self.templates[number][0]))
+                if matched >= self.min_coverage * size and self.same_license(number, words[first:end]):
+                    found.add((-matched, -matched / size, end - first, first, end, self.templates[number][0]))
         spans = [m.span() for m in WORD.finditer(lowered)] if found else []
         kept: list[tuple] = []
         taken = bytearray(len(words))
         for notice in sorted(found):
-            _, coverage, first, end, license_id = notice
+            _, coverage, _, first, end, license_id = notice
             if not any(taken[first:end]):
                 taken[first:end] = b"\1" * (end - first)
                 kept.append((spans[first][0], spans[end - 1][1], license_id, -coverage))

@@ -72,6 +72,21 @@ def test_license_notices_with_changes_and_places(spark):
     assert text[found[0]["begin"] : found[0]["end"]] == "Licensed under the Apache License, Version 2.0"
 
 
+def test_short_notices_with_one_word_changed():
+    scanner = licenses.Scanner(licenses.TEMPLATES, 0.8)
+    found = lambda text: [n["license"] for n in scanner.scan(text)]
+    for text in ("Released under MIT License", "Licensed under MIT License", "Released under a MIT License", "Released under the terms of the MIT License"):
+        assert found(text) == ["MIT"]
+    assert found("Licensed under CC BY version 4.0") == ["CC-BY-4.0"]
+    assert found("Licensed under the Zebra License") == found("Licensed under the Apache License, Version 1.1") == []
+    for name, text in licenses.TEMPLATES:
+        words = licenses.split(text.lower())
+        for i, word in enumerate(words if 5 <= len(words) < 30 else []):
+            if word not in licenses.naming(words):
+                for other in ([], ["zebra"], ["zebra", word]):
+                    assert found(" ".join(["so", *words[:i], *other, *words[i + 1 :], "end"])) == [name], (text, word)
+
+
 def test_swapped_group_names_do_not_change_the_score():
     # Made-up sentences in which one group's name often stands beside an insult.
     random.seed(6)
