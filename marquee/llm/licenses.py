@@ -4,13 +4,16 @@ An inverted index holds so many words of every template that no notice with
 enough of the template lacks them all.  Where a text has one of them and enough
 other words of the template, a banded alignment measures how much of it is there
 and from where to where.  A notice must also name the same license and version.
+Whole license texts are compared with overlapping stretches of a text instead.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
+from importlib.resources import files
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,12 +23,65 @@ from marquee.llm.texts import map_texts
 BAND = 8  # words that a notice may have more or less than its template up to any place
 WORD = re.compile(r"[^\W_]+(?:\.\d+)*")
 VERSIONS = {f"{v}{n}{zero}": str(n) for n in range(1, 5) for v in ("", "v") for zero in ("", ".0")}
-NAMES = {"apache", "mit", "gnu", "mozilla", "cc", "commons"}
+LONG = 100  # words from which a template counts as a whole license text
+NAMES = {"apache", "mit", "isc", "bsd", "gnu", "mozilla", "cc", "commons"}
 # Words that make another license of the same name.
 VARIANTS = {"affero", "lesser", "sa", "nc", "nd", "sharealike", "noncommercial", "noderivatives"}
 
+_ID = r"\(*[A-Za-z0-9](?:[\w.+-]*[\w+])?\)*"
+SPDX = re.compile(rf"SPDX-License-Identifier:[ \t]*({_ID}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_ID})*)", re.I)
+
+GNU_NOTICE = (
+    "This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} General Public License "
+    "as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version"
+)
+# The GNU Affero license is the GNU General Public License with this section 13.
+AFFERO_SECTION = """13. Remote Network Interaction; Use with the GNU General Public License.
+
+  Notwithstanding any other provision of this License, if you modify the
+Program, your modified version must prominently offer all users
+interacting with it remotely through a computer network (if your version
+supports such interaction) an opportunity to receive the Corresponding
+Source of your version by providing access to the Corresponding Source
+from a network server at no charge, through some standard or customary
+means of facilitating copying of software.  This Corresponding Source
+shall include the Corresponding Source for any work covered by version 3
+of the GNU General Public License that is incorporated pursuant to the
+following paragraph.
+
+  Notwithstanding any other provision of this License, you have
+permission to link or combine any covered work with a work licensed
+under version 3 of the GNU General Public License into a single
+combined work, and to convey the resulting work.  The terms of this
+License will continue to apply to the part which is the covered work,
+but the work with which it is combined will remain governed by version
+3 of the GNU General Public License.
+
+  """
+
+
+def whole_texts() -> tuple[tuple[str, str], ...]:
+    """Whole license texts by SPDX identifier."""
+    found = {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in files("marquee.llm").joinpath("license_texts").iterdir()}
+    before, after = found["GPL-3.0"].split("13. Use with the GNU Affero General Public License.")
+    found["AGPL-3.0"] = before.replace("GNU GENERAL", "GNU AFFERO GENERAL") + AFFERO_SECTION + after[after.index("14. Revised Versions") :]
+    return tuple(sorted(found.items()))
+
+
 # Common notices and license texts by SPDX identifier.
 TEMPLATES = (
+    *whole_texts(),
+    *((f"LGPL-{v}", GNU_NOTICE.format(what, "Lesser", v)) for v in ("2.1", "3.0") for what in ("library", "program")),
+    ("LGPL-2.0", GNU_NOTICE.format("library", "Library", "2")),
+    ("AGPL-3.0", GNU_NOTICE.format("program", "Affero", "3")),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1"),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3"),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3"),
+    ("ISC", "Released under the ISC License"),
+    ("ISC", "Licensed under the ISC License"),
+    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0"),
+    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0"),
+    ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     (
         "Apache-2.0",
@@ -124,6 +180,40 @@ def align(template: list[str], words: list[str], start: int) -> tuple[int, int,
     return max(sorted(enumerate(row), key=lambda x: abs(x[0] - BAND)), key=lambda x: best(x[1]))[1]
 
 
+def places(words: list[str]) -> dict[str, int]:
+    """Bits of the places where each word stands."""
+    found: dict[str, int] = {}
+    for i, word in enumerate(words):
+        found[word] = found.get(word, 0) | 1 << i
+    return found
+
+
+def common(template: dict[str, int], size: int, words: list[str]) -> tuple[int, int]:
+    """Length of the longest common subsequence, and how many ``words`` it takes to reach it.
+
+    A clear bit of ``row`` marks a template word that makes the subsequence longer.
+    """
+    row = full = (1 << size) - 1
+    best = end = 0
+    for i, word in enumerate(words):
+        if word in template:
+            both = row & template[word]
+            row = ((row + both) | (row - both)) & full
+            if size - row.bit_count() > best:
+                best, end = size - row.bit_count(), i + 1
+    return best, end
+
+
+def spdx_lines(text: str) -> list[tuple[int, int, str, float]]:
+    """(begin, end, license, coverage) of each license in SPDX-License-Identifier lines."""
+    found = []
+    for line in SPDX.finditer(text):
+        names = re.sub(r"(?i)\bWITH\s+\S+", "", line[1]).replace("(", " ").replace(")", " ").split()
+        names = [re.sub(r"(?i)(-only|-or-later|\+)$", "", n) for n in names if n.upper() not in ("AND", "OR")]
+        found += [(*line.span(), name, 1.0) for name in dict.fromkeys(names)]
+    return found
+
+
 @dataclass
 class Scanner:
     """Templates with their index; ``scan`` finds them in one text."""
@@ -136,7 +226,12 @@ class Scanner:
         self.counts = [Counter(words) for words in self.words]
         self.names = [naming(words) for words in self.words]
         self.index: dict[str, list[tuple[int, int]]] = {}
+        self.long = {}
         for number, words in enumerate(self.words):
+            if len(words) >= LONG:
+                rare_first = sorted(self.counts[number].items(), key=lambda x: -len(x[0]))
+                self.long[number] = rare_first, places(words), places(words[::-1])
+                continue
             chosen = telling(words, self.min_coverage)
             for place, word in enumerate(words):
                 if word in chosen:
@@ -147,6 +242,26 @@ class Scanner:
         there = Counter(words)
         return sum(min(n, there[w]) for w, n in self.counts[number].items()) >= self.min_coverage * len(self.words[number])
 
+    def whole_texts(self, words: list[str], own: set[str]) -> Iterator[tuple[int, int, int, int]]:
+        """(template, matched words, first, end) of license texts up to half as long again as their template."""
+        for number, (rare_first, forward, backward) in self.long.items():
+            size = len(self.words[number])
+            may_lack = size - self.min_coverage * size + 1e-9
+            if len(words) < size - may_lack:
+                continue
+            for word, count in rare_first:
+                if word not in own:
+                    may_lack -= count
+                    if may_lack < 0:
+                        break
+            else:
+                for start in range(0, len(words), size // 2):
+                    part = words[start : start + 2 * size]
+                    if self.may_hold(number, part):
+                        matched, end = common(forward, size, part)
+                        if matched >= self.min_coverage * size:
+                            yield number, matched, start + end - common(backward, size, part[:end][::-1])[1], start + end
+
     def same_license(self, number: int, words: list[str]) -> bool:
         names = self.names[number]
         return names <= set(words) and names & VARIANTS == VARIANTS & set(words)
@@ -154,23 +269,26 @@ class Scanner:
     def scan(self, text: str) -> list[dict]:
         """Notices in order, as license, coverage, begin and end in characters.
 
-        Of notices that overlap, the one with most matched words is kept.
+        Of notices that overlap, the one with most matched words is kept, where
+        each word that its template has besides takes one off.
         """
         lowered = text.lower() if len(text.lower()) == len(text) else "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
         words = split(lowered)
-        shared = self.index.keys() & set(words)
-        if not shared:
-            return []
+        own = set(words)
+        shared = self.index.keys() & own
         starts = {(number, i - place) for i, word in enumerate(words) if word in shared for number, place in self.index[word]}
-        found = set()
+        rank = lambda number, matched, first, end: (
+            len(self.words[number]) - 2 * matched, -matched / len(self.words[number]), end - first, first, end, self.templates[number][0]
+        )
+        found = {rank(*notice) for notice in self.whole_texts(words, own)}
         for number, start in starts:
             size = len(self.words[number])
             if self.may_hold(number, words[max(0, start - BAND) : max(0, start + size + BAND)]):
                 matched, first, end = align(self.words[number], words, start)
                 if matched >= self.min_coverage * size and self.same_license(number, words[first:end]):
-                    found.add((-matched, -matched / size, end - first, first, end, self.templates[number][0]))
+                    found.add(rank(number, matched, first, end))
         spans = [m.span() for m in WORD.finditer(lowered)] if found else []
-        kept: list[tuple] = []
+        kept: list[tuple] = spdx_lines(text) if "spdx" in own else []
         taken = bytearray(len(words))
         for notice in sorted(found):
             _, coverage, _, first, end, license_id = notice

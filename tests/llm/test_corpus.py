@@ -87,6 +87,23 @@ def test_short_notices_with_one_word_changed():
                     assert found(" ".join(["so", *words[:i], *other, *words[i + 1 :], "end"])) == [name], (text, word)
 
 
+def test_whole_license_texts_and_their_relatives():
+    scanner = licenses.Scanner(licenses.TEMPLATES, 0.8)
+    found = lambda text: [n["license"] for n in scanner.scan(text)]
+    for name, text in licenses.whole_texts():
+        text = text.strip()
+        body = "Some words before the text.\n\n" + text + "\n\nprint(1)\n"
+        (notice,) = scanner.scan(body)
+        assert notice["license"] == name and notice["coverage"] == 1.0
+        assert notice["end"] - notice["begin"] > 0.98 * len(text)
+    mit = dict(licenses.whole_texts())["MIT"]
+    assert found(mit + "\n" + mit.replace("AUTHORS", "WRITERS")) == ["MIT", "MIT"]
+    notice = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+    assert [found(notice.format(kind)) for kind in ("", "Affero ", "Lesser ")] == [["GPL-3.0"], ["AGPL-3.0"], ["LGPL-3.0"]]
+    assert found("# SPDX-License-Identifier: (Apache-2.0 OR MIT)\nx = 1") == ["Apache-2.0", "MIT"]
+    assert found("// SPDX-License-Identifier: GPL-2.0-only WITH Linux-syscall-note\n") == ["GPL-2.0"]
+
+
 def test_swapped_group_names_do_not_change_the_score():
     # Made-up sentences in which one group's name often stands beside an insult.
     random.seed(6)
