@@ -1,9 +1,9 @@
 """Stages of a corpus pipeline: each takes documents and returns those it keeps.
 
 A stage is called with (spark, docs, data_dir) and returns the columns of
-``docs``; only the last one returns token ids instead.  Ids are taken to be
-unique.  A document without an id could not be followed from stage to stage, so
-the first stages leave it out; null and empty texts pass like clean ones.
+``docs``; only the last one returns token ids instead.  Every row is judged by
+itself, also where ids are missing or repeated; only rows that agree in id, text
+and source are treated alike.
 """
 
 from __future__ import annotations
@@ -15,34 +15,42 @@ from marquee.llm import byte_bpe, mixing, repeats, simhash, toxicity
 from marquee.llm.jobs import held_out, table, tokenizer_file
 
 
+def with_row(docs: DataFrame) -> DataFrame:
+    """``docs`` and a column ``__row`` that tells rows apart, ordered by id with missing ids last."""
+    return docs.withColumn("__row", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text", "source").alias("content")))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that are likelier toxic than not."""
     learned = toxicity.learn(docs, table(spark, data_dir, "labels"), ~held_out(F.col("doc_id")))
-    scores = toxicity.toxicity(docs, learned)
-    clean = scores.where(F.col("score") < 0.5).select(F.col("doc_id").alias("clean_id")).distinct()
-    return docs.join(clean, docs["doc_id"] == clean["clean_id"], "left_semi")
+    rows = with_row(docs)
+    clean = toxicity.toxicity(rows, learned, "__row").where(F.col("score") < 0.5).select("__row")
+    return rows.join(clean, "__row", "left_semi").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group, once."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_distance=2)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi").dropDuplicates(["doc_id"])
+    rows = with_row(docs)
+    groups = simhash.near_duplicates(rows, "__row", shingle_words=3, max_distance=2)
+    kept = groups.where(F.col("__row") == F.col("component_id")).select("__row")
+    return rows.join(kept, "__row", "left_semi").dropDuplicates(["__row"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages of 200 bytes or more that stand in the corpus more than once."""
-    left = repeats.without_repeats(docs, whole_characters=True)
-    left = left.select(F.col("doc_id").alias("cut_id"), F.col("kept").cast("string").alias("cut_text"))
-    own = {"text": left["cut_text"], "n_chars": F.char_length(left["cut_text"]).cast("long")}
-    return docs.join(left, docs["doc_id"] == left["cut_id"]).select(*[own.get(c, docs[c]).alias(c) for c in docs.columns])
+    rows = with_row(docs)
+    left = repeats.without_repeats(rows, "__row", whole_characters=True).dropDuplicates(["__row"])
+    cut = rows.join(left.select("__row", F.col("kept").cast("string").alias("__kept")), "__row")
+    own = {"text": F.col("__kept"), "n_chars": F.char_length("__kept").cast("long")}
+    return cut.select(*[own.get(c, F.col(c)).alias(c) for c in docs.columns])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources reach their target weights."""
-    mixed = mixing.mix(docs, mixing.rotating_weights(docs)).where(F.col("repetitions") > 0)
-    copies = mixed.select(F.col("doc_id").alias("mixed_id"), F.explode(F.sequence(F.lit(1), F.col("repetitions"))).alias("copy"))
-    return docs.join(copies, docs["doc_id"] == copies["mixed_id"]).select(*[docs[c] for c in docs.columns])
+    rows = with_row(docs)
+    mixed = mixing.mix(rows, mixing.rotating_weights(docs), "__row").where(F.col("repetitions") > 0).dropDuplicates(["__row"])
+    copies = mixed.select("__row", F.explode(F.sequence(F.lit(1), F.col("repetitions"))).alias("__copy"))
+    return rows.join(copies, "__row").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

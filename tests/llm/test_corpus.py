@@ -142,3 +142,18 @@ def test_stages_keep_columns_and_clean_documents(spark, small):
         kept = stage(spark, docs, small)
         assert kept.columns == docs.columns and kept.count() > 0.7 * docs.count()
         assert stage(spark, docs.limit(0), small).count() == 0
+
+
+def test_stages_judge_rows_without_an_id_and_with_a_shared_one(spark, small):
+    random.seed(8)
+    words = lambda: " ".join(f"w{random.getrandbits(24):x}" for _ in range(80))
+    first, second, third, fourth = (words() for _ in range(4))
+    rows = [(None, first), (None, second), (-7, third), (-7, fourth), (None, third), (-7, fourth)]
+    docs = spark.read.parquet(f"{small}/documents.parquet")
+    odd = spark.createDataFrame(rows, "doc_id long, text string").withColumn("source", F.lit("s"))
+    docs = docs.select("doc_id", "text", "source").union(odd)
+    ours = lambda kept: sorted((r["doc_id"] or 0, r["text"]) for r in kept.where("doc_id is null or doc_id = -7").collect())
+    assert ours(stages.drop_toxic(spark, docs, small)) == sorted((i or 0, t) for i, t in rows)
+    single = stages.drop_near_duplicates(spark, docs, small)
+    assert ours(single) == sorted([(0, first), (0, second), (-7, third), (-7, fourth)])
+    assert ours(stages.cut_repeated_passages(spark, single, small)) == ours(single)
