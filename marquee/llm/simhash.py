@@ -1,10 +1,10 @@
-"""Near-duplicate texts by SimHash fingerprints and multi-index hashing.
+"""Near-duplicate texts by SimHash fingerprints and their Hamming balls.
 
-A table keyed by one fingerprint segment alone would pair up every two members
-of a large group of near copies, since they all share most segments.  Here a
-key is the whole fingerprint with one segment moved inside its small Hamming
-ball, so one key is shared by at most a ball's worth of fingerprints whatever
-the size of the group, and the work stays proportional to the input.
+Tables keyed by fingerprint segments would pair up every two members of a large
+group of near copies, since they all share most segments.  Here each whole
+fingerprint is listed at every point of its small Hamming ball instead.  At most
+a ball's worth of fingerprints meet at one point whatever the size of the group,
+so the work stays proportional to the input, and no near pair is missed.
 """
 
 from __future__ import annotations
