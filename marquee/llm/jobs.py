@@ -7,7 +7,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import archive, byte_bpe, exact_search, licenses, mixing, repeats, routed_search, simhash, token_files, toxicity
+from marquee.llm import (
+    archive,
+    byte_bpe,
+    centroids,
+    exact_search,
+    languages,
+    licenses,
+    mixing,
+    phrases,
+    repeats,
+    routed_search,
+    simhash,
+    token_files,
+    toxicity,
+)
 from marquee.session import fresh_location
 
 
@@ -103,3 +117,27 @@ def byte_bpe_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """About the twenty nearest vectors of every twentieth vector."""
     return routed_search.nearest_neighbours(table(spark, data_dir, "embeddings"), F.col("id") % 20 == 0, k=20)
+
+
+def frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 tightest collocations of every language of the corpus."""
+    return phrases.collocations(table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document, learned without a held-out third."""
+    documents = table(spark, data_dir, "documents")
+    own_third = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    found = languages.predict_languages(documents, languages.learn(documents, ~own_third))
+    return found.select("doc_id", own_third.alias("held_out"), "lang_pred", "score")
+
+
+def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every vector, with the distances summed per cluster and over all."""
+    found = centroids.cluster_vectors(table(spark, data_dir, "embeddings"))
+    digest = F.sha2(F.array_join(F.any_value("centroid").cast("array<string>"), ",").cast("binary"), 256)
+    sums = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"), digest.alias("centroid_sha256"))
+    inertia = sums.agg(F.sum("cluster_inertia").alias("inertia"))
+    return found.join(F.broadcast(sums.crossJoin(inertia)), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
