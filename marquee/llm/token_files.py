@@ -115,10 +115,10 @@ def word_encoder(tokenizer_json: str, end_id: int) -> Callable[[list[bytes]], li
     def learn(new: set[bytes]) -> None:
         ended = [w for w in new if w[-1] in MARKS]
         stems = [w.rstrip(MARKS) for w in ended]
-        marked = dict(compress(zip(ended, stems), [stem.decode("utf-8", "replace").isalpha() for stem in stems]))
+        marked = dict(compress(zip(ended, stems), [stem.decode("utf-8", "replace").lower().isalpha() for stem in stems]))
         bare = list({*new, *marked.values()}.difference(words, marked))
         texts = b" ".join(bare).decode("utf-8", "replace").split(" ")
-        of_letters = [text.isalpha() for text in texts]
+        of_letters = [text.lower().isalpha() for text in texts]  # some capitals become a letter and an accent
         (coded,) = tokenizer.encode_batch_fast([" ".join(compress(texts, of_letters))], add_special_tokens=False)
         ids = np.array(coded.ids, "<u4")
         ends = (4 * np.flatnonzero(closing[ids]) + 4).tolist()

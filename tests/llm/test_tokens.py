@@ -18,6 +18,7 @@ WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 TEXTS = [
     "", None, " ", "Hello, world! It's 2024\n\n  done  ", "ﬁne naïve café 東京 🙂 é", "a" * 3000, "\t\r\n\x1c x y z",
     "don't DON'T ΟΔΥΣΣΕΥΣ", "<|endoftext|> x<|startoftext|>y", "0123456789" * 50, "́lone mark", "J̌ H̱, Word. word, WORD! x.y .,", "İstanbul éÉ, straße. ªº", "<|ENDOFTEXT|> END<|endoftext|>", "Dog### \"Ly.&&& rock' 'S dog'S Dog's'! X^_^ é--",
+    "İ. GİTTİ, GELDİ. BU KONU İLE İLGİLİ.", "İ", "SEVGİ!",
 ]
 
 
@@ -51,6 +52,19 @@ def test_stream_decoding_waits_for_whole_characters():
     assert list(byte_bpe.decode_stream(parts)) == ["", "é", "�", "", "�"]
 
 
+def test_word_encoder_on_random_texts():
+    library = Tokenizer.from_file(WORDS)
+    encode = token_files.word_encoder(open(WORDS, encoding="utf-8").read(), 1)
+    random.seed(11)
+    letters = ["a", "B", "é", "É", "İ", "ı", "ß", "ẞ", "Σ", "ς", "Ǆ", "ﬁ", "Ω", "\u0307", "\u0301", "東", "9", "²", "ª", "🙂", "\u200d", "\u00a0"]
+    marks = [".", ",", "'", "'s", "!?", "-", "_", "…", "«"]
+    for _ in range(60):
+        texts = ["".join(random.choice(random.choice((letters, letters, marks, [" "]))) for _ in range(random.randrange(1, 40))) for _ in range(50)]
+        expected = [np.array([*e.ids, 1], "<u4").tobytes() for e in library.encode_batch(texts, add_special_tokens=False)]
+        for text, found, right in zip(texts, encode([t.encode() for t in texts]), expected):
+            assert found == right, text
+
+
 def test_token_files_hold_what_the_library_gives(spark, docs, tmp_path, monkeypatch):
     monkeypatch.setattr(token_files, "IDS_PER_FILE", 500)
     monkeypatch.setattr(token_files, "TEXTS_AT_ONCE", 2)
