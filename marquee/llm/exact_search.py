@@ -9,10 +9,15 @@ from marquee.llm.texts import settle
 from marquee.llm.tiles import merge_lists, pack, search_tiles, usable
 
 
-def one_row_per_id(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    """(id, vector) of usable vectors; of rows with one id the smallest vector counts."""
+def distinct_rows(vectors: DataFrame) -> DataFrame:
+    """(id, mark, vector) of (id, vector), where rows that agree in both count once."""
+    return vectors.groupBy("id", F.xxhash64("vector").alias("mark")).agg(F.min("vector").alias("vector"))
+
+
+def usable_rows(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
+    """(id, vector) of rows with an id and a usable vector."""
     rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("vector"))
-    return rows.where(usable(F.col("vector")) & F.col("id").isNotNull()).groupBy("id").agg(F.min("vector").alias("vector"))
+    return rows.where(usable(F.col("vector")) & F.col("id").isNotNull())
 
 
 def exact_top_k(
@@ -29,11 +34,15 @@ def exact_top_k(
     ties to the smaller id.  ``is_query`` is a condition on the column ``id``.
     Rows without an id and vectors that are null, empty or hold a null or
     non-finite component take no part; vectors of different lengths are never
-    compared.  With fewer than k candidates a query gets all of them.
+    compared.  Rows that agree in id and integers count once; each other row with
+    a shared id is a query and a candidate of its own.  With fewer than k
+    candidates a query gets all of them, an empty table gives an empty result,
+    and other columns are not read.
     """
     spark = vectors.sparkSession
-    rows = one_row_per_id(vectors, id_column, vector_column)
-    whole = settle(rows.select("id", F.transform("vector", lambda x: F.floor(x * scale).cast("double")).alias("vector")), "integers")
+    rows = usable_rows(vectors, id_column, vector_column)
+    whole = F.transform("vector", lambda x: F.floor(x * scale).cast("double"))
+    whole = settle(distinct_rows(rows.select("id", whole.alias("vector"))), "integers")
     shares = int(spark.conf.get("spark.sql.shuffle.partitions"))
     shards = pack(whole).withColumn("share", F.pmod(F.xxhash64("ids"), F.lit(shares)))
     queries = pack(whole.where(is_query).coalesce(max(1, shares // 8))).select(

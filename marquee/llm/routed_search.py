@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from marquee.llm.exact_search import one_row_per_id
+from marquee.llm.exact_search import distinct_rows, usable_rows
 from marquee.llm.texts import settle
 from marquee.llm.tiles import ROWS_PER_TILE, merge_lists, pack, search_tiles
 
@@ -82,25 +82,43 @@ def fit_router(rows: np.ndarray, targets: np.ndarray, steps: int = 300, rate: fl
 
 def learn_partitions(rows: np.ndarray) -> np.ndarray:
     """Router weights learned from sampled vectors of one length."""
-    parts = max(1, min(PARTS, len(rows) // PARTS))
-    if parts == 1:
-        return np.zeros((rows.shape[1] + 1, 1))
+    parts = min(PARTS, len(rows) // PARTS)
     graph = neighbour_graph(rows, NEIGHBOURS)
     part = balanced_parts(graph, rows, parts)
     member = np.eye(parts)[part]
     return fit_router(rows, (member + member[graph].sum(axis=1)) / (NEIGHBOURS + 1))
 
 
-def route(vectors: DataFrame, weights: np.ndarray) -> DataFrame:
-    """Add ``parts`` to (id, vector, is_query): the likeliest part first, more for queries."""
+def learn_routers(rows: DataFrame) -> dict[int, tuple[int, np.ndarray]]:
+    """First part number and router weights of every vector length with enough rows for two parts."""
+    widths = rows.groupBy(F.size("vector").alias("width")).count().where(F.col("count") >= 2 * PARTS).orderBy("width").collect()
+    routers, first = {}, 1
+    for width, _ in widths:
+        sample = rows.where(F.size("vector") == width).orderBy(F.xxhash64("id"), "id", "mark").limit(SAMPLE).select("vector").toArrow()
+        weights = learn_partitions(sample["vector"].combine_chunks().flatten().to_numpy().reshape(-1, width))
+        routers[width] = first, weights
+        first += weights.shape[1]
+    return routers
+
+
+def route(vectors: DataFrame, routers: dict[int, tuple[int, np.ndarray]]) -> DataFrame:
+    """Add ``parts`` to (id, mark, vector, is_query): the likeliest part first, more for queries.
+
+    Vectors of a length that has no router are all in part 0.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = []
-            for vector, is_query in zip(batch.column(1), batch.column(2).to_pylist()):
-                logits = vector.values.to_numpy() @ weights[:-1] + weights[-1]
+            for vector, is_query in zip(batch.column(2), batch.column(3).to_pylist()):
+                row = vector.values.to_numpy()
+                if len(row) not in routers:
+                    parts.append([0])
+                    continue
+                first, weights = routers[len(row)]
+                logits = row @ weights[:-1] + weights[-1]
                 wanted = int(np.ceil(PROBED * len(logits))) if is_query else 1
-                parts.append(np.argsort(-logits, kind="stable")[:wanted])
+                parts.append(first + np.argsort(-logits, kind="stable")[:wanted])
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(parts, pa.list_(pa.int64()))], [*batch.schema.names, "parts"])
 
     return vectors.mapInArrow(run, StructType([*vectors.schema, StructField("parts", ArrayType(LongType()))]))
@@ -112,33 +130,33 @@ def nearest_neighbours(
     """(query_id, rank, vec_id, score): about the k nearest other rows of every query row.
 
     Nearness is the inner product in double precision, ties to the smaller id.
-    Partitions are learned from SAMPLE vectors and every vector is indexed.
-    ``is_query`` is a condition on the column ``id``.  Rows without an id and
-    vectors that are null, empty, zero or hold a null or non-finite component
-    take no part; only vectors of the commonest length do.  Of rows with one id
-    the smallest vector counts.
+    Partitions are learned from SAMPLE vectors of each length and every vector is
+    indexed; only vectors of one length are compared.  ``is_query`` is a condition
+    on the column ``id``.  Rows without an id and vectors that are null, empty,
+    zero or hold a null or non-finite component take no part.  Rows that agree in
+    id and vector count once; each other row with a shared id is a query and a
+    candidate of its own.  An empty table gives an empty result, and other columns
+    are not read.
     """
-    rows = one_row_per_id(vectors, id_column, vector_column).where(F.exists("vector", lambda x: x != 0))
+    rows = distinct_rows(usable_rows(vectors, id_column, vector_column)).where(F.exists("vector", lambda x: x != 0))
     rows = settle(rows.withColumn("is_query", is_query), "vectors")
-    width = rows.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    if width is None:
-        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    rows = rows.where(F.size("vector") == width["width"])
-    sample = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("vector").toArrow()
-    learned = learn_partitions(sample["vector"].combine_chunks().flatten().to_numpy().reshape(-1, width["width"]))
-    routed = settle(route(rows, learned), "routed")
+    routed = settle(route(rows, learn_routers(rows)), "routed")
 
-    homes = routed.select("id", "vector", F.element_at("parts", 1).alias("part"))
+    homes = routed.select("id", "mark", "vector", F.element_at("parts", 1).alias("part"))
     tiles = homes.groupBy("part").agg(F.ceil(F.count("*") / ROWS_PER_TILE).alias("shares")).collect()  # one row a part
+    if not tiles:
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     shares = F.create_map(*[F.lit(int(x)) for row in tiles for x in row])
     shards = pack(
         homes.withColumn("share", F.pmod(F.xxhash64("id"), shares[F.col("part")])).repartition("part", "share"), "part long, share long"
     )
-    asked = routed.where("is_query").select("id", "vector", F.explode("parts").alias("part")).repartition("part")
+    asked = routed.where("is_query").select("id", "mark", "vector", F.explode("parts").alias("part"))
+    asked = asked.where(shares[F.col("part")].isNotNull()).repartition("part")  # a part may be nobody's likeliest
     queries = pack(asked, "part long").select(
         F.col("ids").alias("query_ids"),
         F.col("rows").alias("queries"),
+        "width",
         "part",
         F.explode(F.sequence(F.lit(0).cast("long"), shares[F.col("part")] - 1)).alias("share"),
     )
-    return merge_lists(search_tiles(queries.join(shards, ["part", "share"]), k, integers=False), k)
+    return merge_lists(search_tiles(queries.join(shards, ["part", "share", "width"]), k, integers=False), k)

@@ -21,8 +21,9 @@ def usable(vector: Column) -> Column:
 def pack(vectors: DataFrame, keys: str = "") -> DataFrame:
     """(keys, width, ids, rows) tiles of at most ROWS_PER_TILE vectors with equal keys.
 
-    ``vectors`` is (id, vector, keys...), with ``keys`` declared as fields; each
-    task packs what it has read, so nothing is shuffled.
+    ``vectors`` is (id, mark, vector, keys...), with ``keys`` declared as fields;
+    ``ids`` holds pairs of an id and a mark, which tells rows with one id apart.
+    Each task packs what it has read, so nothing is shuffled.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -34,10 +35,10 @@ def pack(vectors: DataFrame, keys: str = "") -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(values, types)], names)
 
         for batch in batches:
-            ids, vectors, *rest = batch.columns
-            names = [*batch.schema.names[2:], "width", "ids", "rows"]
-            types = [*batch.schema.types[2:], pa.int32(), pa.binary(), pa.binary()]
-            for i, vector, *key in zip(ids.to_pylist(), vectors, *(c.to_pylist() for c in rest)):
+            ids, marks, vectors, *rest = batch.columns
+            names = [*batch.schema.names[3:], "width", "ids", "rows"]
+            types = [*batch.schema.types[3:], pa.int32(), pa.binary(), pa.binary()]
+            for i, vector, *key in zip(zip(ids.to_pylist(), marks.to_pylist()), vectors, *(c.to_pylist() for c in rest)):
                 row = vector.values.to_numpy()
                 tile = open_tiles.setdefault((*key, len(row)), ([], []))
                 tile[0].append(i)
@@ -67,24 +68,25 @@ def exact_integers(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 
 def search_tiles(pairs: DataFrame, k: int, integers: bool) -> DataFrame:
-    """(query_id, vec_id, score) of the k best rows of each query in each tile pair.
+    """(query_id, mark, vec_id, score) of the k best rows of each query in each tile pair.
 
-    ``pairs`` is (query_ids, queries, ids, rows, width).  A row is never found
-    by the query of its own id.
+    ``pairs`` is (query_ids, queries, ids, rows, width).  A query never finds its
+    own row.
     """
     kind = "long" if integers else "double"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for own, left, other, right, width in zip(*(c.to_pylist() for c in batch.columns)):
-                query_ids, ids = np.frombuffer(own, "<i8"), np.frombuffer(other, "<i8")
+                query_ids, names = (np.frombuffer(x, "<i8").reshape(-1, 2) for x in (own, other))
+                ids = names[:, 0]
                 queries, rows = (np.frombuffer(x, "<f8").reshape(-1, width) for x in (left, right))
                 for start in range(0, len(query_ids), 512):
                     found = []
                     part = queries[start : start + 512]
                     scores = exact_integers(part, rows) if integers else part @ rows.T
                     for query_id, query, line in zip(query_ids[start : start + 512], part, scores):
-                        places = np.flatnonzero(ids != query_id)
+                        places = np.flatnonzero((names != query_id).any(axis=1))
                         line = line[places]
                         if not integers:
                             # A matrix product may round equal rows differently: take all that
@@ -95,11 +97,11 @@ def search_tiles(pairs: DataFrame, k: int, integers: bool) -> DataFrame:
                                 places = places[near]
                             line = (rows[places] * query).sum(axis=1)
                         top = best(line, ids[places], k)
-                        found.append((np.full(len(top), query_id), ids[places[top]], line[top]))
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["query_id", "vec_id", "score"])
+                        found.append((*np.tile(query_id[:, None], len(top)), ids[places[top]], line[top]))
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["query_id", "mark", "vec_id", "score"])
 
     columns = pairs.select("query_ids", "queries", "ids", "rows", "width")
-    return columns.mapInArrow(run, f"query_id long, vec_id long, score {kind}")
+    return columns.mapInArrow(run, f"query_id long, mark long, vec_id long, score {kind}")
 
 
 def merge_lists(found: DataFrame, k: int) -> DataFrame:
@@ -108,6 +110,6 @@ def merge_lists(found: DataFrame, k: int) -> DataFrame:
     Spark keeps k rows a query in each task before the shuffle, so lists shrink
     from tile to task to query.
     """
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    order = Window.partitionBy("query_id", "mark").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

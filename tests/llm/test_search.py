@@ -56,6 +56,32 @@ def test_learned_partitions_find_nine_in_ten(spark):
     assert all(abs(r["score"] - rows[r["query_id"]] @ rows[r["vec_id"]]) < 1e-9 for r in found)
 
 
+def test_every_length_and_every_row_of_a_shared_id_takes_part(spark):
+    random = np.random.default_rng(8)
+    rows = [(i, random.normal(size=width).tolist()) for width, ids in ((6, range(500)), (9, range(400, 700)), (3, range(690, 720))) for i in ids]
+    table = spark.createDataFrame([(*r, "x") for r in rows + rows[:50]], FIELDS.replace("float", "double")).repartition(4)
+
+    def nearest_of(vectors: list[tuple], k: int) -> list[tuple]:
+        found = []
+        for n, (query, own) in enumerate(vectors):
+            if query % 20 == 0:
+                others = [(-float(np.dot(own, v)), i) for m, (i, v) in enumerate(vectors) if m != n and len(v) == len(own)]
+                found += [(query, rank, i, round(-score, 9)) for rank, (score, i) in enumerate(sorted(others)[:k], 1)]
+        return found
+
+    exact = exact_search.exact_top_k(table, F.col("id") % 20 == 0, k=5).collect()
+    whole = [(i, np.floor(1024 * np.array(v)).tolist()) for i, v in rows]
+    assert sorted(tuple(r) for r in exact) == sorted(nearest_of(whole, 5))
+    width = {(i, len(v)) for i, v in rows}
+    expected = nearest_of(rows, 10)
+    found = [(r["query_id"], r["rank"], r["vec_id"], round(r["score"], 9)) for r in routed_search.nearest_neighbours(table, F.col("id") % 20 == 0, k=10).collect()]
+    assert len(found) == len(expected)
+    for own in (3, 6, 9):
+        only = {q for q, w in width if w == own} - {q for q, w in width if w != own}
+        right = {(q, i) for q, _, i, _ in expected if q in only}
+        assert len(right & {(q, i) for q, _, i, _ in found}) >= 0.9 * len(right) > 0
+
+
 def test_parts_are_balanced():
     rows = np.random.default_rng(1).normal(size=(640, 8))
     part = routed_search.balanced_parts(routed_search.neighbour_graph(rows, 10), rows, 8)
