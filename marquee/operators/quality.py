@@ -15,21 +15,33 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee.operators.catalogue import DEFAULT_TITLE_TYPES
+from marquee.session import work_root
 
 FAILURE_COLUMNS = ("schema", "column", "check", "key", "failure_case")
 
 
 class ContractError(ValueError):
-    """Raised when a contract has failures and the caller asked to stop."""
+    """Raised when a contract has failures and the caller asked to stop.
+
+    ``report`` holds the rows of ``failure_report``, and the message has a line
+    for each of them.
+    """
+
+    def __init__(self, report: list[T.Row]):
+        self.report = report
+        self.n_failures = sum(r["n_failures"] for r in report)
+        super().__init__("\n".join([f"{self.n_failures} contract failure(s)", *map(failure_line, report)]))
 
-    def __init__(self, schema: str, n_failures: int):
-        super().__init__(f"{schema}: {n_failures} contract failure(s)")
-        self.schema = schema
-        self.n_failures = n_failures
+
+def failure_line(row: T.Row) -> str:
+    """One line of text for one row of ``failure_report``."""
+    first = f", first on {', '.join(row['first_keys'])}" if row["first_keys"] else ""
+    return f"{row['schema']}.{row['column']} {row['check']}: {row['n_failures']}{first}"
 
 
 @dataclass(frozen=True)
@@ -220,11 +232,62 @@ def validate_features(with_scaled: DataFrame, n_genres: int, min_rows: int = 100
     )
 
 
-def raise_on_failures(failures: DataFrame, schema: str, lazy: bool = True) -> None:
+def failure_report(failures: DataFrame, n_keys: int = 10) -> DataFrame:
+    """(schema, column, check, n_failures, first_keys) per failed check.
+
+    ``first_keys`` are the ``n_keys`` smallest distinct keys, in order.  Failures
+    are counted per key first, and each task passes on only its smallest keys,
+    so a check that every row fails costs no more than others.
+    """
+    work_root(failures.sparkSession)
+    check = ["schema", "column", "check"]
+    per_key = failures.groupBy(*check, "key").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    smallest = Window.partitionBy(*check).orderBy("key")
+    first = (
+        per_key.where(F.col("key").isNotNull())
+        .withColumn("_rank", F.row_number().over(smallest))
+        .where(F.col("_rank") <= n_keys)
+        .groupBy(*check)
+        .agg(F.array_sort(F.collect_list("key")).alias("first_keys"))
+    )
+    return (
+        per_key.groupBy(*check)
+        .agg(F.sum("n").alias("n_failures"))
+        .join(first, on=check, how="left")
+        .select(*check, "n_failures", F.coalesce("first_keys", F.array().cast("array<string>")).alias("first_keys"))
+    )
+
+
+def column_faults(found: T.StructType, declared: T.StructType) -> dict[str, str]:
+    """Declared columns that are absent ('present') or of another type ('type')."""
+    types = {f.name: f.dataType for f in found}
+    return {
+        f.name: "type" if f.name in types else "present" for f in declared if types.get(f.name) != f.dataType
+    }
+
+
+def with_declared_columns(df: DataFrame, declared: T.StructType) -> DataFrame:
+    """The declared columns of ``df``; those it lacks or has with another type are null."""
+    faults = column_faults(df.schema, declared)
+    return df.select(*[(F.lit(None).cast(f.dataType) if f.name in faults else F.col(f.name)).alias(f.name) for f in declared])
+
+
+def without_faulty(failures: DataFrame, schema: str, faults: dict[str, str]) -> DataFrame:
+    """One failure per faulty column in place of all other checks of that column."""
+    if not faults:
+        return failures
+    rows = failures.sparkSession.createDataFrame(
+        [(schema, column, check, None, column) for column, check in sorted(faults.items())], failures.schema
+    )
+    return failures.where(~F.col("column").isin(list(faults))).unionByName(rows)
+
+
+def raise_on_failures(failures: DataFrame, lazy: bool = True) -> None:
     """Raise ``ContractError`` when there are failures.
 
-    Lazy mode counts all failures first; otherwise the first one found stops.
+    Lazy mode finds all failures first and names every failed check; otherwise
+    the first one found stops.
     """
-    n = failures.count() if lazy else failures.limit(1).count()
-    if n:
-        raise ContractError(schema, n)
+    report = failure_report(failures if lazy else failures.limit(1)).orderBy("schema", "column", "check").collect()
+    if report:
+        raise ContractError(report)

@@ -54,8 +54,8 @@ def ingest(
     """Whole ingest job: dumps -> merged catalogue with top cast, written to ``output``.
 
     Missing basics or ratings tables are an error; missing principals leave
-    ``topCast`` null.  ``validate_merged`` failures are reported (logged with a
-    count); with ``strict`` they stop the job before anything is written,
+    ``topCast`` null.  ``validate_merged`` failures are reported (logged per
+    check); with ``strict`` they stop the job before anything is written,
     otherwise the written table itself is checked, so the dumps are joined only
     once.  The table is written with overwrite, so a rerun replaces it.
     Returns (written table, failures).
@@ -75,18 +75,13 @@ def write_merged(
     spark = catalogue.sparkSession
     merged = cat.attach_top_cast(catalogue, None if principals is None else cat.top_cast(principals))
     if strict:
-        failures = quality.validate_merged(catalogue)
-        n_fail = failures.count()
-        if n_fail:
-            log.warning("merged catalogue: %d contract failures", n_fail)
-            raise quality.ContractError("merged", n_fail)
+        quality.raise_on_failures(quality.validate_merged(catalogue))
     merged.write.mode("overwrite").parquet(output)
     written = spark.read.parquet(output)
     failures = quality.validate_merged(written.drop("topCast"))
     if not strict:
-        n_fail = failures.count()
-        if n_fail:
-            log.warning("merged catalogue: %d contract failures", n_fail)
+        for row in quality.failure_report(failures).collect():  # a row for each check at most
+            log.warning("%s", quality.failure_line(row))
     return written, failures
 
 

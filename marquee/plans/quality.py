@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import quality as q
 from marquee.operators import recommend as rec
+from marquee.operators.catalogue import merge_ratings
 from marquee.operators.features import scale_minmax
 from marquee.operators.lookup import resolve_seeds, title_keys
 from marquee.operators.neighbours import top_k_neighbours
 from marquee.plans.catalogue import TYPED_BASICS_CTE, TYPED_RATINGS_CTE
 from marquee.plans.context import Catalogue
 from marquee.session import fresh_location
+from marquee.sources import dumps, schemas
 
 # The index smoke test: probe answer size and the catalogue size it expects.
 SMOKE_TOP_K = 5
@@ -72,7 +76,7 @@ def check_raw_inputs(
         flagged.where(~F.col("_bad")).drop("_bad").write.mode("overwrite").parquet(f"{location}/{name}/clean")
     failures = q.validate_basics(c.basics).unionByName(q.validate_ratings(c.ratings))
     if raise_on_failure:
-        q.raise_on_failures(failures, "raw inputs", lazy=lazy)
+        q.raise_on_failures(failures, lazy=lazy)
     return failures
 
 
@@ -81,6 +85,46 @@ def validate_raw_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_raw_inputs(spark, data_dir, fresh_location(spark, "raw-checks"), raise_on_failure=False)
 
 
+def stage_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failures of every validation stage of a training run, raw dumps to features.
+
+    A column that the dumps lack, or have with another type, fails once in every
+    stage that declares it; later stages then go on with nulls in its place.
+    """
+    raw = {
+        name: spark.read.parquet(dumps.table_path(data_dir, name)) for name in ("title_basics", "title_ratings")
+    }
+    basics_faults = q.column_faults(raw["title_basics"].schema, schemas.BASICS_TEXT)
+    ratings_faults = q.column_faults(raw["title_ratings"].schema, schemas.RATINGS)
+    basics = dumps.coerce_basics(q.with_declared_columns(raw["title_basics"], schemas.BASICS_TEXT))
+    ratings = dumps.coerce_ratings(q.with_declared_columns(raw["title_ratings"], schemas.RATINGS))
+    c = Catalogue(spark, data_dir, merged=merge_ratings(basics, ratings))
+    both = ratings_faults | basics_faults
+    stages = [
+        ("basics", q.validate_basics(basics), basics_faults),
+        ("ratings", q.validate_ratings(ratings), ratings_faults),
+        ("merged", q.validate_merged(c.merged), both),
+        ("filtered", q.validate_filtered(c.processed), both),
+        ("features", features_failures(c), both),
+    ]
+    found = [q.without_faulty(failures, schema, faults) for schema, failures, faults in stages]
+    return reduce(DataFrame.unionByName, found)
+
+
+def validate_stages(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Which checks fail in any validation stage, how often, and on which titles first.
+
+    All stages run in any case; with ``strict`` the job then ends in a
+    ``ContractError`` that names every failed check.
+    """
+    report = q.failure_report(stage_failures(spark, data_dir))
+    if strict:
+        rows = report.orderBy("schema", "column", "check").collect()
+        if rows:
+            raise q.ContractError(rows)
+    return report
+
+
 def smoke_checks(c: Catalogue, index: DataFrame | None = None) -> DataFrame:
     """Index smoke test rows (check, passed, blocking) with the overall verdict.
 

@@ -192,31 +192,28 @@ def train(
     reports: bool = True,
     title_types: Sequence[str] = DEFAULT_TITLE_TYPES,
     merged: DataFrame | None = None,
+    dump: str = "",
 ) -> TrainingRun:
     """Run the whole training job, writing everything under ``location``.
 
     ``merged`` is the table that ingest wrote; without it the dumps in
     ``data_dir`` are joined and written once, and every step reads that table.
+    ``dump`` is the ending of those dumps' names.
     """
     if merged is None:
-        Catalogue(spark, data_dir).merged.write.mode("overwrite").parquet(f"{location}/catalogue")
+        Catalogue(spark, data_dir, dump=dump).merged.write.mode("overwrite").parquet(f"{location}/catalogue")
         merged = spark.read.parquet(f"{location}/catalogue")
     c = Catalogue(spark, data_dir, min_votes=min_votes, min_year=min_year, title_types=title_types, merged=merged)
     config = {"min_votes": min_votes, "min_year": min_year, "title_types": list(c.title_types), "strict": strict}
     # Independent jobs are submitted from a few threads so their small stages
     # share the cluster instead of queueing one behind another.
     with ThreadPoolExecutor(max_workers=2) as pool:
-        counts = dict(
-            pool.map(
-                lambda item: (item[0], item[1].count()),
-                [("merged", q.validate_merged(c.merged)), ("features", features_failures(c))],
-            )
-        )
-    for schema, n_fail in counts.items():
-        if n_fail:
-            log.warning("%s contract: %d failure(s)", schema, n_fail)
-            if strict:
-                raise q.ContractError(schema, n_fail)
+        reports_of = pool.map(lambda f: q.failure_report(f).collect(), [q.validate_merged(c.merged), features_failures(c)])
+        failed = [row for rows in reports_of for row in rows]
+    for row in failed:
+        log.warning("%s", q.failure_line(row))
+    if strict and failed:
+        raise q.ContractError(failed)
     with ThreadPoolExecutor(max_workers=2) as pool:
         wrote = [
             pool.submit(store.save_index, spark, f"{location}/model", c.index, c.fitted, {"config": config}),

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marquee.functions.numeric import lenient_double, lenient_flag, nan_to_null
 from marquee.functions.text import null_if_missing
@@ -21,9 +22,9 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
     """Read a table of the folder with its declared schema (bound by name)."""
-    schema = schemas.TABLE_SCHEMAS[name]
+    schema = schema or schemas.TABLE_SCHEMAS[name]
     return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
@@ -71,7 +72,7 @@ def coerce_principals(raw: DataFrame) -> DataFrame:
 
 def scan_basics(spark: SparkSession, data_dir: str, name: str = "title_basics") -> DataFrame:
     """Typed basics rows of one of the folder's basics tables."""
-    return coerce_basics(read_table(spark, data_dir, name))
+    return coerce_basics(read_table(spark, data_dir, name, schemas.BASICS_TEXT))
 
 
 def scan_ratings(spark: SparkSession, data_dir: str, name: str = "title_ratings") -> DataFrame:
@@ -80,7 +81,7 @@ def scan_ratings(spark: SparkSession, data_dir: str, name: str = "title_ratings"
     for field in schemas.RATINGS:
         if found.get(field.name) != field.dataType.simpleString():
             raise ValueError(f"{name}.{field.name} is {found.get(field.name, 'missing')}, not {field.dataType.simpleString()}")
-    return coerce_ratings(read_table(spark, data_dir, name))
+    return coerce_ratings(read_table(spark, data_dir, name, schemas.RATINGS))
 
 
 def scan_principals(spark: SparkSession, data_dir: str) -> DataFrame:

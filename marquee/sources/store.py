@@ -79,6 +79,42 @@ def load_index(spark: SparkSession, location: str) -> SavedIndex:
     return SavedIndex(index, vocab, ranges, feat.collect_transforms(vocab, ranges))
 
 
+def serve_version(spark: SparkSession, location: str, version: str) -> None:
+    """Make ``version`` the one that readers of ``location`` use from now on.
+
+    Every switch adds a file under ``served`` with the next number as its name.  It
+    appears there complete by a rename, so readers find either the former version
+    or the new one, and the files are a history to go back by.
+    """
+    path, fs = _file_system(spark, f"{location}/served")
+    number = max(_served_numbers(fs, path), default=0) + 1
+    draft, final = (spark._jvm.org.apache.hadoop.fs.Path(path, name) for name in (f".{version}", f"{number:08d}"))
+    out = fs.create(draft, True)
+    out.write(bytearray(version.encode()))
+    out.close()
+    if not fs.rename(draft, final):
+        raise RuntimeError(f"another run has switched {location} meanwhile")
+
+
+def served_version(spark: SparkSession, location: str) -> str | None:
+    """The version that ``serve_version`` named last, or None before the first."""
+    path, fs = _file_system(spark, f"{location}/served")
+    numbers = _served_numbers(fs, path)
+    if not numbers:
+        return None
+    return spark.read.text(f"{location}/served/{max(numbers):08d}").first()["value"]
+
+
+def _file_system(spark: SparkSession, path: str):
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath, jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def _served_numbers(fs, path) -> list[int]:
+    names = [f.getPath().getName() for f in fs.listStatus(path)] if fs.exists(path) else []
+    return [int(name) for name in names if name.isdigit()]
+
+
 def save_metadata(metadata: DataFrame, location: str) -> None:
     """Write the eight display columns that exist in ``metadata``."""
     cols = [c for c in schemas.METADATA.names if c in metadata.columns]

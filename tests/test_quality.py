@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+import os
+from collections import defaultdict
+
+import pytest
+
 from marquee.operators import quality as q
+from marquee.plans import quality as jobs
 from marquee.sources.dumps import coerce_basics
 
 
@@ -82,3 +88,47 @@ def test_filtered_faults(spark):
     }
     empty = q.validate_filtered(spark.createDataFrame([], schema)).collect()
     assert [(r["column"], r["check"]) for r in empty] == [("*", "min_rows")]
+
+
+def test_stage_report_sums_up_every_contract(spark, odd):
+    every = (jobs.validate_basics, jobs.validate_ratings, jobs.validate_merged, jobs.validate_filtered, jobs.validate_features)
+    keys = defaultdict(list)
+    for r in (r for job in every for r in job(spark, odd).collect()):
+        keys[r["schema"], r["column"], r["check"]].append(r["key"])
+    report = jobs.validate_stages(spark, odd).collect()
+    expected = {check: (len(found), sorted({k for k in found if k})[:10]) for check, found in keys.items()}
+    assert {(r["schema"], r["column"], r["check"]): (r["n_failures"], r["first_keys"]) for r in report} == expected
+    assert len(report) == len(expected) > 5
+    with pytest.raises(q.ContractError) as error:
+        jobs.validate_stages(spark, odd, strict=True)
+    for (schema, column, check), (n, _) in expected.items():
+        assert f"{schema}.{column} {check}: {n}" in str(error.value)
+
+
+def test_absent_and_mistyped_columns_fail_once_per_stage(spark, small, tmp_path):
+    os.symlink(f"{small}/probe_titles.parquet", tmp_path / "probe_titles.parquet")
+    basics = spark.read.parquet(f"{small}/title_basics.parquet").drop("genres")
+    basics.write.parquet(str(tmp_path / "title_basics.parquet"))
+    ratings = spark.read.parquet(f"{small}/title_ratings.parquet")
+    ratings.withColumn("averageRating", ratings["averageRating"].cast("string")).write.parquet(str(tmp_path / "title_ratings.parquet"))
+    report = jobs.validate_stages(spark, str(tmp_path)).collect()
+    found = {(r["schema"], r["column"]): (r["check"], r["n_failures"], r["first_keys"]) for r in report if r["column"] in ("genres", "averageRating")}
+    later = ("merged", "filtered", "features")
+    assert found == {(s, "genres"): ("present", 1, []) for s in ("basics", *later)} | {(s, "averageRating"): ("type", 1, []) for s in ("ratings", *later)}
+    assert ("filtered", "*", "min_rows") in {(r["schema"], r["column"], r["check"]) for r in report}
+
+
+def test_errors_name_the_failed_checks(spark):
+    rows = [("ratings", "numVotes", "not_null", f"tt{i % 12:02d}", "null") for i in range(30)] + [("ratings", "*", "min_rows", None, "0")]
+    failures = spark.createDataFrame(rows, ", ".join(f"{c} STRING" for c in q.FAILURE_COLUMNS))
+    with pytest.raises(q.ContractError) as error:
+        q.raise_on_failures(failures)
+    assert error.value.n_failures == 31
+    assert str(error.value).splitlines()[1:] == [
+        "ratings.* min_rows: 1",
+        "ratings.numVotes not_null: 30, first on " + ", ".join(f"tt{i:02d}" for i in range(10)),
+    ]
+    with pytest.raises(q.ContractError) as error:
+        q.raise_on_failures(failures, lazy=False)
+    assert error.value.n_failures == 1
+    q.raise_on_failures(failures.limit(0))
