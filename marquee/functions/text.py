@@ -1,4 +1,4 @@
-"""String expressions: Unicode-aware stripping, lookup keys and n-grams."""
+"""String expressions: Unicode-aware stripping, lookup keys and splitting."""
 
 from __future__ import annotations
 
@@ -38,45 +38,3 @@ def null_if_missing(col: Column | str) -> Column:
     """The dumps' missing marker: the exact text ``\\N`` or the empty text."""
     c = F.col(col) if isinstance(col, str) else col
     return F.when((c == F.lit("\\N")) | (c == F.lit("")), F.lit(None).cast("string")).otherwise(c)
-
-
-def grams(col: Column | str, size: int) -> Column:
-    """Distinct substrings of ``size`` characters; the whole text when shorter.
-
-    Texts shorter than ``size`` yield themselves, so every non-empty text has at
-    least one gram.  Empty or null text yields an empty array.
-    """
-    c = F.col(col) if isinstance(col, str) else col
-    n = F.length(c)
-    sliding = F.transform(
-        F.sequence(F.lit(1), n - F.lit(size - 1)), lambda i: F.substring(c, i, size)
-    )
-    return (
-        F.when(c.isNull() | (n == 0), F.array().cast("array<string>"))
-        .when(n < size, F.array(c))
-        .otherwise(F.array_distinct(sliding))
-    )
-
-
-def grams_of_sizes(col: Column | str, sizes) -> Column:
-    """Distinct substrings of each given length (only full-length ones)."""
-    c = F.col(col) if isinstance(col, str) else col
-    n = F.length(c)
-    parts = [
-        F.when(n >= size, F.transform(F.sequence(F.lit(1), n - F.lit(size - 1)), _substring_at(c, size))).otherwise(
-            F.array().cast("array<string>")
-        )
-        for size in sizes
-    ]
-    if not parts:
-        return F.array().cast("array<string>")
-    return F.array_distinct(F.flatten(F.array(*parts)))
-
-
-def _substring_at(c: Column, size: int):
-    # One-argument lambda: Spark passes (element, index) to two-argument ones.
-    def at(i: Column) -> Column:
-        return F.substring(c, i, size)
-
-    return at
-

@@ -1,24 +1,35 @@
 """Title lookups: keys, ids, namesakes and seed resolution.
 
 Containment ("the key contains the query, or the query contains the key") has
-no equality to join on.  Instead of a nested-loop join, both directions are
-turned into equi-joins on a short gram: if ``a`` contains ``b`` then every
-substring of ``b`` occurs in ``a``, so it is enough to join on one gram of
-``b`` -- the rarest one, to keep candidate lists short even when a gram such
-as "the" is everywhere -- and verify the containment on the candidates.  The
-result is exact; no candidate list is capped.
+no equality to join on.  A block of texts to look for becomes one automaton that
+finds them all in a single pass over a text, so every text is read once per
+block, whatever the number of matches.
 """
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.numeric import floor_int
-from marquee.functions.text import grams, grams_of_sizes, lookup_key
+from marquee.functions.text import lookup_key
+from marquee.operators import blocks
+from marquee.operators.blocks import compare_blocks
 from marquee.session import work_root
+from marquee.sources.shipping import ship_by_value
+
+ship_by_value(sys.modules[__name__])
+ship_by_value(blocks)
 
-GRAM_SIZE = 3
+# Texts that one automaton looks for, and texts that one task reads with it.
+WANTED_PER_BLOCK = 20_000
+READ_PER_BLOCK = 200_000
+HITS_AT_ONCE = 1_000_000
 
 
 def title_keys(index: DataFrame) -> DataFrame:
@@ -43,65 +54,88 @@ def same_title(requests: DataFrame, catalogue: DataFrame, request_col: str = "pr
     )
 
 
-def _rarest_gram(grams_df: DataFrame, freq: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key, the gram with the fewest occurrences on the other side (ties: smallest).
+def texts_within(wanted: list[str], texts: list[str]) -> Iterator[list[tuple[int, bool, int]]]:
+    """For each text, (place in ``wanted``, whether it only comes later, place of the text).
 
-    Grams that never occur on the other side have frequency 0, which makes the
-    row impossible to match; such rows are dropped.
+    The flag is false where the text starts with what was looked for.
     """
-    return (
-        grams_df.join(freq, on="_g", how="left")
-        .groupBy(*keys)
-        .agg(F.min(F.struct(F.coalesce(F.col("_df"), F.lit(0)).alias("n"), F.col("_g").alias("g"))).alias("_s"))
-        .where(F.col("_s.n") > 0)
-        .select(*keys, F.col("_s.g").alias("_g"))
-    )
-
-
-def _gram_sizes(df: DataFrame, col: str) -> list[int]:
-    """The distinct min(GRAM_SIZE, length) values of a text column (at most GRAM_SIZE)."""
-    rows = df.select(F.least(F.length(col), F.lit(GRAM_SIZE)).alias("s")).where(F.col("s") > 0).distinct()
-    return sorted(r["s"] for r in rows.collect())
-
-
-def _spread(df: DataFrame) -> DataFrame:
-    """Spread a small but CPU-heavy table over every core.
-
-    Adaptive execution packs small shuffle outputs into one partition; an
-    explicit partition count is kept, so the per-row gram work runs in parallel.
-    """
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
-
-
-def contained_pairs(queries: DataFrame, targets: DataFrame, q: str = "q", t: str = "t") -> DataFrame:
+    import ahocorasick
+
+    automaton = ahocorasick.Automaton()
+    for i, text in enumerate(wanted):
+        automaton.add_word(text, (i, len(text)))
+    automaton.make_automaton()
+    for place, text in enumerate(texts):
+        first: dict[int, bool] = {}
+        for end, (i, length) in automaton.iter(text):
+            first.setdefault(i, end >= length)
+        yield [(i, later, place) for i, later in first.items()]
+
+
+def first_hits(hits: np.ndarray, keep: int | None) -> np.ndarray:
+    """The first ``keep`` (wanted, later, text) rows of each wanted text, in order."""
+    hits = hits[np.lexsort(hits.T[::-1])]
+    if keep is None or not len(hits):
+        return hits
+    starts = np.flatnonzero(np.diff(hits[:, 0], prepend=-1))
+    rank = np.arange(len(hits)) - np.repeat(starts, np.diff(np.append(starts, len(hits))))
+    return hits[rank < keep]
+
+
+def contained_pairs(
+    queries: DataFrame,
+    targets: DataFrame,
+    q: str = "q",
+    t: str = "t",
+    keep: int | None = None,
+    order: tuple[str, ...] = (),
+    starts_first: bool = False,
+) -> DataFrame:
     """Pairs (q, target row) where the target text contains the query text.
 
     ``queries``: distinct, non-empty texts in column ``q``.  ``targets``: rows
-    with a text column ``t`` and any payload columns, which are kept.  The
-    join key is the query's rarest gram among the target grams; targets only
-    need grams of the lengths that query signatures can have.
+    with a text column ``t`` and any payload columns, which are kept.  With
+    ``keep``, each block of targets gives at most that many rows per query, the
+    first ones by the columns ``order``; with ``starts_first``, targets that start
+    with the query come before all others.
     """
-    sizes = _gram_sizes(queries, q)
-    tgrams = _spread(targets).select("*", F.explode(grams_of_sizes(t, sizes)).alias("_g"))
-    freq = tgrams.groupBy("_g").agg(F.count(F.lit(1)).alias("_df"))
-    qgrams = _spread(queries.select(q)).select(q, F.explode(grams(q, GRAM_SIZE)).alias("_g"))
-    sig = _rarest_gram(qgrams, freq, [q])
-    return sig.join(tgrams, on="_g", how="inner").where(F.col(t).contains(F.col(q))).drop("_g")
-
 
-def containing_pairs(queries: DataFrame, targets: DataFrame, q: str = "q", t: str = "t") -> DataFrame:
+    def compare(wanted: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(list(order)) if order else rows
+        found, fresh = np.empty((0, 3), np.int64), []
+        for hits in texts_within(wanted[q].tolist(), rows[t].tolist()):
+            fresh += [(i, later and starts_first, place) for i, later, place in hits]
+            if len(fresh) > HITS_AT_ONCE:
+                found, fresh = first_hits(np.concatenate([found, np.array(fresh, np.int64)]), keep), []
+        found = first_hits(np.concatenate([found, np.array(fresh, np.int64).reshape(-1, 3)]), keep)
+        pairs = rows.iloc[found[:, 2]].reset_index(drop=True)
+        pairs.insert(0, q, wanted[q].to_numpy()[found[:, 0]])
+        return pairs
+
+    kinds = ", ".join(f"`{name}` {kind}" for name, kind in [(q, "string"), *targets.dtypes])
+    return compare_blocks(queries.select(q), targets.where(F.length(t) > 0), compare, kinds, WANTED_PER_BLOCK, READ_PER_BLOCK)
+
+
+def containing_pairs(
+    queries: DataFrame, targets: DataFrame, q: str = "q", t: str = "t", order: tuple[str, ...] = ()
+) -> DataFrame:
     """Pairs (q, target row) where the query text contains the target text.
 
-    The join key is each target's rarest gram among the query grams; queries
-    only need grams of the lengths that target signatures can have.
+    With ``order``, each block of targets gives one row per query: the first one by
+    these columns.
     """
-    sizes = _gram_sizes(targets, t)
-    qgrams = _spread(queries.select(q)).select(q, F.explode(grams_of_sizes(q, sizes)).alias("_g"))
-    freq = qgrams.groupBy("_g").agg(F.count(F.lit(1)).alias("_df"))
-    payload = [c for c in targets.columns if c != t]
-    tgrams = _spread(targets).select(t, *payload, F.explode(grams(t, GRAM_SIZE)).alias("_g"))
-    sig = _rarest_gram(tgrams, freq, [t, *payload])
-    return sig.join(qgrams, on="_g", how="inner").where(F.col(q).contains(F.col(t))).drop("_g")
+
+    def compare(rows: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(list(order)).drop_duplicates(t) if order else rows
+        wanted, texts = rows[t].drop_duplicates().tolist(), asked[q].tolist()
+        found = []
+        for hits in texts_within(wanted, texts):
+            found += [min(hits)] if order and hits else hits
+        pairs = pd.DataFrame({q: [texts[place] for _, _, place in found], t: [wanted[i] for i, _, _ in found]}, dtype=object)
+        return pairs.merge(rows, on=t)[[q, *rows.columns]]
+
+    kinds = ", ".join(f"`{name}` {kind}" for name, kind in [(q, "string"), *targets.dtypes])
+    return compare_blocks(targets.where(F.length(t) > 0), queries.select(q), compare, kinds, WANTED_PER_BLOCK, READ_PER_BLOCK)
 
 
 def partial_key_matches(keys_wanted: DataFrame, keys: DataFrame) -> DataFrame:
@@ -115,11 +149,11 @@ def partial_key_matches(keys_wanted: DataFrame, keys: DataFrame) -> DataFrame:
     if empty is not None:
         return keys_wanted.select("k", F.lit(empty).alias("seed_tconst"))
     wanted = keys_wanted.select(F.col("k").alias("q"))
-    targets = keys.select(F.col("title_key").alias("t"), F.col("tconst")).where(F.length("t") > 0)
-    both = contained_pairs(wanted, targets).select("q", "t", "tconst").unionByName(
-        containing_pairs(wanted, targets).select("q", "t", "tconst")
-    )
-    best = both.groupBy("q").agg(F.min(F.struct(F.length("t").alias("len"), F.col("tconst"))).alias("_b"))
+    targets = keys.select(F.col("title_key").alias("t"), F.length("title_key").alias("len"), "tconst").where(F.col("len") > 0)
+    best_first = ("len", "tconst")
+    inside = containing_pairs(wanted, targets, order=best_first)
+    around = contained_pairs(wanted, targets, keep=1, order=best_first)
+    best = inside.unionByName(around).groupBy("q").agg(F.min(F.struct("len", "tconst")).alias("_b"))
     return best.select(F.col("q").alias("k"), F.col("_b.tconst").alias("seed_tconst"))
 
 
