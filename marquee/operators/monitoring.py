@@ -48,18 +48,28 @@ def window_start(ts: str | Column, seconds: int) -> Column:
     return F.timestamp_micros(F.floor(F.unix_micros(c) / F.lit(us)).cast("bigint") * F.lit(us))
 
 
-def stream_window_start(ts: str, seconds: int) -> Column:
-    """Window start for streams: ``window`` carries the watermark to the state store."""
-    return F.window(F.col(ts), f"{seconds} seconds").start
+def by_window(requests: DataFrame, seconds: int) -> Column:
+    """Column ``window_start`` to group requests by their completion time.
+
+    Only a whole ``window`` carries the watermark to a stream's state store, which
+    then drops windows that no late row can reach any more.  ``starts_only`` turns
+    it into its start once the rows are grouped.
+    """
+    window = F.window("ts", f"{seconds} seconds") if requests.isStreaming else window_start("ts", seconds)
+    return window.alias("window_start")
+
+
+def starts_only(grouped: DataFrame) -> DataFrame:
+    """``window_start`` as a timestamp, also where a stream was grouped by whole windows."""
+    return grouped.withColumn("window_start", F.col("window_start.start")) if grouped.isStreaming else grouped
 
 
 def request_rate(requests: DataFrame, seconds: int = 60) -> DataFrame:
     """Requests per second by endpoint and status code per tumbling window."""
-    start = stream_window_start("ts", seconds) if requests.isStreaming else window_start("ts", seconds)
-    grouped = requests.groupBy(start.alias("window_start"), "endpoint", "status_code").agg(
+    grouped = requests.groupBy(by_window(requests, seconds), "endpoint", "status_code").agg(
         F.count(F.lit(1)).alias("count")
     )
-    return grouped.select(
+    return starts_only(grouped).select(
         "window_start", "endpoint", "status_code", "count", (F.col("count") / F.lit(float(seconds))).alias("rate")
     )
 
@@ -83,19 +93,19 @@ def outcome_rate(requests: DataFrame, seconds: int = 300) -> DataFrame:
     grouped = (
         requests.withColumn("outcome", o)
         .where(F.col("outcome").isNotNull())
-        .groupBy(window_start("ts", seconds).alias("window_start"), "endpoint", "outcome")
+        .groupBy(by_window(requests, seconds), "endpoint", "outcome")
         .agg(F.count(F.lit(1)).alias("count"))
     )
-    return grouped.withColumn("rate", F.col("count") / F.lit(float(seconds)))
+    return starts_only(grouped).withColumn("rate", F.col("count") / F.lit(float(seconds)))
 
 
 def error_rate(requests: DataFrame, seconds: int = 300) -> DataFrame:
     """Handler errors (404/500 on recommend and search) per second and as a share of requests, per window and endpoint."""
     is_err = F.col("endpoint").isin(*HANDLER_ENDPOINTS) & F.col("status_code").isin(404, 500)
-    grouped = requests.groupBy(window_start("ts", seconds).alias("window_start"), "endpoint").agg(
+    grouped = requests.groupBy(by_window(requests, seconds), "endpoint").agg(
         F.count(F.lit(1)).alias("requests"), F.count_if(is_err).alias("errors")
     )
-    return grouped.select(
+    return starts_only(grouped).select(
         "window_start",
         "endpoint",
         "requests",
@@ -122,7 +132,7 @@ def observations(requests: DataFrame, seconds: int = 300) -> DataFrame:
         F.when((ep == "/search") & (st == 200), obs("search_results", F.col("n_results"))),
     )
     return (
-        requests.select(window_start("ts", seconds).alias("window_start"), F.explode(F.array_compact(items)).alias("o"))
+        requests.select(by_window(requests, seconds), F.explode(F.array_compact(items)).alias("o"))
         .select(F.col("o.metric").alias("metric"), "window_start", F.col("o.v").alias("v"))
         .where(F.col("v").isNotNull())
     )
@@ -140,30 +150,27 @@ def _bucket_index(metric_bounds: dict[str, tuple[float, ...]]) -> Column:
     return expr
 
 
-def cumulative_buckets(obs: DataFrame, metric_bounds: dict[str, tuple[float, ...]]) -> DataFrame:
-    """(metric, window_start, le, count) with count = observations <= le.
+def bucket_counts(obs: DataFrame, metric_bounds: dict[str, tuple[float, ...]]) -> DataFrame:
+    """(metric, window_start, buckets) with an array of (le, count), count = observations <= le.
 
-    Observations are counted once per (metric, window, bucket) -- a grouped
-    count with map-side combining -- and only then expanded to every bound and
-    accumulated, so the expansion touches counters, not events.
+    One aggregation with a counter per bound, so that a stream keeps one row of
+    state per metric and window.
     """
-    spark = obs.sparkSession
-    counts = obs.groupBy("metric", "window_start", _bucket_index(metric_bounds).alias("idx")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    bounds = spark.createDataFrame(
-        [(m, i, float(b)) for m, bs in metric_bounds.items() for i, b in enumerate(tuple(bs) + (INF,))],
-        "metric STRING, idx INT, le DOUBLE",
-    )
-    grid = counts.select("metric", "window_start").distinct().join(bounds, on="metric", how="inner")
-    filled = grid.join(counts, on=["metric", "window_start", "idx"], how="left")
-    w = Window.partitionBy("metric", "window_start").orderBy("idx").rowsBetween(Window.unboundedPreceding, 0)
-    return filled.select(
-        "metric",
-        "window_start",
-        "le",
-        F.sum(F.coalesce(F.col("n"), F.lit(0))).over(w).cast("bigint").alias("count"),
-    )
+    longest = max(map(len, metric_bounds.values())) + 1
+    counters = [F.count_if(F.col("_bucket") <= i).alias(f"_n{i}") for i in range(longest)]
+    counted = obs.withColumn("_bucket", _bucket_index(metric_bounds)).groupBy("metric", "window_start").agg(*counters)
+    buckets = None
+    for metric, bounds in metric_bounds.items():
+        own = F.array(
+            *[F.struct(F.lit(float(b)).alias("le"), F.col(f"_n{i}").alias("count")) for i, b in enumerate((*bounds, INF))]
+        )
+        buckets = F.when(F.col("metric") == metric, own) if buckets is None else buckets.when(F.col("metric") == metric, own)
+    return starts_only(counted).select("metric", "window_start", buckets.alias("buckets"))
+
+
+def cumulative_buckets(obs: DataFrame, metric_bounds: dict[str, tuple[float, ...]]) -> DataFrame:
+    """(metric, window_start, le, count) with count = observations <= le."""
+    return bucket_counts(obs, metric_bounds).select("metric", "window_start", F.inline("buckets"))
 
 
 def bucket_histogram(requests: DataFrame, seconds: int = 300) -> DataFrame:
@@ -172,55 +179,44 @@ def bucket_histogram(requests: DataFrame, seconds: int = 300) -> DataFrame:
 
 
 def interpolated_quantiles(buckets: DataFrame, quantiles: dict[str, tuple[float, ...]]) -> DataFrame:
-    """Percentiles per (metric, window) interpolated inside cumulative buckets.
+    """Percentiles per (metric, window) interpolated inside (metric, window_start, le, count) rows."""
+    per_window = buckets.groupBy("metric", "window_start").agg(
+        F.array_sort(F.collect_list(F.struct("le", "count"))).alias("buckets")
+    )
+    return quantiles_of(per_window, quantiles)
+
+
+def quantiles_of(counted: DataFrame, quantiles: dict[str, tuple[float, ...]]) -> DataFrame:
+    """(metric, window_start, q, value) from the rows of ``bucket_counts``.
 
     The first bucket whose cumulative count reaches q * total is taken and the
     value interpolated linearly between its bound and the previous one (0 and
     0 before the first).  A first bucket with bound <= 0 gives its bound; the
-    +Inf bucket gives the highest finite bound.
+    +Inf bucket gives the highest finite bound.  Every step looks at one row, so
+    streams can take it too.
     """
-    spark = buckets.sparkSession
-    qs = spark.createDataFrame(
-        [(m, float(q)) for m, ql in quantiles.items() for q in ql], "metric STRING, q DOUBLE"
-    )
+    of_metric = F.create_map(*[x for m, qs in quantiles.items() for x in (F.lit(m), F.array(*map(F.lit, qs)))])
     # Each array lookup becomes its own column, computed once per row.
-    per = buckets.groupBy("metric", "window_start").agg(
-        F.array_sort(F.collect_list(F.struct("le", "count"))).alias("b")
-    )
-    per = per.select(
-        "metric",
-        "window_start",
-        "b",
-        F.try_element_at("b", F.lit(-1))["count"].alias("total"),
-        F.try_element_at(F.filter("b", lambda e: e["le"] < F.lit(INF)), F.lit(-1))["le"].alias("finite_top"),
-    ).where(F.col("total") > 0)
-    x = per.join(qs, on="metric", how="inner").withColumn("r", F.col("q") * F.col("total"))
-    x = x.withColumn("hit", F.try_element_at(F.filter("b", lambda e: e["count"] >= F.col("r")), F.lit(1)))
-    x = x.withColumn("before", F.filter("b", lambda e: e["le"] < F.col("hit")["le"]))
-    x = x.select(
-        "metric",
-        "window_start",
-        "q",
-        "r",
-        "finite_top",
-        F.col("hit")["le"].alias("upper"),
-        F.col("hit")["count"].cast("double").alias("c"),
-        (F.size("before") == 0).alias("first"),
-        F.try_element_at("before", F.lit(-1)).alias("prev"),
+    x = counted.where(F.element_at("buckets", -1)["count"] > 0).select(
+        "metric", "window_start", "buckets", F.explode(of_metric[F.col("metric")]).alias("q")
     )
-    lower = F.coalesce(F.col("prev")["le"], F.lit(0.0))
-    c_prev = F.coalesce(F.col("prev")["count"], F.lit(0)).cast("double")
+    x = x.withColumn("r", F.col("q") * F.element_at("buckets", -1)["count"])
+    x = x.withColumn("before", F.filter("buckets", lambda b: b["count"] < F.col("r")))
+    x = x.withColumn("at", F.element_at("buckets", F.size("before") + 1))
+    x = x.withColumn("previous", F.try_element_at("before", F.lit(-1)))
+    upper, lower = F.col("at")["le"], F.coalesce(F.col("previous")["le"], F.lit(0.0))
+    below = F.coalesce(F.col("previous")["count"], F.lit(0)).cast("double")
     value = (
-        F.when(F.col("upper") == F.lit(INF), F.col("finite_top"))
-        .when(F.col("first") & (F.col("upper") <= 0), F.col("upper"))
-        .otherwise(lower + (F.col("upper") - lower) * (F.col("r") - c_prev) / (F.col("c") - c_prev))
+        F.when(upper == F.lit(INF), F.try_element_at("buckets", F.lit(-2))["le"])
+        .when((F.size("before") == 0) & (upper <= 0), upper)
+        .otherwise(lower + (upper - lower) * (F.col("r") - below) / (F.col("at")["count"].cast("double") - below))
     )
     return x.select("metric", "window_start", "q", value.alias("value"))
 
 
 def bucket_quantiles(requests: DataFrame, seconds: int = 300) -> DataFrame:
     """Dashboard percentiles interpolated from the cumulative bucket histograms."""
-    return interpolated_quantiles(bucket_histogram(requests, seconds), DASHBOARD_QUANTILES)
+    return quantiles_of(bucket_counts(observations(requests, seconds), HISTOGRAM_BOUNDS), DASHBOARD_QUANTILES)
 
 
 _MINUTE_US = 60_000_000

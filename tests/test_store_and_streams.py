@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import os
 import tempfile
+from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
@@ -117,6 +118,44 @@ def test_streams_over_a_log_that_arrives_in_parts(spark, small, tmp_path):
     assert_same_rows(_answers(totals), _answers(monitoring.service_totals(spark, small)))
 
 
+def _panels(spark, folder) -> list[tuple]:
+    """The dashboard's rows worked out from the batch jobs."""
+    errors = monitoring.error_rate(spark, folder).collect()
+    requests = defaultdict(int)
+    for r in errors:
+        requests[r["window_start"]] += r["requests"]
+    rows = [("request_rate", start, "all", None, n / 300) for start, n in requests.items()]
+    for r in monitoring.outcome_rate(spark, folder).collect():
+        rows.append(("outcome_rate", r["window_start"], f"{r['endpoint']} {r['outcome']}", None, r["rate"]))
+    for panel in ("errors_per_s", "error_share"):
+        rows += [(panel, r["window_start"], r["endpoint"], None, r[panel]) for r in errors]
+    for r in monitoring.bucket_histogram(spark, folder).collect():
+        rows.append(("bucket_count", r["window_start"], r["metric"], r["le"], float(r["count"])))
+    for r in monitoring.bucket_quantiles(spark, folder).collect():
+        rows.append(("quantile", r["window_start"], r["metric"], r["q"], r["value"]))
+    return rows
+
+
+def test_dashboard_of_a_log_that_arrives_in_parts(spark, small, tmp_path):
+    log = pq.read_table(f"{small}/request_log.parquet").sort_by("logged_at")
+    cut, folder = len(log) // 4, tmp_path / "request_log.parquet"
+    folder.mkdir()
+    out, progress = f"{fresh_location(spark, 'test-dashboard')}/out", fresh_location(spark, "test-dashboard-progress")
+    for part in range(4):
+        # The last rows of a part come again in the next one.
+        start = max(0, part * cut - 5)
+        pq.write_table(log.slice(start, cut + 5 if part < 3 else None), folder / f"part-{part}.parquet")
+        if part != 1:  # stopped and started again, once with two new parts
+            streams = stream_metrics.run_dashboard(spark, str(tmp_path), out, progress)
+            for query in streams:
+                query.awaitTermination()
+    assert_same_rows(_answers(stream_metrics.dashboard(spark, out)), _panels(spark, small))
+    # Windows that no late row can reach have left the state.
+    windows = monitoring.error_rate(spark, small).count()
+    errors = [o for q in streams for o in q.lastProgress["stateOperators"] if o["operatorName"] == "stateStoreSave"][1]
+    assert errors["numRowsTotal"] < windows / 4
+
+
 def test_ratings_of_another_type_are_refused(spark, tmp_path):
     path = str(tmp_path / "title_ratings.parquet")
     spark.createDataFrame([("tt1", 7, 10)], "tconst string, averageRating int, numVotes long").write.parquet(path)
