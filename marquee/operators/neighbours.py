@@ -37,6 +37,9 @@ DEFAULT_BLOCK_ROWS = 65_536
 MIN_BLOCK_ROWS = 256
 BUCKET_ROWS = 4096
 SCORES_AT_ONCE = 1 << 22
+# Seeds of one group whose bounds are computed together, and rows they are tried on first.
+SEEDS_AT_ONCE = 1024
+TRIED_FIRST = 256
 
 _BLOCK_SCHEMA = "seed_tconst string, tconst string, title string, score double, rscore double"
 
@@ -74,6 +77,52 @@ def _top_rows(ranked: np.ndarray, valid: np.ndarray, k: int | None) -> np.ndarra
     return (above | (tied & (np.cumsum(tied, axis=1) <= room[:, None]))) & valid
 
 
+class Groups:
+    """Rows of a block by their 0/1 columns, with the norm of all other columns."""
+
+    def __init__(self, mat: np.ndarray, flags: np.ndarray):
+        self.sets, self.group = np.unique(mat[:, flags], axis=0, return_inverse=True)
+        self.group = self.group.ravel()
+        self.rest = np.sqrt((mat[:, ~flags] ** 2).sum(axis=1))
+        self.order = np.argsort(self.group, kind="stable")
+        self.starts = np.searchsorted(self.group[self.order], np.arange(len(self.sets) + 1))
+        self.low, self.high = (f.reduceat(self.rest[self.order], self.starts[:-1]) for f in (np.minimum, np.maximum))
+
+    def members(self, groups: np.ndarray) -> np.ndarray:
+        return np.concatenate([self.order[self.starts[g] : self.starts[g + 1]] for g in groups])
+
+
+def cosine_bounds(rest: np.ndarray, flags: np.ndarray, others: Groups) -> np.ndarray:
+    """(rows, groups) greatest cosines of rows, which all have ``flags``, with any row of each group.
+
+    With norms a and b outside the flags and c shared flags, the product of two
+    rows is at most ab + c.
+    """
+    shared, theirs = others.sets @ flags, others.sets.sum(axis=1)
+    a = rest[:, None]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        best = np.where(shared > 0, a * theirs / shared, np.inf)  # the b at which the bound is greatest
+        b = np.clip(best, others.low, others.high)
+        bounds = (a * b + shared) / np.sqrt((a**2 + flags.sum()) * (b**2 + theirs))
+    return np.nan_to_num(bounds, nan=0.0)
+
+
+def reachable(rows: np.ndarray, rest: np.ndarray, flags: np.ndarray, mat: np.ndarray, groups: Groups, k: int) -> np.ndarray:
+    """Places in ``mat`` of all rows that can be among the k best of any of ``rows``, in order."""
+    bounds = cosine_bounds(rest, flags, groups)
+    promising = np.argsort(-bounds.max(axis=0), kind="stable")
+    sizes = np.cumsum(np.diff(groups.starts)[promising])
+    if sizes[-1] <= TRIED_FIRST + k:
+        return np.arange(len(mat))
+    tried = mat[groups.members(promising[: np.searchsorted(sizes, TRIED_FIRST + k) + 1])[: TRIED_FIRST + k]]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        scores = rows @ tried.T / np.outer(np.linalg.norm(rows, axis=1), np.linalg.norm(tried, axis=1))
+    # One place more than k, as the seed itself may be among them.
+    reached = np.partition(np.nan_to_num(scores, nan=0.0), -(k + 1), axis=1)[:, -(k + 1)]
+    needed = (bounds >= reached[:, None] - 1e-8).any(axis=0)
+    return np.sort(groups.members(np.flatnonzero(needed)))
+
+
 def _score_pair_factory(k: int | None, exclude_self: bool):
     def score_pair(seeds: pd.DataFrame, cands: pd.DataFrame) -> pd.DataFrame:
         if seeds.empty or cands.empty:
@@ -84,33 +133,47 @@ def _score_pair_factory(k: int | None, exclude_self: bool):
         c_ids = cands["tconst"].to_numpy()
         c_titles = cands["title"].to_numpy()
         pos = pd.Series(np.arange(len(cands)), index=c_ids) if exclude_self else None
+        s_all = _stack(seeds["features"])
+        if k is None:
+            portions = [(np.arange(len(seeds)), np.arange(len(cands)))]
+        else:
+            flags = ((s_all == 0) | (s_all == 1)).all(axis=0) & ((c_mat == 0) | (c_mat == 1)).all(axis=0)
+            own, groups = Groups(s_all, flags), Groups(c_mat, flags)
+            members = (
+                (g, own.order[i : min(i + SEEDS_AT_ONCE, own.starts[g + 1])])
+                for g in range(len(own.sets))
+                for i in range(own.starts[g], own.starts[g + 1], SEEDS_AT_ONCE)
+            )
+            portions = ((m, reachable(s_all[m], own.rest[m], own.sets[g], c_mat, groups, k)) for g, m in members)
         out = []
         # Seeds are scored a chunk at a time, so memory stays the same
         # whatever the block size is.
-        chunk_rows = max(1, SCORES_AT_ONCE // len(cands))
-        for start in range(0, len(seeds), chunk_rows):
-            part = seeds.iloc[start : start + chunk_rows]
-            s_mat = _stack(part["features"])
+        chunks = (
+            (rows[i : i + size], cols)
+            for rows, cols in portions
+            for size in [max(1, SCORES_AT_ONCE // len(cols))]
+            for i in range(0, len(rows), size)
+        )
+        for rows, cols in chunks:
+            part = seeds.iloc[rows]
             s_norm = part["norm"].to_numpy(dtype=np.float64)
-            dots = s_mat @ c_mat.T
-            denom = np.outer(s_norm, c_norm)
+            dots = s_all[rows] @ c_mat[cols].T
+            denom = np.outer(s_norm, c_norm[cols])
             with np.errstate(divide="ignore", invalid="ignore"):
                 scores = np.where(denom > 0, dots / denom, 0.0)
             rscores = np.round(scores, 9)
             valid = np.ones_like(scores, dtype=bool)
             if exclude_self:
-                hit = part["seed_tconst"].map(pos)
-                rows = np.flatnonzero(hit.notna().to_numpy())
-                if rows.size:
-                    valid[rows, hit.to_numpy()[rows].astype(np.int64)] = False
+                itself = part["seed_tconst"].map(pos).fillna(-1).to_numpy(np.int64)
+                valid &= cols[None, :] != itself[:, None]
             keep = _top_rows(np.where(valid, rscores, -np.inf), valid, k)
             r_idx, c_idx = np.nonzero(keep)
             out.append(
                 pd.DataFrame(
                     {
                         "seed_tconst": part["seed_tconst"].to_numpy()[r_idx],
-                        "tconst": c_ids[c_idx],
-                        "title": c_titles[c_idx],
+                        "tconst": c_ids[cols[c_idx]],
+                        "title": c_titles[cols[c_idx]],
                         "score": scores[r_idx, c_idx],
                         "rscore": rscores[r_idx, c_idx],
                     }

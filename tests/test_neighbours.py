@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from marquee.operators import neighbours
 from marquee.operators.neighbours import approx_top_k_neighbours, block_scores, split_trees, top_k_neighbours, tree_codes
 from marquee.operators.recommend import answer_requests
 from marquee.operators.lookup import title_keys
@@ -52,6 +53,33 @@ def test_top_k_matches_brute_force(spark, block_rows):
     assert by_seed == _brute(rows, 5)
 
 
+def test_groups_of_flags_leave_rows_out_but_no_neighbour():
+    # Made-up titles: four numbers between 0 and 1 and up to three of twelve genres.
+    random = np.random.default_rng(4)
+    n, k = 6000, 10
+    mat = np.zeros((n, 16))
+    mat[:, :4] = random.random((n, 4)) * [1, 0.1, 0.3, 1]
+    for row, count in zip(mat, random.integers(0, 4, n)):
+        row[4 + random.choice(12, count, p=np.arange(12, 0, -1) / 78)] = 1
+    mat[50:60, :4] = 0  # only flags
+    mat[60:63] = 0
+    flags = np.arange(16) >= 4
+    own = neighbours.Groups(mat, flags)
+    norms = np.linalg.norm(mat, axis=1)
+    scored = 0
+    for g in range(len(own.sets)):
+        rows = own.members([g])
+        found = neighbours.reachable(mat[rows], own.rest[rows], own.sets[g], mat, own, k)
+        scored += len(rows) * len(found)
+        with np.errstate(invalid="ignore", divide="ignore"):
+            scores = np.nan_to_num(mat[rows] @ mat.T / np.outer(norms[rows], norms))
+        scores[np.arange(len(rows)), rows] = -1
+        best = np.partition(scores, -k, axis=1)[:, -k]
+        left_out = np.setdiff1d(np.arange(n), found)
+        assert (scores[:, left_out] < best[:, None] - 1e-9).all()
+    assert scored < 0.4 * n * n
+
+
 def test_seed_is_never_its_own_neighbour_but_twin_ranks_first(spark):
     index, _ = _index(spark)
     seeds = index.where(F.col("tconst") == "tt0000004").select(
