@@ -96,7 +96,7 @@ def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return old.join(new, on="metric", how="full").select("metric", "old_value", "new_value")
 
 
-def _valid_requests(c: Catalogue) -> DataFrame:
+def valid_requests(c: Catalogue) -> DataFrame:
     return rec.request_validity(c.recommend_requests()).where("valid").select("request_id", "title", "tconst", "top_k")
 
 
@@ -144,13 +144,13 @@ def replay(requests: DataFrame, old: Catalogue, new: Catalogue) -> DataFrame:
 def replay_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the logged recommend requests from the served and from the next index."""
     old = Catalogue(spark, data_dir)
-    return replay(_valid_requests(old), old, Catalogue(spark, data_dir, dump=NEXT_DUMP))
+    return replay(valid_requests(old), old, Catalogue(spark, data_dir, dump=NEXT_DUMP))
 
 
 def unmet_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requested titles without an exact match in the index, with demand and catalogue votes."""
     c = Catalogue(spark, data_dir)
-    resolved = resolve_seeds(_valid_requests(c), c.index, c.keys, "request_id")
+    resolved = resolve_seeds(valid_requests(c), c.index, c.keys, "request_id")
     unmet = (
         resolved.where(F.col("seed_tconst").isNull() | (F.col("matched_by") == "partial"))
         .groupBy(lookup_key("title").alias("title_key"))

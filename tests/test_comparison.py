@@ -62,7 +62,7 @@ def test_unmet_titles_count_requests_and_catalogue_rows(spark, medium):
     c = Catalogue(spark, medium)
     how = {r["request_id"]: r["matched_by"] for r in resolve_seed(spark, medium).collect()}
     wanted = defaultdict(int)
-    for r in comparison._valid_requests(c).collect():
+    for r in comparison.valid_requests(c).collect():
         if how[r["request_id"]] in (None, "partial") and r["title"].strip():
             wanted[r["title"].strip().lower()] += 1
     rated = defaultdict(list)
