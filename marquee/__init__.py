@@ -14,6 +14,6 @@ Layout:
 * ``streaming`` -- Structured Streaming versions of the serving and metric jobs.
 """
 
-from marquee.session import build_session, work_root
+from marquee.session import build_session, clear_work, work_root
 
-__all__ = ["build_session", "work_root"]
+__all__ = ["build_session", "clear_work", "work_root"]

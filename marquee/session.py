@@ -86,6 +86,24 @@ def work_root(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
+_made: list[str] = []
+
+
 def fresh_location(spark: SparkSession, label: str) -> str:
     """A new, unused sub-folder of the work root for one run of one job."""
-    return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    _made.append(f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}")
+    return _made[-1]
+
+
+def clear_work(spark: SparkSession) -> int:
+    """Delete the sub-folders that ``fresh_location`` has named in this process, and uncache tables.
+
+    Results may still read from them, so write or collect what is needed first.
+    Returns how many there were; folders of other processes stay.
+    """
+    spark.catalog.clearCache()
+    found = 0
+    while _made:
+        path = spark._jvm.org.apache.hadoop.fs.Path(_made.pop())
+        found += path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    return found
