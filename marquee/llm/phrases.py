@@ -28,6 +28,7 @@ from marquee.llm.texts import settle
 SPACING = 32  # words between the starts of chunks, on average
 FILTER_BITS = 1 << 26
 BYTES_AT_ONCE = 1 << 21
+SHARES = 64  # tasks that rank the phrases of one part
 BREAKS = b".,;:!?\n\x0b\x0c\r"  # no phrase goes across these
 FORM = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t" + BREAKS, b"abcdefghijklmnopqrstuvwxyz " + b"\n" * len(BREAKS))
 GAP = re.compile(rb" ?\n[ \n]*")
@@ -231,8 +232,12 @@ def collocations(
     for n, longer in enumerate(found[1:], 2):
         phrases = phrases.union(longer.withColumn("words", F.lit(n)))
     scored = without_fragments(settle(cohesion(phrases), "scored"), inside)
-    order = Window.partitionBy("part").orderBy(F.desc("score"), F.desc("f"), "phrase")
-    ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)
+    # The best of each share first, so that the task that ranks a part gets few rows.
+    best_first = F.desc("score"), F.desc("f"), "phrase"
+    within_share = Window.partitionBy("part", F.pmod(F.xxhash64("phrase"), F.lit(SHARES))).orderBy(*best_first)
+    within_part = Window.partitionBy("part").orderBy(*best_first)
+    ranked = scored.withColumn("rank", F.row_number().over(within_share)).where(F.col("rank") <= best)
+    ranked = ranked.withColumn("rank", F.row_number().over(within_part)).where(F.col("rank") <= best)
     return ranked.join(sizes, "part").select(
         F.col("part").alias(part_column), F.col("rank").cast("long").alias("rank"), "phrase", F.col("f").alias("a"), "l", "r", "n", "score"
     )
