@@ -1,10 +1,11 @@
-"""Near-duplicate texts by SimHash fingerprints and their Hamming balls.
-
-Tables keyed by fingerprint segments would pair up every two members of a large
-group of near copies, since they all share most segments.  Here each whole
-fingerprint is listed at every point of its small Hamming ball instead.  At most
-a ball's worth of fingerprints meet at one point whatever the size of the group,
-so the work stays proportional to the input, and no near pair is missed.
+"""Near-duplicate texts by SimHash fingerprints and multi-index hashing.
+
+A table per half of the fingerprint lists who has which value there.  Each
+fingerprint looks up a small Hamming ball around its own halves, and the complete
+distance to every match is verified.  Members of a large group of near copies
+share their halves, so their table entries would match in all pairs.  Such crowded
+entries are split by the remaining bits: their fingerprints meet at the points of
+whole-fingerprint balls, where few can meet whatever the size of the group.
 """
 
 from __future__ import annotations
@@ -13,13 +14,15 @@ from itertools import combinations
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.components import components
 from marquee.llm.texts import map_texts, settle
 
 BITS = 64
+HALF = BITS // 2
+CROWDED = 32  # fingerprints with one value of a half, above which they are matched by their other bits too
 CHUNK = 1 << 16  # shingles whose bits are counted at once
 
 
@@ -43,29 +46,64 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     return int(np.packbits(2 * counts > total, bitorder="little").view("<i8")[0])
 
 
-def ball(radius: int) -> list[int]:
-    """Signed masks that move a fingerprint to every point within ``radius`` bits."""
-    masks = [sum(1 << i for i in bits) for r in range(radius + 1) for bits in combinations(range(BITS), r)]
+def ball(radius: int, bits: int = BITS) -> list[int]:
+    """Signed masks that move a value of ``bits`` bits to every point within ``radius`` bits."""
+    masks = [sum(1 << i for i in chosen) for r in range(radius + 1) for chosen in combinations(range(bits), r)]
     return [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
 
 
-def linked_fingerprints(fingerprints: DataFrame, max_distance: int) -> DataFrame:
+def _moved(value: Column, masks: list[int]) -> Column:
+    return F.transform(F.array(*map(F.lit, masks)).cast("array<bigint>"), lambda m: m.bitwiseXOR(value))
+
+
+def _distance(a: str, b: str) -> Column:
+    return F.bit_count(F.col(a).bitwiseXOR(F.col(b)))
+
+
+def linked_fingerprints(fingerprints: DataFrame, max_distance: int, crowded: int = CROWDED) -> DataFrame:
     """Links (a, b) that connect all distinct fingerprints within ``max_distance`` bits.
 
-    Two fingerprints are at most 2r bits apart exactly when their balls of
-    radius r share a point.  Those that meet at a point are chained in order,
-    which connects them without listing all pairs, and each link's complete
-    distance is verified.
+    Of two fingerprints d bits apart, either the low halves differ in at most
+    d // 2 bits or the high halves in fewer than d - d // 2.  So it is enough to
+    look up balls of these two sizes, and of two values that are in each other's
+    ball only the smaller one looks.  A lookup fetches at most ``crowded``
+    matches; beyond that it fetches a mark, and the fingerprints that got marks
+    are linked by ``_linked_in_crowds``.
     """
     if max_distance not in (0, 2, 4):
         raise ValueError("max_distance must be 0, 2 or 4: two equal balls meet at even distances")
+    low = F.col("fingerprint").bitwiseAND(F.lit((1 << HALF) - 1))
+    entries = fingerprints.select("fingerprint", F.posexplode(F.array(low, F.shiftrightunsigned("fingerprint", HALF))).alias("half", "value"))
+    crowds = entries.groupBy("half", "value").agg(F.count("*").alias("n")).where(F.col("n") > crowded).select("half", "value")
+    tables = entries.join(crowds, ["half", "value"], "left_anti").select("half", "value", F.col("fingerprint").alias("match"))
+    tables = tables.union(crowds.withColumn("match", F.lit(None).cast("long")))
+
+    own = F.col("value")
+    low_ball, high_ball = (_moved(own, ball(r, HALF)) for r in (max_distance // 2, max_distance - 1 - max_distance // 2))
+    lookups = entries.select(
+        "fingerprint", "half", F.explode(F.filter(F.when(F.col("half") == 0, low_ball).otherwise(high_ball), lambda v: v >= own)).alias("value")
+    )
+    near = (F.col("match") != F.col("fingerprint")) & (_distance("match", "fingerprint") <= max_distance)
+    found = settle(
+        lookups.join(tables, ["half", "value"]).where(F.col("match").isNull() | near).select("fingerprint", "match"), "segment-matches"
+    )
+    marked = found.where(F.col("match").isNull()).select("fingerprint").distinct()
+    links = found.where(F.col("match").isNotNull()).select(F.col("match").alias("a"), F.col("fingerprint").alias("b"))
+    return links.union(_linked_in_crowds(marked, max_distance))
+
+
+def _linked_in_crowds(fingerprints: DataFrame, max_distance: int) -> DataFrame:
+    """Links (a, b) as above, in number proportional to the fingerprints however close they lie.
+
+    Two fingerprints are at most 2r bits apart exactly when their balls of
+    radius r share a point.  Those that meet at a point are chained in order,
+    which connects them without listing all pairs.
+    """
     points = fingerprints.select(
-        F.col("fingerprint").alias("b"),
-        F.explode(F.transform(F.array(*map(F.lit, ball(max_distance // 2))), lambda m: m.bitwiseXOR(F.col("fingerprint")))).alias("point"),
+        F.col("fingerprint").alias("b"), F.explode(_moved(F.col("fingerprint"), ball(max_distance // 2))).alias("point")
     )
     meeting = Window.partitionBy("point").orderBy("b")
-    links = points.select(F.lag("b").over(meeting).alias("a"), "b").where(F.col("a").isNotNull())
-    return links.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)
+    return points.select(F.lag("b").over(meeting).alias("a"), "b").where(F.col("a").isNotNull())
 
 
 def near_duplicates(

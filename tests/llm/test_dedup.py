@@ -37,13 +37,13 @@ def test_fingerprint_counts_repeated_shingles_and_short_texts():
         assert simhash.fingerprint(text.encode(), 3) % 2**64 == plain_fingerprint(text, 3)
 
 
-@pytest.mark.parametrize("distance", [0, 2, 4])
-def test_links_connect_exactly_what_is_near(spark, distance):
+@pytest.mark.parametrize(("distance", "crowded"), [(0, 32), (2, 0), (2, 3), (2, 1000), (4, 3), (4, 1000)])
+def test_links_connect_exactly_what_is_near(spark, distance, crowded):
     random.seed(distance)
     base = [random.getrandbits(64) for _ in range(6)]
     prints = sorted({b ^ sum(1 << i for i in random.sample(range(64), random.randrange(6))) for b in base for _ in range(25)})
     signed = [p - 2**64 if p >> 63 else p for p in prints]
-    links = simhash.linked_fingerprints(spark.createDataFrame([(p,) for p in signed], "fingerprint long"), distance)
+    links = simhash.linked_fingerprints(spark.createDataFrame([(p,) for p in signed], "fingerprint long"), distance, crowded)
     found = {r["node"]: r["root"] for r in components(links).collect()}
     root = {p: p for p in signed}
     for _ in signed:
