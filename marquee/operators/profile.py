@@ -1,8 +1,9 @@
 """Catalogue profiling: summary statistics, histograms, distributions, correlations.
 
 Every statistic is one aggregation with partial (map-side) combining.  Exact
-quantiles use ``percentile`` (linear interpolation between order statistics);
-``percentile_approx`` is offered for columns too large for exact quantiles.
+quantiles interpolate linearly between order statistics: ``percentile`` gives those
+of columns with few distinct values (ratings, years, runtimes), and the selection
+in ``quantiles`` those of vote counts and of columns of any kind.
 Histogram edges come from one min/max aggregate and are applied as literals,
 so binning is a projection followed by a grouped count of at most n groups.
 """
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.numeric import corrected_kurtosis, corrected_skew
 from marquee.functions.text import split_labels, strip_ws
+from marquee.operators.quantiles import summaries, value_counts
 
 
 def _r(c: Column, places: int) -> Column:
@@ -53,28 +55,23 @@ def rating_stats(df: DataFrame, col: str = "averageRating") -> DataFrame:
 
 def vote_stats(df: DataFrame, col: str = "numVotes") -> DataFrame:
     """Vote-count mean, exact quantiles and spread (2 places), integer range and total, mean log votes."""
-    v = F.col(col)
-    q = F.percentile(v.cast("double"), [0.25, 0.5, 0.75, 0.9, 0.99])
-    base = df.agg(
-        F.avg(v).alias("mean"),
-        q.alias("q"),
-        F.stddev_samp(v).alias("std"),
-        F.min(v).alias("min"),
-        F.max(v).alias("max"),
-        F.sum(v).alias("total"),
-        F.avg(F.log1p(v.cast("double"))).alias("log_mean"),
+    counts = value_counts(df, [col])
+    value, n = F.col("value"), F.col("n")
+    sums = counts.agg(
+        F.sum(value.cast("bigint") * n).alias("total"), (F.sum(F.log1p(value) * n) / F.sum(n)).alias("log_mean")
     )
-    return base.select(
+    found = summaries(counts, [0.25, 0.5, 0.75, 0.9, 0.99])
+    return sums.join(F.broadcast(found), F.col("column") == col, "left").select(
         _r(F.col("mean"), 2).alias("mean"),
-        _r(F.col("q")[1], 2).alias("median"),
+        _r(F.col("quantiles")[1], 2).alias("median"),
         _r(F.col("std"), 2).alias("std"),
-        _r(F.col("q")[0], 2).alias("q25"),
-        _r(F.col("q")[2], 2).alias("q75"),
-        _r(F.col("q")[3], 2).alias("q90"),
-        _r(F.col("q")[4], 2).alias("q99"),
+        _r(F.col("quantiles")[0], 2).alias("q25"),
+        _r(F.col("quantiles")[2], 2).alias("q75"),
+        _r(F.col("quantiles")[3], 2).alias("q90"),
+        _r(F.col("quantiles")[4], 2).alias("q99"),
         F.col("min").cast("bigint").alias("min"),
         F.col("max").cast("bigint").alias("max"),
-        F.col("total").cast("bigint").alias("total"),
+        "total",
         _r(F.col("log_mean"), 4).alias("log_mean"),
     )
 
@@ -293,25 +290,19 @@ def correlations(index: DataFrame, names: list[str], width: int, upper_only: boo
 
 def describe_numeric(df: DataFrame, columns) -> DataFrame:
     """count, mean, sample std, min, exact quartiles and max per column."""
-    aggs = []
-    for c in columns:
-        v = F.col(c).cast("double")
-        aggs += [
-            F.count(v).alias(f"{c}__count"),
-            F.avg(v).alias(f"{c}__mean"),
-            F.stddev_samp(v).alias(f"{c}__std"),
-            F.min(v).alias(f"{c}__min"),
-            F.percentile(v, [0.25, 0.5, 0.75]).alias(f"{c}__q"),
-            F.max(v).alias(f"{c}__max"),
-        ]
-    wide = df.agg(*aggs)
-    parts = ", ".join(
-        f"'{c}', `{c}__count`, `{c}__mean`, `{c}__std`, `{c}__min`, `{c}__q`[0], `{c}__q`[1], `{c}__q`[2], `{c}__max`"
-        for c in columns
+    names = df.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, columns))).alias("column"))
+    found = summaries(value_counts(df, columns), [0.25, 0.5, 0.75])
+    return names.join(F.broadcast(found), "column", "left").select(
+        "column",
+        F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
+        "mean",
+        "std",
+        "min",
+        F.col("quantiles")[0].alias("q25"),
+        F.col("quantiles")[1].alias("median"),
+        F.col("quantiles")[2].alias("q75"),
+        "max",
     )
-    return wide.selectExpr(
-        f"stack({len(columns)}, {parts}) as (column, count, mean, std, min, q25, median, q75, max)"
-    ).withColumn("count", F.col("count").cast("bigint"))
 
 
 def top_by(df: DataFrame, col: str, n: int, columns) -> DataFrame:
