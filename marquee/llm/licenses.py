@@ -1,10 +1,15 @@
-"""Find license notices in texts, also slightly altered ones.
-
-An inverted index holds so many words of every template that no notice with
-enough of the template lacks them all.  Where a text has one of them and enough
-other words of the template, a banded alignment measures how much of it is there
-and from where to where.  A notice must also name the same license and version.
-Whole license texts are compared with overlapping stretches of a text instead.
+"""Find license notices and whole license texts, also altered ones.
+
+Every template is winnowed: of each few neighbouring words the rarest is kept as
+a fingerprint, and an inverted index leads from fingerprints to templates.  The
+window is so narrow that a text with enough of a template cannot lack all of its
+fingerprints, so texts without enough of them need no look at their words' order.
+Fingerprints are single words, as one changed word would break every longer
+shingle of a notice of five.
+
+Where enough fingerprints of a template lie near one diagonal, a banded alignment
+measures how much of the template is there and from where to where.  A short
+notice must also name the same license and version.
 """
 
 from __future__ import annotations
@@ -20,10 +25,10 @@ from pyspark.sql import functions as F
 
 from marquee.llm.texts import map_texts
 
-BAND = 8  # words that a notice may have more or less than its template up to any place
+SLACK = 8  # words that any notice may have more or less than its template up to any place
 WORD = re.compile(r"[^\W_]+(?:\.\d+)*")
 VERSIONS = {f"{v}{n}{zero}": str(n) for n in range(1, 5) for v in ("", "v") for zero in ("", ".0")}
-LONG = 100  # words from which a template counts as a whole license text
+LONG = 100  # words from which a template is a whole license text, known without its name
 NAMES = {"apache", "mit", "isc", "bsd", "gnu", "mozilla", "cc", "commons"}
 # Words that make another license of the same name.
 VARIANTS = {"affero", "lesser", "sa", "nc", "nd", "sharealike", "noncommercial", "noderivatives"}
@@ -139,45 +144,10 @@ def naming(words: list[str]) -> set[str]:
     return {w for w in words if w in NAMES or w in VARIANTS or w[0].isdigit()}
 
 
-def telling(words: list[str], min_coverage: float) -> set[str]:
-    """Words of which every notice with ``min_coverage`` of ``words`` has at least one."""
-    names = naming(words) & NAMES
-    if names:
-        return {min(names)}
-    may_lack, chosen = len(words) - min_coverage * len(words) + 1e-9, set()
-    for word, count in sorted(Counter(words).items(), key=lambda x: (-len(x[0]), x[0])):  # long words are rare
-        if may_lack < 0:
-            break
-        chosen.add(word)
-        may_lack -= count
-    return chosen
-
-
-def align(template: list[str], words: list[str], start: int) -> tuple[int, int, int]:
-    """(matched words, first, end) of the best alignment near ``start`` in ``words``.
-
-    Only places up to BAND words off the diagonal are compared.  Of equally
-    good alignments the shortest stretch of ``words`` counts, then the nearest.
-    """
-    best = lambda cell: (cell[0], cell[1] - cell[2])
-    width = 2 * BAND + 1
-    row = [(0, 0, 0)] * width
-    for i, word in enumerate(template):
-        new: list[tuple[int, int, int]] = []
-        for shift in range(width):
-            j = start + i + shift - BAND
-            options = []  # of equally good ones the first is taken
-            if 0 <= j < len(words) and words[j] == word:
-                count, first, _ = row[shift]
-                options.append((count + 1, first if count else j, j + 1))
-            options.append(row[shift])
-            if shift + 1 < width:
-                options.append(row[shift + 1])
-            if shift:
-                options.append(new[-1])
-            new.append(max(options, key=best))
-        row = new
-    return max(sorted(enumerate(row), key=lambda x: abs(x[0] - BAND)), key=lambda x: best(x[1]))[1]
+def winnow(words: list[str], window: int) -> list[int]:
+    """Places of the rarest word of every ``window`` neighbouring ones; long words are rare."""
+    order = [(-len(word), word, -place) for place, word in enumerate(words)]
+    return sorted({-min(order[i : i + window])[2] for i in range(len(words) - window + 1)})
 
 
 def places(words: list[str]) -> dict[str, int]:
@@ -188,19 +158,24 @@ def places(words: list[str]) -> dict[str, int]:
     return found
 
 
-def common(template: dict[str, int], size: int, words: list[str]) -> tuple[int, int]:
-    """Length of the longest common subsequence, and how many ``words`` it takes to reach it.
+def align(template: dict[str, int], size: int, words: list[str], low: int, high: int) -> tuple[int, int]:
+    """Most template words that stand in ``words`` in order, and how many ``words`` it takes to reach them.
 
-    A clear bit of ``row`` marks a template word that makes the subsequence longer.
+    A word may only stand for one of the template that is ``low`` to ``high - 1``
+    places before it.  A clear bit of ``row`` marks a template word that makes
+    the common subsequence longer.
     """
     row = full = (1 << size) - 1
+    band = (1 << high - low) - 1
     best = end = 0
     for i, word in enumerate(words):
         if word in template:
-            both = row & template[word]
-            row = ((row + both) | (row - both)) & full
-            if size - row.bit_count() > best:
-                best, end = size - row.bit_count(), i + 1
+            first = i - high + 1
+            both = row & template[word] & (band << first if first > 0 else band >> -first)
+            if both:
+                row = ((row + both) | (row - both)) & full
+                if size - row.bit_count() > best:
+                    best, end = size - row.bit_count(), i + 1
     return best, end
 
 
@@ -214,57 +189,74 @@ def spdx_lines(text: str) -> list[tuple[int, int, str, float]]:
     return found
 
 
+class Template:
+    """One license text with its fingerprints; ``needed`` of them are in every text with enough of its words."""
+
+    def __init__(self, license_id: str, text: str, min_coverage: float):
+        self.license, self.words = license_id, split(text.lower())
+        self.size = len(self.words)
+        self.enough = max(1, min_coverage * self.size - 1e-9)
+        may_lack = int(self.size - self.enough)
+        self.prints = winnow(self.words, max(1, self.size // (may_lack + 1)))
+        self.needed = max(1, len(self.prints) - may_lack)
+        self.names = naming(self.words) if self.size < LONG else set()
+        self.step = max(SLACK, self.size // 2) // 2
+        self.forward, self.backward = places(self.words), places(self.words[::-1])
+
+    def bands(self, where: dict[str, list[int]]) -> list[int]:
+        """Lowest diagonals of the bands that hold enough fingerprints.
+
+        Bands begin ``step`` diagonals apart and are three steps wide, so any
+        alignment that drifts by two steps lies within one.
+        """
+        near = Counter((i - place) // self.step for place in self.prints for i in where.get(self.words[place], ()))
+        starts = {cell - back for cell in near for back in range(3)}
+        return [s * self.step for s in sorted(starts) if near[s] + near[s + 1] + near[s + 2] >= self.needed]
+
+    def stretches(self, words: list[str], low: int) -> Iterator[tuple[int, int, int]]:
+        """(matched words, first, end) of disjoint alignments within the band from diagonal ``low``."""
+        high = low + 3 * self.step
+        parts = [(max(0, low), min(len(words), high + self.size))]
+        while parts:
+            begin, stop = parts.pop()
+            if stop - begin < self.enough:
+                continue
+            matched, taken = align(self.forward, self.size, words[begin:stop], low - begin, high - begin)
+            if matched >= self.enough:
+                end = begin + taken
+                turned = end - self.size + 1  # diagonals as seen from the end
+                _, taken = align(self.backward, self.size, words[begin:end][::-1], turned - high, turned - low)
+                yield matched, end - taken, end
+                parts += [(begin, end - taken), (end, stop)]
+
+
+def same_license(template: Template, words: list[str]) -> bool:
+    """Whether a notice names what its template names, and no variant besides."""
+    return template.size >= LONG or template.names <= set(words) and template.names & VARIANTS == VARIANTS & set(words)
+
+
 @dataclass
 class Scanner:
-    """Templates with their index; ``scan`` finds them in one text."""
+    """Templates with the index of their fingerprints; ``scan`` finds them in one text."""
 
     templates: tuple[tuple[str, str], ...]
     min_coverage: float
 
     def __post_init__(self):
-        self.words = [split(text.lower()) for _, text in self.templates]
-        self.counts = [Counter(words) for words in self.words]
-        self.names = [naming(words) for words in self.words]
+        self.known = [Template(name, text, self.min_coverage) for name, text in self.templates]
         self.index: dict[str, list[tuple[int, int]]] = {}
-        self.long = {}
-        for number, words in enumerate(self.words):
-            if len(words) >= LONG:
-                rare_first = sorted(self.counts[number].items(), key=lambda x: -len(x[0]))
-                self.long[number] = rare_first, places(words), places(words[::-1])
-                continue
-            chosen = telling(words, self.min_coverage)
-            for place, word in enumerate(words):
-                if word in chosen:
-                    self.index.setdefault(word, []).append((number, place))
-
-    def may_hold(self, number: int, words: list[str]) -> bool:
-        """Whether ``words`` in any order are enough for a template."""
-        there = Counter(words)
-        return sum(min(n, there[w]) for w, n in self.counts[number].items()) >= self.min_coverage * len(self.words[number])
-
-    def whole_texts(self, words: list[str], own: set[str]) -> Iterator[tuple[int, int, int, int]]:
-        """(template, matched words, first, end) of license texts up to half as long again as their template."""
-        for number, (rare_first, forward, backward) in self.long.items():
-            size = len(self.words[number])
-            may_lack = size - self.min_coverage * size + 1e-9
-            if len(words) < size - may_lack:
-                continue
-            for word, count in rare_first:
-                if word not in own:
-                    may_lack -= count
-                    if may_lack < 0:
-                        break
-            else:
-                for start in range(0, len(words), size // 2):
-                    part = words[start : start + 2 * size]
-                    if self.may_hold(number, part):
-                        matched, end = common(forward, size, part)
-                        if matched >= self.min_coverage * size:
-                            yield number, matched, start + end - common(backward, size, part[:end][::-1])[1], start + end
-
-    def same_license(self, number: int, words: list[str]) -> bool:
-        names = self.names[number]
-        return names <= set(words) and names & VARIANTS == VARIANTS & set(words)
+        for number, template in enumerate(self.known):
+            for word, count in Counter(template.words[place] for place in template.prints).items():
+                self.index.setdefault(word, []).append((number, count))
+
+    def candidates(self, own: set[str]) -> list[Template]:
+        """Templates of which a text with the words ``own`` may have enough."""
+        held: Counter = Counter()
+        for word in self.index.keys() & own:
+            for number, count in self.index[word]:
+                held[number] += count
+        known = self.known
+        return [known[n] for n, count in held.items() if count >= known[n].needed and known[n].names <= own]
 
     def scan(self, text: str) -> list[dict]:
         """Notices in order, as license, coverage, begin and end in characters.
@@ -275,23 +267,21 @@ class Scanner:
         lowered = text.lower() if len(text.lower()) == len(text) else "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
         words = split(lowered)
         own = set(words)
-        shared = self.index.keys() & own
-        starts = {(number, i - place) for i, word in enumerate(words) if word in shared for number, place in self.index[word]}
-        rank = lambda number, matched, first, end: (
-            len(self.words[number]) - 2 * matched, -matched / len(self.words[number]), end - first, first, end, self.templates[number][0]
-        )
-        found = {rank(*notice) for notice in self.whole_texts(words, own)}
-        for number, start in starts:
-            size = len(self.words[number])
-            if self.may_hold(number, words[max(0, start - BAND) : max(0, start + size + BAND)]):
-                matched, first, end = align(self.words[number], words, start)
-                if matched >= self.min_coverage * size and self.same_license(number, words[first:end]):
-                    found.add(rank(number, matched, first, end))
+        candidates = self.candidates(own)
+        where: dict[str, list[int]] = {}
+        for i, word in enumerate(words if candidates else ()):
+            if word in self.index:
+                where.setdefault(word, []).append(i)
+        found = set()
+        for template in candidates:
+            for low in template.bands(where):
+                for matched, first, end in template.stretches(words, low):
+                    if same_license(template, words[first:end]):
+                        found.add((template.size - 2 * matched, -matched / template.size, end - first, first, end, template.license))
         spans = [m.span() for m in WORD.finditer(lowered)] if found else []
         kept: list[tuple] = spdx_lines(text) if "spdx" in own else []
         taken = bytearray(len(words))
-        for notice in sorted(found):
-            _, coverage, _, first, end, license_id = notice
+        for _, coverage, _, first, end, license_id in sorted(found):
             if not any(taken[first:end]):
                 taken[first:end] = b"\1" * (end - first)
                 kept.append((spans[first][0], spans[end - 1][1], license_id, -coverage))

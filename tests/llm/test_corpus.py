@@ -87,6 +87,45 @@ def test_short_notices_with_one_word_changed():
                     assert found(" ".join(["so", *words[:i], *other, *words[i + 1 :], "end"])) == [name], (text, word)
 
 
+def test_banded_alignment_equals_a_table_of_all_cells():
+    random.seed(3)
+    for _ in range(400):
+        template, words = (random.choices("abcd", k=random.randint(1, 9)) for _ in range(2))
+        low = random.randint(-6, 6)
+        high = low + random.randint(1, 8)
+        cells = {}
+        for j in range(len(words)):
+            for i in range(len(template)):
+                hit = words[j] == template[i] and low <= j - i < high
+                get = lambda a, b: cells.get((a, b), 0)
+                cells[j, i] = max(get(j - 1, i), get(j, i - 1), get(j - 1, i - 1) + hit)
+        reached = [cells[j, len(template) - 1] for j in range(len(words))]
+        best = max(reached)
+        expected = (best, reached.index(best) + 1 if best else 0)
+        assert licenses.align(licenses.places(template), len(template), words, low, high) == expected
+
+
+def test_fingerprints_lose_no_notice():
+    # Made-up texts: pieces of templates with words dropped, changed and put in.
+    random.seed(4)
+    scanner, everywhere = (licenses.Scanner(licenses.TEMPLATES, 0.8) for _ in range(2))
+    everywhere.candidates = lambda own: everywhere.known
+    for template in everywhere.known:
+        template.bands = lambda where, step=template.step, size=template.size: range(-(size // step + 3) * step, 600, step)
+    short = [t.words for t in scanner.known if t.size < licenses.LONG]
+    notices = 0
+    for _ in range(150):
+        words = []
+        for template in random.choices(short, k=3):
+            for word in template:
+                words += random.choices([[word], [], ["zebra"], [word, "the"]], [16, 1, 1, 2])[0]
+            words += random.choices(["license", "under", "version", "so"], k=random.randint(0, 9))
+        found = scanner.scan(" ".join(words))
+        assert found == everywhere.scan(" ".join(words))
+        notices += len(found)
+    assert notices > 150
+
+
 def test_whole_license_texts_and_their_relatives():
     scanner = licenses.Scanner(licenses.TEMPLATES, 0.8)
     found = lambda text: [n["license"] for n in scanner.scan(text)]
