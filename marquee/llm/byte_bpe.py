@@ -26,7 +26,8 @@ from marquee.llm.texts import map_texts
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 START = -1  # stands for the token before the first one
 LOOKAHEAD = 4096  # bytes read before sure tokens leave
-MAX_PIECES = 400_000
+MAX_PIECES = 100_000  # encoded pieces of one generation; a worker keeps two
+MAX_PAIRS = 250_000  # pairs of tokens whose order a worker remembers
 
 
 def parse_ranks(data: bytes) -> dict[bytes, int]:
@@ -50,7 +51,7 @@ class Transducer:
         self.endings: list[tuple[tuple[int, int], ...]] = [()]  # tokens that end in a state, longest first
         self.steps: dict[int, int] = {}
         self.halves: dict[int, tuple[int, int] | None] = {}
-        self.neighbours: dict[tuple[int, int], bool] = {}
+        self.neighbours: dict[int, bool] = {}
 
     def _parts(self, rank: int) -> tuple[int, int] | None:
         """The two tokens that the last merge of a token joins; none for a byte."""
@@ -121,7 +122,7 @@ class Transducer:
                 before = last[end - size]
                 if before == START:
                     break
-                pair = (before, rank)
+                pair = before << 32 | rank
                 if pair not in known:
                     known[pair] = self._may_follow(before, rank)
                 if known[pair]:
@@ -143,16 +144,25 @@ def decode_stream(parts: Iterable[bytes]) -> Iterator[str]:
 
 @lru_cache(maxsize=1)  # a worker keeps its pieces from task to task
 def piece_encoder(ranks: bytes, split: str) -> Callable[[bytes], np.ndarray]:
-    """Function from a text's bytes to its token ids."""
-    transducer, pieces, cut = Transducer(parse_ranks(ranks)), {}, regex.compile(split)
+    """Function from a text's bytes to its token ids.
+
+    Encoded pieces are kept in two generations.  Pieces found again move to the
+    younger one, so common words stay when the older one is dropped.
+    """
+    transducer, cut = Transducer(parse_ranks(ranks)), regex.compile(split)
+    pieces: dict[str, bytes] = {}
+    older: dict[str, bytes] = {}
 
     def encode(text: bytes) -> np.ndarray:
+        nonlocal pieces, older
         found = cut.findall(text.decode("utf-8", "replace"))
         for piece in set(found).difference(pieces):
-            pieces[piece] = np.array(transducer.encode(piece.encode()), "<i4").tobytes()
+            pieces[piece] = older.pop(piece, None) or np.array(transducer.encode(piece.encode()), "<i4").tobytes()
         ids = np.frombuffer(b"".join(map(pieces.__getitem__, found)), "<i4")
         if len(pieces) > MAX_PIECES:
-            pieces.clear()
+            pieces, older = {}, pieces
+            if len(transducer.neighbours) > MAX_PAIRS:
+                transducer.neighbours.clear()
         return ids
 
     return encode
