@@ -32,7 +32,7 @@ LENGTH = 200
 ANCHOR = 80
 REACH = LENGTH - ANCHOR  # furthest that a string can start before its anchor
 PAD = 255  # never a byte of UTF-8
-TEXTS_AT_ONCE = 30_000
+TEXTS_AT_ONCE = 6_000  # compared together; each takes about 10 KB meanwhile
 SAMPLE = 64  # one of so many pieces of text is searched for crowded anchors
 PIECE = 1 << 16  # bytes
 CROWDED = 32  # different surroundings in the sample, so about 2,000 in all
