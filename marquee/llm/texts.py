@@ -54,6 +54,5 @@ def map_texts(
                 new = [pa.array(c, t.type) for c, t in zip(columns, list(arrow)[kept:])]
                 old = [batch.column(i).cast(arrow[i].type) for i in range(kept)]
                 yield pa.RecordBatch.from_arrays(old + new, schema=arrow)
-        pa.default_memory_pool().release_unused()  # workers live on between tasks
 
     return source.mapInArrow(run, schema)
