@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -138,3 +141,15 @@ def test_buckets_stay_small_as_the_catalogue_grows():
         assert sizes.max() < 3 * n / 2**depth
         pairs.append((sizes.astype(float) ** 2).sum())
     assert pairs[1] < 5 * pairs[0]  # four times the titles
+
+
+def test_scoring_two_blocks_takes_little_memory():
+    rng = np.random.default_rng(3)
+    vectors = rng.random((8192, 8))
+    rows = pd.DataFrame({"tconst": [f"tt{i:05}" for i in range(8192)], "title": "", "features": list(vectors), "norm": np.linalg.norm(vectors, axis=1)})
+    tracemalloc.start()
+    found = neighbours._score_pair_factory(10, True)(rows[:1024].rename(columns={"tconst": "seed_tconst"}), rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 10 * 1024
+    assert peak < 120e6
