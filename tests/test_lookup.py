@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from marquee.functions.text import lookup_key
+from marquee.operators import lookup
 from marquee.operators.lookup import contained_pairs, containing_pairs, resolve_seeds, title_keys
 
 
@@ -60,3 +61,15 @@ def test_containment_joins_match_brute_force(spark):
     got_b = {(r["q"], r["t"]) for r in containing_pairs(q, t).collect()}
     assert got_a == {(a, b) for a in words for b in words if a in b}
     assert got_b == {(a, b) for a in words for b in words if b in a}
+
+
+def test_requests_for_hot_titles_are_dealt_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "REQUESTS_PER_TASK", 10)
+    # Made-up requests: most ask for "a", some for "b", one for nothing listed, one has no id.
+    asked = [(i, "a" if i % 7 else "b") for i in range(200)] + [(200, "c"), (None, "a"), (3, None)]
+    requests = spark.createDataFrame(asked, "id long, key string")
+    lists = spark.createDataFrame([("a", [1, 2]), ("b", [3]), ("d", [4])], "key string, found array<int>")
+    joined = lookup.join_lists(requests, lists, "key", "id")
+    found = {"a": [1, 2], "b": [3]}
+    expected = sorted(((i, k, found[k]) for i, k in asked if k in found), key=str)
+    assert sorted(((r["id"], r["key"], r["found"]) for r in joined.collect()), key=str) == expected
